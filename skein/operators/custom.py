@@ -2,13 +2,14 @@
 external programs.
 
 User functions see plain Python values.  Rows travel to them in Arrow batches
-(``mapInPandas`` / ``applyInPandas``); a group reducer receives its group as an
-iterator of batches, so no group has to fit in memory at once, and an optional
-combiner shrinks every group inside each task before the shuffle.
+(``mapInPandas``); a group reducer walks key-sorted runs of its task's rows, so no
+group has to fit in memory at once, and an optional combiner shrinks every group
+inside each task before the shuffle.
 """
 
+import itertools
 import uuid
-from typing import Any, Callable, Iterable, Iterator, Tuple
+from typing import Any, Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,21 @@ def flat_map(df: DataFrame, fn: RowFn, schema: StructType | str,
     return df.mapInPandas(run, out_schema)
 
 
+def _sorted_runs(keys: list[str], fn, names: list[str], flush_rows: int = 10000):
+    """Per task: feed each run of equal keys (rows arrive sorted by key) to ``fn``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        records = (r for b in batches for r in b.to_dict("records"))
+        out: list[tuple] = []
+        for key, rows in itertools.groupby(records, key=lambda r: tuple(r[k] for k in keys)):
+            out.extend(fn(key, rows))
+            if len(out) >= flush_rows:
+                yield pd.DataFrame.from_records(out, columns=names)
+                out = []
+        if out:
+            yield pd.DataFrame.from_records(out, columns=names)
+    return run
+
+
 def reduce_groups(df: DataFrame, key: str | list[str],
                   fn: Callable[[tuple, Iterator[dict]], Iterable[tuple]],
                   schema: StructType | str,
@@ -52,40 +68,21 @@ def reduce_groups(df: DataFrame, key: str | list[str],
                   combine_schema: StructType | str | None = None) -> DataFrame:
     """Apply ``fn(key, rows)`` to every key group; it yields zero or more output tuples.
 
-    ``rows`` is a lazy iterator over the group, fed batch by batch.  ``combine`` (same
-    contract, output in ``combine_schema``, which must keep the key columns) runs first
-    on each task's part of every group, like a combiner, so a key holding a large share
-    of all rows reaches the reducer as one pre-reduced row per task.
+    Rows are hash-partitioned by key and sorted within each task, and one Python call
+    per task walks the sorted runs: ``rows`` is a lazy iterator, so a group is streamed,
+    never held in memory.  ``combine`` (same contract, output in ``combine_schema``,
+    which must keep the key columns) first runs on each task's sorted input before the
+    shuffle, like a combiner, so a key holding a large share of all rows arrives as
+    one pre-reduced row per task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if combine is not None:
         cschema = _schema_of(df, combine_schema or df.schema)
-        cnames = cschema.names
-
-        def run_combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            groups: dict[tuple, list[pd.DataFrame]] = {}
-            for batch in batches:
-                for k, part in batch.groupby(keys, sort=False, dropna=False):
-                    groups.setdefault(k if isinstance(k, tuple) else (k,), []).append(part)
-            rows = []
-            for k, parts in groups.items():
-                recs = (r for p in parts for r in p.to_dict("records"))
-                rows.extend(combine(k, recs))
-            yield pd.DataFrame.from_records(rows, columns=cnames)
-
-        df = df.mapInPandas(run_combine, cschema)
-
+        df = df.sortWithinPartitions(*keys).mapInPandas(
+            _sorted_runs(keys, combine, cschema.names), cschema)
     out_schema = _schema_of(df, schema)
-    names = out_schema.names
-
-    def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        plain = tuple(v.item() if hasattr(v, "item") else v for v in key)
-        recs = (r for b in batches for r in b.to_dict("records"))
-        rows = list(fn(plain, recs))
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=names)
-
-    return df.groupBy(*keys).applyInPandas(run, out_schema)
+    return (df.repartition(*keys).sortWithinPartitions(*keys)
+            .mapInPandas(_sorted_runs(keys, fn, out_schema.names), out_schema))
 
 
 def broadcast_side(spark: SparkSession, df: DataFrame, column: str,

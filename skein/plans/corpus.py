@@ -16,7 +16,7 @@ from skein.functions.unicode import fold_words
 from skein.operators import words as W
 from skein.operators.joins import bounded_broadcast
 from skein.operators.records import count_pair_parse, valid
-from skein.session import new_work_path
+from skein.session import new_work_path, work_dir
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import read_lines, read_stop_entries
 from skein.sources.textfiles import write_kv
@@ -276,7 +276,11 @@ FROM c JOIN nf USING (file_path) JOIN dfw USING (word), n
 
 
 def tf_idf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.tf_idf(W.per_file_word_count(corpus(spark, tables_dir)))
+    """TF-IDF of every word in every file.  The per-file counts feed three aggregates
+    and joins, so they are checkpointed once to the shared folder instead of being
+    recomputed from the raw lines for each use."""
+    work_dir(spark)
+    return W.tf_idf(W.per_file_word_count(corpus(spark, tables_dir)).checkpoint(eager=True))
 
 
 BIGRAM_COUNT_SQL = "WITH " + _LINES + """,
