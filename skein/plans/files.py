@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from skein.functions.paths import folder_of, production_day
 from skein.functions.text import utf8_bytes
@@ -109,16 +110,26 @@ def compact_small_files(spark: SparkSession, tables_dir: str, max_files: int = 1
 
 
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
-    """Compacted folders in file order: ``folder``, ``seq`` and ``line``."""
-    raw = spark.read.schema("value STRING, folder STRING").text(root)
-    scanned = raw.select(
-        "folder", F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__scan"), F.col("value").alias("line"))
-    indexed = FO.with_row_index(scanned, ["folder", "__file", "__block", "__scan"], "__idx")
-    start = indexed.groupBy("folder").agg(F.min("__idx").alias("__start"))
-    return (indexed.join(start, "folder")
-            .select("folder", (F.col("__idx") - F.col("__start")).alias("seq"), "line"))
+    """Compacted folders in file order: ``folder``, ``seq`` and ``line``.
+
+    Files are read whole because line readers drop a byte order mark at the start of
+    a file, which would lose it from a line that begins with one; each file is split
+    into lines in the JVM, and a line's ``seq`` is its index in the file plus the
+    lines of the folder's earlier files (few per folder, so that prefix sum is small).
+    """
+    raw = spark.read.schema("value STRING, folder STRING").text(root, wholetext=True)
+    per_file = raw.select("folder", F.col("_metadata.file_path").alias("__file"),
+                          F.split("value", "\n", -1).alias("__lines"))
+    per_file = per_file.withColumn(
+        "__lines", F.slice("__lines", 1, F.greatest(F.size("__lines") - 1, F.lit(0))))
+    sizes = per_file.select("folder", "__file", F.size("__lines").alias("__n"))
+    before = Window.partitionBy("folder").orderBy("__file").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = sizes.select("folder", "__file",
+                          F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    lines = per_file.select("folder", "__file", F.posexplode("__lines").alias("__i", "line"))
+    return (lines.join(starts, ["folder", "__file"])
+            .select("folder", (F.col("__start") + F.col("__i")).alias("seq"), "line"))
 
 
 DAILY_TEXT_EXPORT_SQL = r"""

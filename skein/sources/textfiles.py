@@ -27,7 +27,7 @@ def read_documents(spark: SparkSession, paths: str | list[str],
                    recursive: bool = True) -> DataFrame:
     """One row per file: ``file_path``, ``text`` (whole content) and its size and time."""
     df = (spark.read.option("recursiveFileLookup", str(recursive).lower())
-          .option("wholetext", "true").text(paths))
+          .text(paths, wholetext=True))
     return df.select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("value").alias("text"),
                      F.col("_metadata.file_size").alias("file_size"),
