@@ -53,3 +53,8 @@ def utf8_bytes(c: Column | str) -> Column:
 def code_points(c: Column | str) -> Column:
     """Length of a string in Unicode code points."""
     return F.char_length(_col(c)).cast("bigint")
+
+
+def strip_whitespace(c: Column | str) -> Column:
+    """Remove leading and trailing ASCII whitespace (``trim`` only strips spaces)."""
+    return F.btrim(_col(c), F.lit(ASCII_WHITESPACE))

@@ -18,7 +18,13 @@ from skein.operators import words as W
 from skein.session import new_work_path
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import read_lines
-from skein.sources.textfiles import read_kv, read_text_lines, write_kv, write_lines
+from skein.sources.textfiles import (
+    read_kv,
+    read_text_exact,
+    read_text_lines,
+    write_kv,
+    write_lines,
+)
 
 FILE_PROFILE_SQL = """
 WITH lines AS (SELECT DISTINCT ON (file_path, line_offset) * FROM corpus_lines)
@@ -112,24 +118,18 @@ def compact_small_files(spark: SparkSession, tables_dir: str, max_files: int = 1
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
     """Compacted folders in file order: ``folder``, ``seq`` and ``line``.
 
-    Files are read whole because line readers drop a byte order mark at the start of
-    a file, which would lose it from a line that begins with one; each file is split
-    into lines in the JVM, and a line's ``seq`` is its index in the file plus the
-    lines of the folder's earlier files (few per folder, so that prefix sum is small).
+    A line's ``seq`` is its index in its file plus the lines of the folder's earlier
+    files (few per folder, so that prefix sum is small).
     """
-    raw = spark.read.schema("value STRING, folder STRING").text(root, wholetext=True)
-    per_file = raw.select("folder", F.col("_metadata.file_path").alias("__file"),
-                          F.split("value", "\n", -1).alias("__lines"))
-    per_file = per_file.withColumn(
-        "__lines", F.slice("__lines", 1, F.greatest(F.size("__lines") - 1, F.lit(0))))
-    sizes = per_file.select("folder", "__file", F.size("__lines").alias("__n"))
+    lines = read_text_exact(spark, root, "folder STRING").withColumnRenamed(
+        "file_path", "__file")
+    sizes = lines.groupBy("folder", "__file").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("folder").orderBy("__file").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = sizes.select("folder", "__file",
                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
-    lines = per_file.select("folder", "__file", F.posexplode("__lines").alias("__i", "line"))
     return (lines.join(starts, ["folder", "__file"])
-            .select("folder", (F.col("__start") + F.col("__i")).alias("seq"), "line"))
+            .select("folder", (F.col("__start") + F.col("line_index")).alias("seq"), "line"))
 
 
 DAILY_TEXT_EXPORT_SQL = r"""
@@ -146,18 +146,21 @@ def daily_text_export(spark: SparkSession, tables_dir: str, out: str | None = No
 
     Writes use dynamic partition overwrite: a rerun replaces exactly the day folders it
     writes and leaves all others untouched, and the job commit publishes a day only
-    when it is complete.  Returns the dataset read back: ``day`` and ``line``.
+    when it is complete.  A rebalance by day before each write gives every day few
+    files, while adaptive execution splits a day that holds a large share of the rows
+    over several tasks.  Returns the dataset read back: ``day`` and ``line``.
     """
     root = out or new_work_path(spark, "daily-export")
     lines = (read_lines(spark, tables_dir, "corpus_lines", ["file_mtime", "line"])
              .select(production_day("file_path").alias("day"), "file_mtime", "line"))
-    write_lines(lines, root, "line", mode="overwrite", partition_by=["day"])
+    write_lines(lines.hint("rebalance", "day"), root, "line", mode="overwrite",
+                partition_by=["day"])
     late = lines.where(F.col("file_mtime") > F.col("day").cast("timestamp")
                        + F.expr("INTERVAL 1 DAY")).select("day").distinct()
     redo = lines.join(late, "day", "left_semi")
-    write_lines(redo, root, "line", mode="overwrite", partition_by=["day"])
-    return spark.read.schema("value STRING, day DATE").text(root).select(
-        "day", F.col("value").alias("line"))
+    write_lines(redo.hint("rebalance", "day"), root, "line", mode="overwrite",
+                partition_by=["day"])
+    return read_text_exact(spark, root, "day DATE").select("day", "line")
 
 
 def kv_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
