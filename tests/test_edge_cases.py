@@ -197,9 +197,9 @@ def test_empty_corpus_gives_zero_counters(spark, tmp_path):
 def test_compaction_keeps_order_and_a_leading_byte_order_mark(spark, tmp_path):
     from skein.plans import files
     d = str(tmp_path / "tables")
-    rows = lines_of("/data/corpus/dt=2025-02-01/a.txt", ["﻿start", "", "two"], T0)
-    rows += lines_of("/data/corpus/dt=2025-02-01/b.txt", ["three", "﻿odd", "five"], T1)
-    rows += lines_of("/data/corpus/other/c.txt", ["﻿c-only"], T1)
+    rows = lines_of("/data/corpus/dt=2025-02-01/a.txt", ["\ufeffstart", "", "two"], T0)
+    rows += lines_of("/data/corpus/dt=2025-02-01/b.txt", ["three", "\ufeffodd", "five"], T1)
+    rows += lines_of("/data/corpus/other/c.txt", ["\ufeffc-only"], T1)
     rows += rows[:2]  # copies of an ingested-twice file
     write_line_table(d, "corpus_lines", rows)
     got = files.compact_small_files(spark, d, max_files=2, out=str(tmp_path / "out"))
@@ -207,8 +207,8 @@ def test_compaction_keeps_order_and_a_leading_byte_order_mark(spark, tmp_path):
     for r in got.orderBy("folder", "seq").collect():
         by_folder.setdefault(r["folder"], []).append((r["seq"], r["line"]))
     assert by_folder["/data/corpus/dt=2025-02-01"] == list(enumerate(
-        ["﻿start", "", "two", "three", "﻿odd", "five"]))
-    assert by_folder["/data/corpus/other"] == [(0, "﻿c-only")]
+        ["\ufeffstart", "", "two", "three", "\ufeffodd", "five"]))
+    assert by_folder["/data/corpus/other"] == [(0, "\ufeffc-only")]
     written = [f for f in (tmp_path / "out").rglob("part-*")]
     per_folder = {}
     for f in written:

@@ -14,7 +14,7 @@ from skein.sources.textfiles import profile_text_files, read_documents, read_kv,
 
 
 ODD_WORDS = [("zażółć", 1), ("ß", 2147483648), ("", -2), ("x" * 300, 0), ("a,b", 7),
-             ("naïve space", 3), ("﻿bom", 5)]
+             ("naïve\u00a0space", 3), ("\ufeffbom", 5)]
 
 
 def test_kv_roundtrip_keeps_text_and_large_values(spark, tmp_path):
