@@ -52,8 +52,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         edges.select(F.col(dst).alias("node"))).where(F.col("node").isNotNull()).distinct())
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = (nxt.exceptAll(e).limit(1).count() > 0
-                   or e.exceptAll(nxt).limit(1).count() > 0)
+        # Both are sets, so equal sizes and nxt contained in e mean no change.
+        changed = (nxt.count() != e.count()
+                   or nxt.join(e, ["u", "v"], "left_anti").limit(1).count() > 0)
         e = nxt
         if not changed:
             break

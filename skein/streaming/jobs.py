@@ -15,7 +15,7 @@ from skein.sources.tables import LINE_KEY, LINE_SCHEMA
 DEDUP_DELAY = "1 day"
 
 
-def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 100) -> DataFrame:
+def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """New line files of ``landing`` as a stream, oldest files first."""
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -53,7 +53,7 @@ def latest_from_log(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
 
 
 def word_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                      max_files_per_trigger: int = 100) -> DataFrame:
+                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Running word counts over arriving files; returns the table after draining.
 
     Counts live in the streaming state (checkpointed); every micro-batch appends the
@@ -69,7 +69,7 @@ def word_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: s
 
 
 def loans_per_day_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                         max_files_per_trigger: int = 100) -> DataFrame:
+                         max_files_per_trigger: int = 1000) -> DataFrame:
     """Loans per loan day, late loans included, from arriving loan files.
 
     The state keeps, per loan_id, the day of its last-arrived dated record; a later
@@ -88,7 +88,7 @@ def loans_per_day_stream(spark: SparkSession, landing: str, checkpoint: str, out
 
 
 def loans_watermarked_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                             delay: str = "3 days", max_files_per_trigger: int = 100) -> DataFrame:
+                             delay: str = "3 days", max_files_per_trigger: int = 1000) -> DataFrame:
     """Loans per loan day, counting each loan_id once, in append mode: a day is
     written once the event-time watermark (newest loan day minus ``delay``) has passed
     it, and loans arriving for a day already behind the watermark are dropped.
@@ -111,7 +111,7 @@ def loans_watermarked_stream(spark: SparkSession, landing: str, checkpoint: str,
 
 
 def exactly_once_ingest(spark: SparkSession, landing: str, checkpoint: str, table: str,
-                        delay: str = DEDUP_DELAY, max_files_per_trigger: int = 100) -> DataFrame:
+                        delay: str = DEDUP_DELAY, max_files_per_trigger: int = 1000) -> DataFrame:
     """Append arriving lines to a Parquet table exactly once.
 
     Repeats of a ``(file_path, line_offset)`` are removed by the deduplication state;
@@ -134,7 +134,7 @@ def _hourly(lines: DataFrame) -> DataFrame:
 
 
 def arrivals_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                             max_files_per_trigger: int = 100) -> DataFrame:
+                             max_files_per_trigger: int = 1000) -> DataFrame:
     """Files and lines per hour of arrival, each hour written once the stream has
     moved past it (append mode through two chained aggregations).
 
