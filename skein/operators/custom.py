@@ -70,7 +70,7 @@ def reduce_groups(df: DataFrame, key: str | list[str],
 
     Rows are hash-partitioned by key and sorted within each task, and one Python call
     per task walks the sorted runs: ``rows`` is a lazy iterator, so a group is streamed,
-    never held in memory.  ``combine`` (same contract, output in ``combine_schema``,
+    never held in memory.  ``combine`` (same signature, output in ``combine_schema``,
     which must keep the key columns) first runs on each task's sorted input before the
     shuffle, like a combiner, so a key holding a large share of all rows arrives as
     one pre-reduced row per task.

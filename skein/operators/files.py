@@ -74,19 +74,22 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
         F.bit_xor(h1).alias("fp1"), F.bit_xor(h2).alias("fp2"))
 
 
-def duplicate_files(lines: DataFrame) -> DataFrame:
+def duplicate_files(raw_lines: DataFrame) -> DataFrame:
     """Files whose content equals another file's: ``file_path``, ``same_as`` (smallest
     path of the group), ``n_lines`` and ``group_size``.
 
-    Files are grouped by fingerprint, then every member is compared line by line with
-    its group's first path (one join keyed by that path and the offset, never all
-    pairs); only confirmed members are kept.
+    ``raw_lines`` may hold copies of rows.  Files are grouped by fingerprint over the
+    distinct lines; then only the candidate files' lines are read again and every
+    member is compared line by line with its group's first path (one join keyed by
+    that path and the offset, never all pairs).  Only confirmed members are kept.
     """
-    fp = content_fingerprints(lines)
+    fp = content_fingerprints(raw_lines.select("file_path", "line_offset", "line").distinct())
     grp = Window.partitionBy("n_lines", "fp1", "fp2")
     cand = (fp.withColumn("same_as", F.min("file_path").over(grp))
             .withColumn("__size", F.count(F.lit(1)).over(grp))
             .where(F.col("__size") >= 2).select("file_path", "same_as", "n_lines"))
+    lines = (raw_lines.join(cand.select("file_path"), "file_path", "left_semi")
+             .select("file_path", "line_offset", "line").distinct())
     members = cand.where(F.col("file_path") != F.col("same_as"))
     mine = lines.join(members.select("file_path", "same_as"), "file_path")
     theirs = lines.select(F.col("file_path").alias("same_as"), "line_offset",

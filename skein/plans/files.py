@@ -17,7 +17,7 @@ from skein.operators import files as FO
 from skein.operators import words as W
 from skein.session import new_work_path
 from skein.sources.sequence import read_sequence, write_sequence
-from skein.sources.tables import read_lines
+from skein.sources.tables import read_lines, read_table
 from skein.sources.textfiles import (
     read_kv,
     read_text_exact,
@@ -73,8 +73,8 @@ FROM g WHERE group_size >= 2
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with the same lines at the same offsets as another file."""
-    lines = read_lines(spark, tables_dir, "corpus_lines", ["line"])
-    return FO.duplicate_files(lines).select("file_path", "same_as", "n_lines", "group_size")
+    raw = read_table(spark, tables_dir, "corpus_lines")
+    return FO.duplicate_files(raw).select("file_path", "same_as", "n_lines", "group_size")
 
 
 COMPACT_SMALL_FILES_SQL = """

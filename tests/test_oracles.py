@@ -7,7 +7,7 @@ from skein.plans import catalog, corpus, files, incremental, library, records, u
 from tests.conftest import duck
 from tests.helpers import rows_of_pandas, rows_of_spark, same_rows
 
-# (job, reference SQL, whether the row order is part of the result)
+# (job, equivalent SQL, whether the row order is part of the result)
 CASES = {
     "word_count": (corpus.word_count, corpus.WORD_COUNT_SQL, False),
     "frequency_sorted_words": (corpus.frequency_sorted_words,
