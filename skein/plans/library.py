@@ -294,3 +294,53 @@ def loan_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (rec.where(F.size("fields") >= 4)
             .groupBy(dmy_date_class(field(F.col("fields"), 1)).alias("date_class"))
             .agg(F.count(F.lit(1)).alias("n_records")))
+
+
+MEMBER_AGE_QUALITY_SQL = "WITH " + _RECORDS + """
+SELECT CASE WHEN age_text = '' THEN 'empty'
+            WHEN regexp_full_match(age_text, '[0-9]{1,3}') THEN 'valid'
+            WHEN regexp_full_match(age_text, '[0-9]+') THEN 'too_many_digits'
+            WHEN regexp_full_match(age_text, '[+-][0-9]+') THEN 'signed'
+            WHEN regexp_full_match(age_text, '[0-9]+[.,][0-9]+') THEN 'fraction'
+            ELSE 'other' END AS age_class,
+       count(*)::BIGINT AS n_records
+FROM members GROUP BY 1
+"""
+
+
+def member_age_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member records by the shape of their age field: 'valid' (1 to 3 digits),
+    'empty', 'too_many_digits', 'signed', 'fraction' or 'other'."""
+    age = F.col("age_text")
+    cls = (F.when(age == "", F.lit("empty"))
+           .when(age.rlike(r"^[0-9]{1,3}$"), F.lit("valid"))
+           .when(age.rlike(r"^[0-9]+$"), F.lit("too_many_digits"))
+           .when(age.rlike(r"^[+-][0-9]+$"), F.lit("signed"))
+           .when(age.rlike(r"^[0-9]+[.,][0-9]+$"), F.lit("fraction"))
+           .otherwise(F.lit("other")))
+    return (valid(members_parsed(spark, tables_dir)).groupBy(cls.alias("age_class"))
+            .agg(F.count(F.lit(1)).alias("n_records")))
+
+
+LATE_LOAN_ARRIVALS_SQL = "WITH " + _RECORDS + """,
+latest AS (SELECT loan_id, arg_max(struct_pack(person_id, loan_date, arrived_at := file_mtime),
+                                   (file_mtime, file_path, line_offset, position)) AS l
+           FROM loan_records GROUP BY loan_id)
+SELECT loan_id, l.person_id AS person_id, l.loan_date AS loan_date, l.arrived_at AS arrived_at,
+       (epoch_us(l.arrived_at) - epoch_us(l.loan_date::TIMESTAMP)) / 86400e6 AS delay_days
+FROM latest
+WHERE l.loan_date IS NOT NULL
+  AND l.arrived_at > l.loan_date::TIMESTAMP + INTERVAL 2 DAYS
+"""
+
+
+def late_loan_arrivals(spark: SparkSession, tables_dir: str, days: int = 2) -> DataFrame:
+    """Loans whose record arrived more than ``days`` days after midnight of the loan
+    date: the rows a streaming count has to wait for (or drop) by its watermark."""
+    loans = valid(loans_parsed(spark, tables_dir)).withColumn("arrived_at", F.col("file_mtime"))
+    latest = latest_by(loans, "loan_id", ["person_id", "loan_date", "arrived_at"])
+    micros = F.unix_micros("arrived_at") - F.unix_micros(F.col("loan_date").cast("timestamp"))
+    return (latest.where(F.col("loan_date").isNotNull())
+            .select("loan_id", "person_id", "loan_date", "arrived_at",
+                    (micros / 8.64e10).alias("delay_days"))
+            .where(F.col("delay_days") > days))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.text import tokens
 from skein.operators.records import (
     count_pair_parse,
     fail_on,
@@ -159,3 +160,43 @@ def lenient_count_sum(spark: SparkSession, tables_dir: str,
          .write.mode("errorifexists").parquet(rejects_out))
     return (split.where(F.col("count").isNotNull()).groupBy("word")
             .agg(F.sum("count").cast("bigint").alias("cnt")))
+
+
+COUNT_FILE_QUALITY_SQL = r"""
+WITH cl AS (SELECT DISTINCT ON (file_path, line_offset) * FROM count_lines),
+ct AS (SELECT file_path, line_offset, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM cl),
+cp AS (SELECT file_path, t[2 * i + 2] AS count_text
+       FROM (SELECT *, unnest(generate_series(0, (len(t) - 1) // 2)) AS i
+             FROM ct WHERE len(t) > 0)),
+per_pair AS (SELECT file_path,
+                    count(*) FILTER (WHERE regexp_full_match(count_text, '[+-]?[0-9]+')
+                                       AND TRY_CAST(count_text AS INTEGER) IS NOT NULL) AS ok,
+                    count(*) FILTER (WHERE count_text IS NULL) AS dangling,
+                    count(*) AS pairs
+             FROM cp GROUP BY file_path),
+per_line AS (SELECT file_path, count(*) AS n_lines, count(*) FILTER (WHERE len(t) = 0) AS n_blank
+             FROM ct GROUP BY file_path)
+SELECT l.file_path, l.n_lines::BIGINT AS n_lines, l.n_blank::BIGINT AS n_blank,
+       coalesce(p.ok, 0)::BIGINT AS n_valid_pairs,
+       coalesce(p.pairs - p.ok - p.dangling, 0)::BIGINT AS n_bad_counts,
+       coalesce(p.dangling, 0)::BIGINT AS n_dangling
+FROM per_line l LEFT JOIN per_pair p USING (file_path)
+"""
+
+
+def count_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pre-counted file: lines, blank lines, valid pairs, pairs with a bad count and
+    dangling words, to find the sources that need fixing."""
+    lines = read_lines(spark, tables_dir, "count_lines", ["line"])
+    per_line = lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.size(tokens("line")) == 0).alias("n_blank"))
+    pairs = count_pair_parse(lines).groupBy("file_path").agg(
+        F.count_if(F.col("reason").isNull()).alias("n_valid_pairs"),
+        F.count_if(F.col("reason") == "bad_count").alias("n_bad_counts"),
+        F.count_if(F.col("reason") == "missing_count").alias("n_dangling"))
+    zero = F.lit(0).cast("bigint")
+    return (per_line.join(pairs, "file_path", "left")
+            .select("file_path", "n_lines", "n_blank",
+                    *[F.coalesce(c, zero).alias(c)
+                      for c in ("n_valid_pairs", "n_bad_counts", "n_dangling")]))

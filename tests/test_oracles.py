@@ -61,6 +61,9 @@ CASES = {
                                library.CONFLICTING_MEMBER_IDS_SQL, False),
     "members_per_major": (library.members_per_major, library.MEMBERS_PER_MAJOR_SQL, False),
     "loan_date_quality": (library.loan_date_quality, library.LOAN_DATE_QUALITY_SQL, False),
+    "member_age_quality": (library.member_age_quality, library.MEMBER_AGE_QUALITY_SQL, False),
+    "late_loan_arrivals": (library.late_loan_arrivals, library.LATE_LOAN_ARRIVALS_SQL, False),
+    "count_file_quality": (records.count_file_quality, records.COUNT_FILE_QUALITY_SQL, False),
     "recursive_listing": (catalog.recursive_listing, catalog.RECURSIVE_LISTING_SQL, True),
     "storage_by_folder": (catalog.storage_by_folder, catalog.STORAGE_BY_FOLDER_SQL, False),
     "storage_by_owner": (catalog.storage_by_owner, catalog.STORAGE_BY_OWNER_SQL, False),
