@@ -9,6 +9,9 @@ their rows; a line is identified by ``(file_path, line_offset)`` and counted onc
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skein.session import work_dir
 
 LINE_TABLES = ("corpus_lines", "count_lines", "roster_lines", "member_lines", "loan_lines")
 LINE_KEY = ["file_path", "line_offset"]
@@ -25,16 +28,67 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+# Most files whose copies are de-duplicated apart from the rest; beyond this many the
+# whole table goes through one distinct instead.
+MAX_FILES_WITH_COPIES = 1_000_000
+
+
+def files_with_copies(df: DataFrame) -> DataFrame:
+    """Paths that hold some ``(file_path, line_offset)`` more than once.
+
+    Only the two key columns are read and shuffled, never the line text.
+    """
+    return (df.groupBy("file_path", "line_offset").agg(F.count(F.lit(1)).alias("__n"))
+            .where(F.col("__n") > 1).select("file_path").distinct())
+
+
+DEDUP_STRATEGY_CONF = "skein.lines.dedup"
+
+
+def _input_is_small(df: DataFrame) -> bool:
+    """True when the planner's size estimate fits in one split per core."""
+    spark = df.sparkSession
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b"))
+    return size <= split * spark.sparkContext.defaultParallelism
+
+
+def distinct_lines(df: DataFrame, strategy: str | None = None,
+                   max_files: int = MAX_FILES_WITH_COPIES) -> DataFrame:
     """One row per ``(file_path, line_offset)``.
 
-    Rows sharing that key are exact copies, so a distinct over the selected columns
-    (which include the key) keeps exactly one of them.  It plans as a hash aggregate
-    without buffers, instead of the sort that ``first()`` over strings would need;
-    the exchange is keyed by the line, not the file, so one huge file still spreads
-    over all tasks, and copies within a task are dropped before the shuffle.
+    Rows sharing that key are exact copies (a file ingested again), so a distinct over
+    the selected columns (which include the key) keeps exactly one of them.
+
+    ``strategy`` (default: the session setting ``skein.lines.dedup``, else ``auto``):
+
+    * ``shuffle``: one distinct, hash-partitioned by the line, so one huge file still
+      spreads over all tasks.  Best for small inputs, where the exchange also spreads
+      the rows of a few input splits over every core.
+    * ``split``: a first job finds the files that have copies from the two key columns
+      alone and checkpoints that list; rows of all other files pass through a
+      broadcast anti join with no exchange, and only rows of files with copies are
+      de-duplicated.  The line text of clean files is never shuffled.  When more than
+      ``max_files`` files have copies the list is not broadcast and ``shuffle`` is used.
+    * ``auto``: ``shuffle`` when the input fits in one split per core, else ``split``.
     """
-    return df.distinct()
+    spark = df.sparkSession
+    strategy = strategy or spark.conf.get(DEDUP_STRATEGY_CONF, "auto")
+    if strategy == "auto":
+        strategy = "shuffle" if _input_is_small(df) else "split"
+    if strategy == "shuffle":
+        return df.distinct()
+    work_dir(spark)
+    dirty = files_with_copies(df).checkpoint(eager=True)
+    n = dirty.limit(max_files + 1).count()
+    if n == 0:
+        return df
+    if n > max_files:
+        return df.distinct()
+    listed = F.broadcast(dirty)
+    clean = df.join(listed, "file_path", "left_anti")
+    fixed = df.join(listed, "file_path", "left_semi").distinct()
+    return clean.unionByName(fixed)
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str = "corpus_lines",

@@ -4,6 +4,7 @@ SQL over the same tables, at two scales and on the copy with odd rows."""
 import pytest
 
 from skein.plans import catalog, corpus, files, incremental, library, records, usercode
+from skein.sources.tables import DEDUP_STRATEGY_CONF
 from tests.conftest import duck
 from tests.helpers import rows_of_pandas, rows_of_spark, same_rows
 
@@ -91,12 +92,17 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale,dedup", [("sf0.01", "auto"), ("odd", "auto"), ("odd", "split")])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(spark, tables, scale, name):
+def test_matches_sql(spark, tables, scale, dedup, name):
     job, sql, ordered = CASES[name]
     folder = tables[scale]
-    got = job(spark, folder)
+    spark.conf.set(DEDUP_STRATEGY_CONF, dedup)
+    try:
+        df = job(spark, folder)
+        got = rows_of_spark(df)
+    finally:
+        spark.conf.unset(DEDUP_STRATEGY_CONF)
     expected = duck(folder).execute(sql).df()
-    assert list(got.columns) == list(expected.columns)
-    same_rows(rows_of_spark(got), rows_of_pandas(expected), ordered=ordered)
+    assert list(df.columns) == list(expected.columns)
+    same_rows(got, rows_of_pandas(expected), ordered=ordered)
