@@ -51,9 +51,15 @@ def sum_by_key(df: DataFrame, key: str | list[str], value: str, out: str = "cnt"
     return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(out))
 
 
+def normalized_tokens(lines: DataFrame, col: str = "line") -> DataFrame:
+    """One row per token, upper-cased and without '.' and ','."""
+    return (lines.select(F.explode(tokens(col)).alias("word"))
+            .select(normalize_word("word").alias("word")))
+
+
 def normalized_word_count(lines: DataFrame, col: str = "line") -> DataFrame:
     """``(cnt, word)`` over upper-cased tokens without '.' and ',', ordered by word."""
-    return (lines.select(F.explode(F.transform(tokens(col), normalize_word)).alias("word"))
+    return (normalized_tokens(lines, col)
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
             .select("cnt", "word").orderBy("word"))
 

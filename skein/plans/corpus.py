@@ -155,8 +155,7 @@ def chained_normalize_filter_count(spark: SparkSession, tables_dir: str,
     ``(cnt, word)`` ordered by word: several map steps around one reduce."""
     stop = bounded_broadcast(read_stop_entries(spark, tables_dir)
                              .select(normalize_word("entry").alias("entry")).distinct())
-    steps = (corpus(spark, tables_dir)
-             .select(F.explode(F.transform(tokens("line"), normalize_word)).alias("word")))
+    steps = W.normalized_tokens(corpus(spark, tables_dir))
     kept = W.remove_words(steps, stop)
     result = (kept.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
               .select("cnt", "word").orderBy("word"))

@@ -24,6 +24,15 @@ def _periods(df: DataFrame, unit: str) -> list:
     return [r.p for r in rows]
 
 
+def _land_by_period(spark: SparkSession, df: DataFrame, unit: str, root: str) -> DataFrame:
+    """Write ``df`` once partitioned by arrival period, as files would land, so that
+    each batch reads only its own partition."""
+    path = f"{root}/_landed"
+    (df.withColumn("__period", F.date_trunc(unit, "file_mtime"))
+     .write.mode("overwrite").partitionBy("__period").parquet(path))
+    return spark.read.parquet(path)
+
+
 def incremental_word_count_upsert(spark: SparkSession, tables_dir: str,
                                   table: str | None = None,
                                   unit: str = "quarter") -> DataFrame:
@@ -35,9 +44,8 @@ def incremental_word_count_upsert(spark: SparkSession, tables_dir: str,
     """
     root = table or new_work_path(spark, "word-count-table")
     consumed = f"{root}/_consumed"
-    raw = (read_table(spark, tables_dir, "corpus_lines")
-           .select("file_path", "file_mtime", "line_offset", "line")
-           .withColumn("__period", F.date_trunc(unit, "file_mtime")))
+    raw = _land_by_period(spark, read_table(spark, tables_dir, "corpus_lines")
+                          .select("file_path", "file_mtime", "line_offset", "line"), unit, root)
     periods = _periods(raw, unit)
 
     def batch_for(period):
@@ -84,19 +92,24 @@ def member_latest_upsert(spark: SparkSession, tables_dir: str, table: str | None
     """Current members keyed by person_id; each batch of member files is merged so the
     last-arrived record wins.  Re-merging a batch changes nothing."""
     root = table or new_work_path(spark, "member-table")
-    lines = (read_table(spark, tables_dir, "member_lines")
-             .select("file_path", "file_mtime", "line_offset", "line"))
-    records = valid(member_parse(distinct_lines(lines))).select(
-        "person_id", "first_name", "last_name", F.col("age_text").alias("age"), "major",
-        F.col("file_mtime").alias("updated_at"), F.col("file_path").alias("src_path"),
-        F.col("line_offset").alias("src_offset"), F.col("position").alias("src_position"))
+    lines = _land_by_period(spark, read_table(spark, tables_dir, "member_lines")
+                            .select("file_path", "file_mtime", "line_offset", "line"), unit, root)
     periods = _periods(lines, unit)
     values = ["first_name", "last_name", "age", "major", "updated_at",
               "src_path", "src_offset", "src_position"]
     order = ["updated_at", "src_path", "src_offset", "src_position"]
 
+    def parse(batch_lines: DataFrame) -> DataFrame:
+        # Copies of a file share its time, hence its batch: de-duplicating per batch
+        # removes them all.
+        distinct = batch_lines.select("file_path", "file_mtime", "line_offset", "line").distinct()
+        return valid(member_parse(distinct)).select(
+            "person_id", "first_name", "last_name", F.col("age_text").alias("age"), "major",
+            F.col("file_mtime").alias("updated_at"), F.col("file_path").alias("src_path"),
+            F.col("line_offset").alias("src_offset"), F.col("position").alias("src_position"))
+
     def batch_for(period):
-        return lambda _: records.where(F.date_trunc(unit, "updated_at") == F.lit(period))
+        return lambda _: parse(lines.where(F.col("__period") == F.lit(period)))
 
     def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         both = batch if current is None else current.unionByName(batch)
