@@ -19,7 +19,7 @@ from skein.operators.records import count_pair_parse, valid
 from skein.session import new_work_path, work_dir
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import read_lines, read_stop_entries
-from skein.sources.textfiles import write_kv
+from skein.sources.textfiles import ensure_absent, read_text_lines, write_kv
 
 # Distinct corpus lines and their tokens, shared by the SQL statements below.
 _LINES = r"""
@@ -47,13 +47,28 @@ SELECT word, count(*)::BIGINT AS cnt FROM words GROUP BY word
 
 
 def word_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Occurrences of every distinct token; ``out`` gets ``word<TAB>count`` files."""
+    """Occurrences of every distinct token; ``out`` gets ``word<TAB>count`` files (the
+    job refuses to start when ``out`` exists)."""
+    if out:
+        ensure_absent(spark, out)
     counts = W.word_count(corpus(spark, tables_dir))
     if out:
         write_kv(counts, out, "word", "cnt")
     return counts
 
 
+def text_files_word_count(spark: SparkSession, paths: str | list[str],
+                          out: str | None = None) -> DataFrame:
+    """Word count straight from folders of plain text files, one row per line, as the
+    classic job reads its input; ``out`` gets ``word<TAB>count`` files."""
+    if out:
+        ensure_absent(spark, out)
+    counts = W.word_count(read_text_lines(spark, paths))
+    if out:
+        write_kv(counts, out, "word", "cnt")
+    return counts
+
+
 FREQUENCY_SORTED_WORDS_SQL = "WITH " + _LINES + """
 SELECT count(*)::BIGINT AS cnt, word FROM words GROUP BY word ORDER BY cnt DESC, word
 """

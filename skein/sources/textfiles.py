@@ -80,6 +80,14 @@ def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errori
     writer.text(path)
 
 
+def ensure_absent(spark: SparkSession, path: str) -> None:
+    """Refuse to start a job whose output folder already exists."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        raise FileExistsError(f"output folder exists: {path}")
+
+
 def kv_line(key: Column, value: Column, sep: str = "\t") -> Column:
     """``key<sep>value`` with NULL rendered as the empty string."""
     return F.concat_ws(sep, F.coalesce(key.cast("string"), F.lit("")),

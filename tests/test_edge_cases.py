@@ -214,3 +214,23 @@ def test_compaction_keeps_order_and_a_leading_byte_order_mark(spark, tmp_path):
     for f in written:
         per_folder.setdefault(f.parent.name, []).append(f)
     assert all(len(v) <= 2 for v in per_folder.values())
+
+
+def test_quarantine_tables(spark, library_dir, text_dir, roster_dir, tmp_path):
+    members_q = str(tmp_path / "members_q")
+    library.member_records(spark, library_dir, quarantine_out=members_q)
+    assert spark.read.parquet(members_q).count() == 0
+    loans_q = str(tmp_path / "loans_q")
+    library.loan_records(spark, library_dir, quarantine_out=loans_q)
+    bad = spark.read.parquet(loans_q).collect()
+    assert [(r.record, r.reason) for r in bad] == [("14,2020-02-05,3", "too_few_fields")]
+    pairs_q = str(tmp_path / "pairs_q")
+    records.parse_count_pairs(spark, text_dir, quarantine_out=pairs_q)
+    reasons = {(r.word, r.count_text, r.reason) for r in spark.read.parquet(pairs_q).collect()}
+    assert ("b", None, "missing_count") in reasons and ("a", "1.5", "bad_count") in reasons
+    roster_q = str(tmp_path / "roster_q")
+    records.parse_roster_records(spark, roster_dir, quarantine_out=roster_q)
+    assert spark.read.parquet(roster_q).count() == 6  # "1,Ada" appears twice
+    rejects = str(tmp_path / "rejects")
+    records.lenient_count_sum(spark, text_dir, rejects_out=rejects)
+    assert spark.read.parquet(rejects).count() == 7
