@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from skein.functions.records import (
     dmy_date,
     field,
     int32_or_null,
+    int64_or_null,
     record_fields,
     split_pieces,
 )
@@ -41,46 +43,57 @@ def fail_on(df: DataFrame, reason: str = "reason") -> DataFrame:
                     .otherwise(F.lit(True)))
 
 
+def parse_records(lines: DataFrame, schema: StructType | str, col: str = "line") -> DataFrame:
+    """Whitespace-separated records of comma-separated fields, typed by a declared schema.
+
+    Field ``i`` of the schema takes the record's field ``i``; extra fields are ignored.
+    Integer fields accept an optional sign and ASCII digits within the type's range;
+    other fields stay text as written.  Every piece gives one row with the origin
+    columns, ``position``, the raw ``record``, the typed fields and ``reason``: NULL
+    when valid, ``too_few_fields`` or ``bad_<field>`` for the first integer field that
+    does not parse.
+    """
+    st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    rec = explode_records(lines, col)
+    fields = F.col("fields")
+    typed, reasons = [], [F.when(F.size(fields) < len(st.fields), F.lit("too_few_fields"))]
+    for i, f in enumerate(st.fields):
+        raw = field(fields, i)
+        if isinstance(f.dataType, IntegerType):
+            value = int32_or_null(raw)
+        elif isinstance(f.dataType, LongType):
+            value = int64_or_null(raw)
+        elif isinstance(f.dataType, StringType):
+            value = raw
+        else:
+            raise ValueError(f"unsupported field type {f.dataType} for {f.name}")
+        typed.append(value.alias(f.name))
+        if not isinstance(f.dataType, StringType):
+            reasons.append(F.when(value.isNull(), F.lit(f"bad_{f.name}")))
+    return rec.select("file_path", "file_mtime", "line_offset", "position", "record",
+                      *typed, F.coalesce(*reasons).alias("reason"))
+
+
+ROSTER_SCHEMA = "id INT, first_name STRING, last_name STRING"
+MEMBER_SCHEMA = "person_id STRING, first_name STRING, last_name STRING, age_text STRING, major STRING"
+LOAN_SCHEMA = "loan_id STRING, loan_date_text STRING, person_id STRING, title STRING"
+
+
 def roster_parse(lines: DataFrame) -> DataFrame:
     """Roster pieces with ``id`` and a ``reason`` ('too_few_fields', 'bad_id' or NULL)."""
-    rec = explode_records(lines)
-    fields = F.col("fields")
-    rid = int32_or_null(field(fields, 0))
-    return rec.select(
-        "file_path", "file_mtime", "line_offset", "position", "record",
-        rid.alias("id"),
-        field(fields, 1).alias("first_name"), field(fields, 2).alias("last_name"),
-        F.when(F.size(fields) < 3, F.lit("too_few_fields"))
-         .when(rid.isNull(), F.lit("bad_id")).alias("reason"),
-    )
+    return parse_records(lines, ROSTER_SCHEMA)
 
 
 def member_parse(lines: DataFrame) -> DataFrame:
-    """Member pieces (person_id, names, age, major as text) with a ``reason``."""
-    rec = explode_records(lines)
-    f = F.col("fields")
-    age_text = field(f, 3)
-    return rec.select(
-        "file_path", "file_mtime", "line_offset", "position", "record",
-        field(f, 0).alias("person_id"), field(f, 1).alias("first_name"),
-        field(f, 2).alias("last_name"), age_text.alias("age_text"),
-        F.when(age_text.rlike(r"^[0-9]{1,3}$"), age_text.cast("int")).alias("age"),
-        field(f, 4).alias("major"),
-        F.when(F.size(f) < 5, F.lit("too_few_fields")).alias("reason"),
-    )
+    """Member pieces (all text as written) plus ``age`` when it is 1 to 3 digits."""
+    age = F.col("age_text")
+    return parse_records(lines, MEMBER_SCHEMA).withColumn(
+        "age", F.when(age.rlike(r"^[0-9]{1,3}$"), age.cast("int")))
 
 
 def loan_parse(lines: DataFrame) -> DataFrame:
-    """Loan pieces (loan_id, date text and date, person_id, title) with a ``reason``."""
-    rec = explode_records(lines)
-    f = F.col("fields")
-    return rec.select(
-        "file_path", "file_mtime", "line_offset", "position", "record",
-        field(f, 0).alias("loan_id"), field(f, 2).alias("person_id"),
-        field(f, 3).alias("title"), field(f, 1).alias("loan_date_text"),
-        dmy_date(field(f, 1)).alias("loan_date"),
-        F.when(F.size(f) < 4, F.lit("too_few_fields")).alias("reason"),
-    )
+    """Loan pieces (all text as written) plus ``loan_date`` when it names a real day."""
+    return parse_records(lines, LOAN_SCHEMA).withColumn("loan_date", dmy_date("loan_date_text"))
 
 
 def valid(parsed: DataFrame) -> DataFrame:

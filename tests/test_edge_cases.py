@@ -234,3 +234,21 @@ def test_quarantine_tables(spark, library_dir, text_dir, roster_dir, tmp_path):
     rejects = str(tmp_path / "rejects")
     records.lenient_count_sum(spark, text_dir, rejects_out=rejects)
     assert spark.read.parquet(rejects).count() == 7
+
+
+def test_parse_records_with_a_declared_schema(spark, tmp_path):
+    from skein.operators.records import parse_records
+    from skein.sources.tables import read_lines
+    d = str(tmp_path)
+    write_line_table(d, "roster_lines", lines_of("/data/x.csv", [
+        "1,a,9999999999 2,b,-3,extra", "x,c,1", "3,d", "+4,e,007,", ""], T0))
+    lines = read_lines(spark, d, "roster_lines", ["file_mtime", "line"])
+    rows = {r.record: (r.id, r.name, r.big, r.reason) for r in
+            parse_records(lines, "id INT, name STRING, big BIGINT").collect()}
+    assert rows == {
+        "1,a,9999999999": (1, "a", 9999999999, None),
+        "2,b,-3,extra": (2, "b", -3, None),
+        "x,c,1": (None, "c", 1, "bad_id"),
+        "3,d": (3, "d", None, "too_few_fields"),
+        "+4,e,007,": (4, "e", 7, None),
+    }
