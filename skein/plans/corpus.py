@@ -31,6 +31,7 @@ words AS (SELECT file_path, line_offset, unnest(t) AS word FROM toks)
 
 
 def corpus(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The distinct corpus lines with the key columns and ``columns`` (default: line)."""
     return read_lines(spark, tables_dir, "corpus_lines", columns or ["line"])
 
 
@@ -254,6 +255,7 @@ SELECT file_path, word, count(*)::BIGINT AS cnt FROM words GROUP BY file_path, w
 
 
 def per_file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every file separately (copies under other paths are other files)."""
     return W.per_file_word_count(corpus(spark, tables_dir))
 
 
@@ -264,6 +266,7 @@ FROM words GROUP BY word
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word: the number of files containing it and its total occurrences."""
     return W.word_document_frequency(W.per_file_word_count(corpus(spark, tables_dir)))
 
 
@@ -275,6 +278,7 @@ FROM words GROUP BY word
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word: the sorted list of files containing it, complete, and its length."""
     return W.inverted_index(W.per_file_word_count(corpus(spark, tables_dir)))
 
 
@@ -305,6 +309,7 @@ SELECT first, second, count(*)::BIGINT AS cnt FROM pairs GROUP BY first, second
 
 
 def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each ordered pair of adjacent tokens within a line."""
     return W.bigram_count(corpus(spark, tables_dir))
 
 
@@ -315,6 +320,7 @@ SELECT length(word)::INT AS length, count(*)::BIGINT AS occurrences,
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token length in code points: occurrences and distinct words."""
     return W.word_length_histogram(W.word_count(corpus(spark, tables_dir)))
 
 
@@ -346,6 +352,7 @@ SELECT {_DAY} AS day, word, count(*)::BIGINT AS cnt FROM words GROUP BY 1, 2
 
 
 def dated_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token with the production day of its file (NULL without one)."""
     lines = corpus(spark, tables_dir, ["line"])
     return lines.select(production_day("file_path").alias("day"),
                         F.explode(tokens("line")).alias("word"))

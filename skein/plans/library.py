@@ -57,10 +57,12 @@ loans AS (SELECT loan_id, l.person_id, l.title, l.loan_date_text, l.loan_date FR
 
 
 def members_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member piece of the distinct member lines, typed, with its ``reason``."""
     return member_parse(read_lines(spark, tables_dir, "member_lines", ["file_mtime", "line"]))
 
 
 def loans_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loan piece of the distinct loan lines, typed, with its ``reason``."""
     return loan_parse(read_lines(spark, tables_dir, "loan_lines", ["file_mtime", "line"]))
 
 

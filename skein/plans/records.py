@@ -38,6 +38,7 @@ roster AS (SELECT file_path, line_offset, position, id, f[2] AS first_name,
 
 
 def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roster piece of the distinct roster lines, typed, with its ``reason``."""
     return roster_parse(read_lines(spark, tables_dir, "roster_lines", ["file_mtime", "line"]))
 
 
