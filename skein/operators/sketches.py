@@ -12,6 +12,8 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +27,25 @@ def approx_distinct(col: Column | str, lg_k: int = 18) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+def _misra_gries(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """One task's summary: at most ``k`` (word, counter) rows plus its token count
-    in a row with a NULL word."""
+    in a row with a NULL word.  Each Arrow batch is counted with pyarrow's C++
+    ``value_counts`` and merged into the summary."""
     summary = pd.Series(dtype="int64")
     total = 0
     for batch in batches:
-        counts = batch["word"].value_counts()
-        total += int(counts.sum())
-        summary = summary.add(counts, fill_value=0).astype("int64")
+        counts = pc.value_counts(batch.column(0))
+        words = counts.field("values").to_pandas()
+        n = counts.field("counts").to_numpy().astype("int64")
+        total += int(n.sum())
+        summary = summary.add(pd.Series(n, index=words), fill_value=0).astype("int64")
         if len(summary) > k:
             cut = summary.nlargest(k + 1).iloc[-1]
             summary = summary[summary > cut] - cut
-    words = [None] + list(summary.index)
-    values = [total] + [int(v) for v in summary.values]
-    yield pd.DataFrame({"word": words, "c": values})
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([None] + list(summary.index), pa.string()),
+         pa.array([total] + [int(v) for v in summary.values], pa.int64())],
+        names=["word", "c"])
 
 
 def heavy_hitters(words: DataFrame, share: float, word: str = "word",
@@ -57,7 +63,7 @@ def heavy_hitters(words: DataFrame, share: float, word: str = "word",
     """
     k = int(slack / share)
     work_dir(words.sparkSession)
-    per_task = words.select(F.col(word).alias("word")).mapInPandas(
+    per_task = words.select(F.col(word).alias("word")).mapInArrow(
         lambda it: _misra_gries(it, k), "word STRING, c BIGINT")
     merged = (per_task.groupBy("word").agg(F.sum("c").alias("c"))
               .checkpoint(eager=True))
