@@ -27,6 +27,22 @@ def approx_distinct(col: Column | str, lg_k: int = 18) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
+def approx_distinct_total(df: DataFrame, col: str, buckets: int = 64,
+                          lg_k: int = 12) -> DataFrame:
+    """One row: ``distinct`` (estimate) and ``rows`` (exact) of a column.
+
+    Values are split into ``buckets`` disjoint hash buckets with one HLL sketch each,
+    and the bucket estimates are summed.  The final merge is spread over ``buckets``
+    tasks instead of one, and the relative standard error shrinks to about
+    ``1.04 / 2**(lg_k/2) / sqrt(buckets)`` (0.2% for the defaults).
+    """
+    per_bucket = (df.groupBy(F.pmod(F.xxhash64(col), F.lit(buckets)).alias("__b"))
+                  .agg(approx_distinct(col, lg_k).alias("__d"),
+                       F.count(F.lit(1)).alias("__n")))
+    return per_bucket.agg(F.coalesce(F.sum("__d"), F.lit(0.0)).alias("distinct"),
+                          F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"))
+
+
 def _misra_gries(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """One task's summary: at most ``k`` (word, counter) rows plus its token count
     in a row with a NULL word.  Each Arrow batch is counted with pyarrow's C++

@@ -17,12 +17,13 @@ from skein.operators.records import loan_parse, valid
 from skein.sources.tables import read_lines
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_k: int = 18) -> DataFrame:
-    """Estimated distinct tokens (HLL, ~0.2% standard error) and the exact token count,
-    in one pass without a distinct aggregation."""
+def approx_distinct_words(spark: SparkSession, tables_dir: str, buckets: int = 64,
+                          lg_k: int = 12) -> DataFrame:
+    """Estimated distinct tokens (HLL sketches over 64 hash buckets, ~0.2% standard
+    error) and the exact token count, in one pass without a distinct aggregation."""
     toks = W.explode_tokens(read_lines(spark, tables_dir, "corpus_lines", ["line"]))
-    return toks.agg(S.approx_distinct("word", lg_k).alias("distinct_words"),
-                    F.count(F.lit(1)).alias("tokens"))
+    est = S.approx_distinct_total(toks, "word", buckets, lg_k)
+    return est.select(F.col("distinct").alias("distinct_words"), F.col("rows").alias("tokens"))
 
 
 def approx_daily_distinct_words(spark: SparkSession, tables_dir: str,

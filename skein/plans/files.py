@@ -19,6 +19,8 @@ from skein.session import new_work_path
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import read_lines, read_table
 from skein.sources.textfiles import (
+    MAX_RECORDS_PER_FILE,
+    ensure_absent,
     read_kv,
     read_text_exact,
     read_text_lines,
@@ -180,6 +182,30 @@ def sequence_file_roundtrip(spark: SparkSession, tables_dir: str,
     return read_sequence(spark, path)
 
 
+def merge_text_files(spark: SparkSession, paths: str | list[str], out: str,
+                     num_files: int = 1) -> DataFrame:
+    """Merge the text files matching ``paths`` (a folder or glob) into at most
+    ``num_files`` files under ``out``, keeping file order and line order; returns the
+    merged lines read back with their position.  Line readers treat a byte order mark
+    at the start of an input file as an encoding mark and drop it."""
+    ensure_absent(spark, out)
+    lines = read_text_lines(spark, paths)
+    indexed = FO.with_row_index(lines, ["file_path", "block_start", "scan_order"], "__idx")
+    total = indexed.select(F.count(F.lit(1))).scalar()
+    n_parts = max(1, num_files)
+    (indexed.withColumn("__bucket", F.floor(F.col("__idx") * n_parts / total))
+     .repartitionByRange(n_parts, "__bucket").sortWithinPartitions("__idx")
+     .select(F.col("line").alias("value"))
+     .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).text(out))
+    merged = read_text_exact(spark, out)
+    sizes = merged.groupBy("file_path").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file_path", F.coalesce(F.sum("__n").over(before), F.lit(0))
+                          .alias("__start"))
+    return (merged.join(starts, "file_path")
+            .select((F.col("__start") + F.col("line_index")).alias("seq"), "line"))
+
+
 def text_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of plain text files with their path, in file order (``read_text_lines``)."""
     return read_text_lines(spark, paths).orderBy("file_path", "block_start", "scan_order")

@@ -76,3 +76,16 @@ def test_helpers(spark):
     assert obs.get == {"big": 2}
     got = spark.range(1).select(strip_whitespace(F.lit("\x0b a\tb \f")).alias("s")).first().s
     assert got == "a\tb"
+
+
+def test_merge_text_files_keeps_file_and_line_order(spark, tmp_path):
+    from skein.plans.files import merge_text_files
+    src = tmp_path / "small"
+    src.mkdir()
+    for i in range(12):
+        (src / f"f{i:02d}.txt").write_text(f"{i}-a\n{i}-b\n", encoding="utf-8")
+    got = merge_text_files(spark, str(src), str(tmp_path / "merged"), num_files=3)
+    rows = [r.line for r in got.orderBy("seq").collect()]
+    assert rows == [f"{i}-{x}" for i in range(12) for x in "ab"]
+    parts = list((tmp_path / "merged").glob("part-*"))
+    assert 1 <= len(parts) <= 3
