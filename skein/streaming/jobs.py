@@ -34,26 +34,80 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _update_log(out: str):
-    """foreachBatch sink: each micro-batch's updated rows go to ``out/batch=<id>``.
+# Micro-batches between two compactions of an update log.
+COMPACT_EVERY = 20
+
+
+def _list_batches(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the committed ``<prefix>=<id>`` subfolders of ``folder`` (those holding the
+    writer's ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _current(spark: SparkSession, out: str, key: list[str],
+             upto: int | None = None) -> DataFrame | None:
+    """Latest row per key: the newest snapshot plus the log batches written after it."""
+    snaps = [b for b in _list_batches(spark, f"{out}/snapshot", "upto")
+             if upto is None or b <= upto]
+    logged = [b for b in _list_batches(spark, f"{out}/log", "batch")
+              if (not snaps or b > snaps[-1]) and (upto is None or b <= upto)]
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(f"{out}/snapshot/upto={snaps[-1]}")
+                     .withColumn("batch", F.lit(snaps[-1]).cast("bigint")))
+    for b in logged:
+        parts.append(spark.read.parquet(f"{out}/log/batch={b}")
+                     .withColumn("batch", F.lit(b).cast("bigint")))
+    if not parts:
+        return None
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
+    values = [c for c in log.columns if c not in key and c != "batch"]
+    best = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
+    return log.groupBy(*key).agg(best).select(*key, "__v.*")
+
 
-    A retried batch rewrites its own folder, so the log is exactly-once; the current
-    value of a key is its row in the highest batch.
+def _update_log(out: str, key: list[str], compact_every: int = COMPACT_EVERY):
+    """foreachBatch sink keeping the current rows of an update-mode aggregation.
+
+    Each micro-batch's changed rows go to ``out/log/batch=<id>``; a retried batch
+    rewrites its own folder, so the log is exactly-once.  Every ``compact_every``
+    batches the latest row per key up to that batch is written as a snapshot
+    (``out/snapshot/upto=<id>``), so readers never scan more than ``compact_every``
+    log folders after the newest snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            _current(spark, out, key, upto=batch_id).write.mode("overwrite").parquet(
+                f"{out}/snapshot/upto={batch_id}")
     return write
 
 
 def latest_from_log(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
-    log = spark.read.parquet(out)
-    values = [c for c in log.columns if c not in key and c != "batch"]
-    best = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
-    return log.groupBy(*key).agg(best).select(*key, "__v.*")
+    """The current table behind an update log written by :func:`_update_log`."""
+    current = _current(spark, out, key)
+    if current is None:
+        raise ValueError(f"no committed batches under {out}")
+    return current
 
 
 def word_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                      max_files_per_trigger: int = 1000) -> DataFrame:
+                      max_files_per_trigger: int = 1000,
+                      compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running word counts over arriving files; returns the table after draining.
 
     Counts live in the streaming state (checkpointed); every micro-batch appends the
@@ -62,14 +116,16 @@ def word_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: s
     lines = distinct_line_stream(line_stream(spark, landing, max_files_per_trigger))
     counts = (lines.select(F.explode(tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
-    q = (counts.writeStream.outputMode("update").foreachBatch(_update_log(out))
+    q = (counts.writeStream.outputMode("update")
+         .foreachBatch(_update_log(out, ["word"], compact_every))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
     return latest_from_log(spark, out, ["word"])
 
 
 def loans_per_day_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                         max_files_per_trigger: int = 1000) -> DataFrame:
+                         max_files_per_trigger: int = 1000,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Loans per loan day, late loans included, from arriving loan files.
 
     The state keeps, per loan_id, the day of its last-arrived dated record; a later
@@ -80,7 +136,8 @@ def loans_per_day_stream(spark: SparkSession, landing: str, checkpoint: str, out
     recs = loan_parse(lines).where(F.col("reason").isNull() & F.col("loan_date").isNotNull())
     latest = (recs.groupBy("loan_id")
               .agg(F.max_by(F.col("loan_date"), F.struct(*ARRIVAL)).alias("day")))
-    q = (latest.writeStream.outputMode("update").foreachBatch(_update_log(out))
+    q = (latest.writeStream.outputMode("update")
+         .foreachBatch(_update_log(out, ["loan_id"], compact_every))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
     return (latest_from_log(spark, out, ["loan_id"]).groupBy("day")
