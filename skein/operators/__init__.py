@@ -1 +1,2 @@
-"""DataFrame -> DataFrame operators: words, records, joins, files, sketches, graphs and user code."""
+"""DataFrame -> DataFrame operators: words, records, joins, files, sketches, graphs
+and user code."""

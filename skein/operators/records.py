@@ -75,7 +75,8 @@ def parse_records(lines: DataFrame, schema: StructType | str, col: str = "line")
 
 
 ROSTER_SCHEMA = "id INT, first_name STRING, last_name STRING"
-MEMBER_SCHEMA = "person_id STRING, first_name STRING, last_name STRING, age_text STRING, major STRING"
+MEMBER_SCHEMA = ("person_id STRING, first_name STRING, last_name STRING, age_text STRING, "
+                 "major STRING")
 LOAN_SCHEMA = "loan_id STRING, loan_date_text STRING, person_id STRING, title STRING"
 
 

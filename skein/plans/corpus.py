@@ -344,7 +344,8 @@ def duplicate_lines_across_files(spark: SparkSession, tables_dir: str) -> DataFr
             .where(F.col("n_files") >= 2))
 
 
-_DAY = r"TRY_CAST(nullif(regexp_extract(file_path, '(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1), '') AS DATE)"
+_DAY = (r"TRY_CAST(nullif(regexp_extract(file_path, "
+        r"'(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)', 1), '') AS DATE)")
 
 DAILY_WORD_COUNT_SQL = "WITH " + _LINES + f"""
 SELECT {_DAY} AS day, word, count(*)::BIGINT AS cnt FROM words GROUP BY 1, 2
@@ -431,7 +432,8 @@ cl AS (SELECT DISTINCT ON (file_path, line_offset) * FROM count_lines),
 ct AS (SELECT file_path, line_offset, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM cl),
 cp AS (SELECT file_path, line_offset, i AS pair_index, t[2 * i + 1] AS word,
               t[2 * i + 2] AS count_text
-       FROM (SELECT *, unnest(generate_series(0, (len(t) - 1) // 2)) AS i FROM ct WHERE len(t) > 0)),
+       FROM (SELECT *, unnest(generate_series(0, (len(t) - 1) // 2)) AS i
+             FROM ct WHERE len(t) > 0)),
 vp AS (SELECT *, TRY_CAST(count_text AS INTEGER) AS cnt FROM cp
        WHERE regexp_full_match(count_text, '[+-]?[0-9]+')
          AND TRY_CAST(count_text AS INTEGER) IS NOT NULL)

@@ -32,7 +32,8 @@ mp AS (SELECT file_path, line_offset, file_mtime,
 mf AS (SELECT *, string_split(regexp_replace(record, ',+$', ''), ',') AS f FROM mp),
 members AS (SELECT file_path, line_offset, file_mtime, position, f[1] AS person_id,
                    f[2] AS first_name, f[3] AS last_name, f[4] AS age_text,
-                   CASE WHEN regexp_full_match(f[4], '[0-9]{1,3}') THEN TRY_CAST(f[4] AS INT) END AS age,
+                   CASE WHEN regexp_full_match(f[4], '[0-9]{1,3}')
+                        THEN TRY_CAST(f[4] AS INT) END AS age,
                    f[5] AS major
             FROM mf WHERE len(f) >= 5),
 latest_members AS (SELECT person_id, arg_max(struct_pack(first_name, last_name, age_text, major,
@@ -253,7 +254,8 @@ def conflicting_member_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MEMBERS_PER_MAJOR_SQL = "WITH " + _RECORDS + """,
 cur AS (SELECT person_id, m.major AS major,
-               CASE WHEN regexp_full_match(m.age_text, '[0-9]{1,3}') THEN TRY_CAST(m.age_text AS INT) END AS age
+               CASE WHEN regexp_full_match(m.age_text, '[0-9]{1,3}')
+                    THEN TRY_CAST(m.age_text AS INT) END AS age
         FROM latest_members)
 SELECT major, count(*)::BIGINT AS n_members, count(age)::BIGINT AS n_with_age,
        avg(age)::DOUBLE AS avg_age FROM cur GROUP BY major
@@ -283,7 +285,8 @@ def top_borrowers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFram
 
 LOAN_DATE_QUALITY_SQL = "WITH " + _RECORDS + """
 SELECT CASE WHEN loan_date_text = '' THEN 'empty'
-            WHEN NOT regexp_full_match(loan_date_text, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}') THEN 'other'
+            WHEN NOT regexp_full_match(loan_date_text, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}')
+                 THEN 'other'
             WHEN loan_date IS NULL THEN 'impossible' ELSE 'valid' END AS date_class,
        count(*)::BIGINT AS n_records
 FROM loan_records GROUP BY 1
