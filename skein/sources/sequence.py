@@ -44,7 +44,7 @@ def write_sequence(df: DataFrame, path: str, key: str = "word", value: str = "cn
         "mapreduce.output.seqbinaryoutputformat.key.class": TEXT,
         "mapreduce.output.seqbinaryoutputformat.value.class": LONG,
     }
-    (raw.rdd.map(lambda r: (r.k, r.v))
+    (raw.rdd.map(lambda r: (r[0], r[1]))
      .saveAsNewAPIHadoopFile(path, BINARY_OUTPUT, keyClass=BYTES, valueClass=BYTES, conf=conf))
 
 
@@ -52,4 +52,5 @@ def read_sequence(spark: SparkSession, path: str, key: str = "word",
                   value: str = "cnt") -> DataFrame:
     """Read ``(Text, LongWritable)`` SequenceFiles into ``(key STRING, value BIGINT)``."""
     rdd = spark.sparkContext.sequenceFile(path, TEXT, LONG)
-    return spark.createDataFrame(rdd, f"`{key}` STRING, `{value}` BIGINT")
+    # The Hadoop reader already yields (str, int) pairs of the declared types.
+    return spark.createDataFrame(rdd, f"`{key}` STRING, `{value}` BIGINT", verifySchema=False)
