@@ -97,11 +97,12 @@ def _update_log(out: str, key: list[str], compact_every: int = COMPACT_EVERY):
     return write
 
 
-def latest_from_log(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
-    """The current table behind an update log written by :func:`_update_log`."""
+def latest_from_log(spark: SparkSession, out: str, key: list[str], schema: str) -> DataFrame:
+    """The current table behind an update log written by :func:`_update_log`; empty
+    (with ``schema``) when no batch has been committed yet."""
     current = _current(spark, out, key)
     if current is None:
-        raise ValueError(f"no committed batches under {out}")
+        return spark.createDataFrame([], schema)
     return current
 
 
@@ -120,7 +121,7 @@ def word_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: s
          .foreachBatch(_update_log(out, ["word"], compact_every))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
-    return latest_from_log(spark, out, ["word"])
+    return latest_from_log(spark, out, ["word"], "word STRING, cnt BIGINT")
 
 
 def loans_per_day_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
@@ -140,7 +141,7 @@ def loans_per_day_stream(spark: SparkSession, landing: str, checkpoint: str, out
          .foreachBatch(_update_log(out, ["loan_id"], compact_every))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
-    return (latest_from_log(spark, out, ["loan_id"]).groupBy("day")
+    return (latest_from_log(spark, out, ["loan_id"], "loan_id STRING, day DATE").groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_loans")))
 
 
@@ -164,7 +165,7 @@ def loans_watermarked_stream(spark: SparkSession, landing: str, checkpoint: str,
     q = (per_day.writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
-    return spark.read.parquet(out).select("day", "n_loans")
+    return spark.read.schema("day DATE, n_loans BIGINT").parquet(out)
 
 
 def exactly_once_ingest(spark: SparkSession, landing: str, checkpoint: str, table: str,
@@ -179,7 +180,8 @@ def exactly_once_ingest(spark: SparkSession, landing: str, checkpoint: str, tabl
     q = (lines.writeStream.outputMode("append").format("parquet").option("path", table)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
-    return spark.read.parquet(table).select("file_path", "line_offset", "file_mtime", "line")
+    return (spark.read.schema(LINE_SCHEMA).parquet(table)
+            .select("file_path", "line_offset", "file_mtime", "line"))
 
 
 def _hourly(lines: DataFrame) -> DataFrame:
@@ -203,7 +205,7 @@ def arrivals_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str,
          .option("path", out).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _drain(q)
-    closed = spark.read.parquet(out).select("hour", "n_files", "n_lines")
+    closed = spark.read.schema("hour TIMESTAMP, n_files BIGINT, n_lines BIGINT").parquet(out)
     newest_closed = closed.agg(F.max("hour")).scalar()
     landed = (spark.read.schema(LINE_SCHEMA).parquet(landing)
               .select("file_path", "file_mtime", "line_offset", "line")
