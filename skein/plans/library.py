@@ -120,16 +120,24 @@ FROM loan_records l LEFT JOIN latest_members m ON l.person_id = m.person_id
 """
 
 
-def loan_borrower_join(spark: SparkSession, tables_dir: str,
-                       out: str | None = None) -> DataFrame:
+def loan_borrower_join(spark: SparkSession, tables_dir: str, out: str | None = None,
+                       quarantine_out: str | None = None) -> DataFrame:
     """Every valid loan record with its borrower's latest member record (NULL if none).
 
     The member side is reduced to one row per person_id before the join, so duplicate
     members never multiply loans; a heavy borrower's many loans are split across tasks
     by adaptive skew handling.  ``out`` gets ``first,last,age,major<TAB>loan_id,date,title``
-    lines with an empty person part when unmatched.
+    lines with an empty person part when unmatched; ``quarantine_out`` gets the
+    malformed member and loan records with origin and reason.
     """
-    loans = valid(loans_parsed(spark, tables_dir))
+    parsed = loans_parsed(spark, tables_dir)
+    if quarantine_out:
+        bad_members = quarantine(members_parsed(spark, tables_dir))
+        bad_loans = quarantine(parsed)
+        (bad_members.withColumn("table_name", F.lit("member_lines"))
+         .unionByName(bad_loans.withColumn("table_name", F.lit("loan_lines")))
+         .write.mode("errorifexists").parquet(quarantine_out))
+    loans = valid(parsed)
     members = latest_members(spark, tables_dir).select(
         F.col("person_id").alias("m_person_id"), "first_name", "last_name",
         F.col("age_text").alias("age"), "major")

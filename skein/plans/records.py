@@ -74,15 +74,18 @@ def roster_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(roster(spark, tables_dir))
 
 
-def roster_count_by_id(spark: SparkSession, tables_dir: str,
-                       out: str | None = None) -> DataFrame:
+def roster_count_by_id(spark: SparkSession, tables_dir: str, out: str | None = None,
+                       quarantine_out: str | None = None) -> DataFrame:
     """Per id (so '007' is 7): one representative name and the number of records.
 
     ``max(struct(...))`` picks the representative inside the partial aggregation, so a
     very common id is reduced map-side.  ``out`` gets ``id,first,last<TAB>count`` lines
-    ordered by id.
+    ordered by id; ``quarantine_out`` the invalid records with origin and reason.
     """
-    counted = (valid(roster(spark, tables_dir)).groupBy("id")
+    parsed = roster(spark, tables_dir)
+    if quarantine_out:
+        quarantine(parsed).write.mode("errorifexists").parquet(quarantine_out)
+    counted = (valid(parsed).groupBy("id")
                .agg(F.max(F.struct("first_name", "last_name")).alias("name"),
                     F.count(F.lit(1)).alias("cnt"))
                .select("id", "name.first_name", "name.last_name", "cnt"))

@@ -252,3 +252,13 @@ def test_parse_records_with_a_declared_schema(spark, tmp_path):
         "3,d": (3, "d", None, "too_few_fields"),
         "+4,e,007,": (4, "e", 7, None),
     }
+
+
+def test_join_and_count_quarantines(spark, library_dir, roster_dir, tmp_path):
+    q = str(tmp_path / "join_q")
+    library.loan_borrower_join(spark, library_dir, quarantine_out=q)
+    rows = [(r.table_name, r.record, r.reason) for r in spark.read.parquet(q).collect()]
+    assert rows == [("loan_lines", "14,2020-02-05,3", "too_few_fields")]
+    rq = str(tmp_path / "roster_count_q")
+    records.roster_count_by_id(spark, roster_dir, quarantine_out=rq)
+    assert spark.read.parquet(rq).count() == 6
