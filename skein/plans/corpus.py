@@ -7,6 +7,8 @@ The ``*_SQL`` constants state the same result in plain SQL over the raw tables
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,15 @@ from skein.functions.text import code_points, normalize_word, tokens, utf8_bytes
 from skein.functions.unicode import fold_words
 from skein.operators import words as W
 from skein.operators.joins import bounded_broadcast
+from skein.operators.relational import observe_counts
 from skein.operators.records import count_pair_parse, valid
 from skein.session import new_work_path, work_dir
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import read_lines, read_stop_entries
 from skein.sources.textfiles import ensure_absent, read_text_lines, write_kv
 
+LOG = logging.getLogger(__name__)
+
 # Distinct corpus lines and their tokens, shared by the SQL statements below.
 _LINES = r"""
 lines AS (SELECT DISTINCT ON (file_path, line_offset) * FROM corpus_lines),
@@ -218,13 +223,25 @@ UNION ALL SELECT 'ANY', comma + dot FROM c
 
 def punctuation_counters(spark: SparkSession, tables_dir: str,
                          out: str | None = None) -> DataFrame:
-    """Counters COMMA, DOT and ANY.  With ``out`` the word counts are written as well,
-    from the same cached token pass."""
+    """Counters COMMA, DOT and ANY of tokens ending in ',' or '.'.
+
+    With ``out`` the word counts are written there and the counters are gathered in
+    the same job, as observed metrics of the token stream before the aggregation
+    (where every token passes exactly once); they are logged with the job's result
+    and returned.  Without ``out`` they are one aggregate.
+    """
     lines = corpus(spark, tables_dir)
-    counters = W.punctuation_counters(lines)
-    if out:
-        write_kv(W.word_count(lines), out, "word", "cnt")
-    return counters
+    if not out:
+        return W.punctuation_counters(lines)
+    ensure_absent(spark, out)
+    toks, obs = observe_counts(W.explode_tokens(lines), {
+        "COMMA": F.col("word").endswith(","), "DOT": F.col("word").endswith(".")})
+    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    write_kv(counts, out, "word", "cnt")
+    got = obs.get
+    values = [("COMMA", got["COMMA"]), ("DOT", got["DOT"]), ("ANY", got["COMMA"] + got["DOT"])]
+    LOG.info("word count written to %s; counters %s", out, dict(values))
+    return spark.createDataFrame(values, "counter STRING, value BIGINT")
 
 
 CORPUS_COUNTERS_SQL = "WITH " + _LINES + """,

@@ -262,3 +262,12 @@ def test_join_and_count_quarantines(spark, library_dir, roster_dir, tmp_path):
     rq = str(tmp_path / "roster_count_q")
     records.roster_count_by_id(spark, roster_dir, quarantine_out=rq)
     assert spark.read.parquet(rq).count() == 6
+
+
+def test_counters_beside_the_written_word_count(spark, text_dir, tmp_path):
+    out = str(tmp_path / "wc")
+    got = as_dict(corpus.punctuation_counters(spark, text_dir, out=out), "counter", "value")
+    assert got == {"COMMA": 1, "DOT": 2, "ANY": 3}
+    written = {r.value.split("\t")[0]: int(r.value.split("\t")[1])
+               for r in spark.read.text(out).collect()}
+    assert written["Red"] == 2 and sum(written.values()) == 14
