@@ -33,7 +33,9 @@ def observe_counts(df: DataFrame, conditions: dict[str, Column],
 
     Returns the observed DataFrame and an ``Observation`` whose ``get`` holds the
     counters once an action on that DataFrame has finished.  Put the observation
-    after a shuffle: directly under a sort it may count rows twice.
+    after a shuffle: directly under a sort it may count rows twice.  Observed metrics
+    are accumulators, so a stage re-executed after an executor loss may be counted
+    again: use them for monitoring, and an aggregate for counters that are results.
     """
     obs = Observation(name)
     metrics = [F.count_if(cond).alias(label) for label, cond in conditions.items()]

@@ -17,7 +17,6 @@ from skein.functions.text import code_points, normalize_word, tokens, utf8_bytes
 from skein.functions.unicode import fold_words
 from skein.operators import words as W
 from skein.operators.joins import bounded_broadcast
-from skein.operators.relational import observe_counts
 from skein.operators.records import count_pair_parse, valid
 from skein.session import new_work_path, work_dir
 from skein.sources.sequence import read_sequence, write_sequence
@@ -225,23 +224,19 @@ def punctuation_counters(spark: SparkSession, tables_dir: str,
                          out: str | None = None) -> DataFrame:
     """Counters COMMA, DOT and ANY of tokens ending in ',' or '.'.
 
-    With ``out`` the word counts are written there and the counters are gathered in
-    the same job, as observed metrics of the token stream before the aggregation
-    (where every token passes exactly once); they are logged with the job's result
-    and returned.  Without ``out`` they are one aggregate.
+    With ``out`` the word counts are written there first and the counters are logged
+    with the job's result.  The counters are an ordinary aggregate, not observed
+    metrics: accumulator-based metrics may count a re-executed stage twice after an
+    executor loss, an aggregate never does.
     """
     lines = corpus(spark, tables_dir)
-    if not out:
-        return W.punctuation_counters(lines)
-    ensure_absent(spark, out)
-    toks, obs = observe_counts(W.explode_tokens(lines), {
-        "COMMA": F.col("word").endswith(","), "DOT": F.col("word").endswith(".")})
-    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    write_kv(counts, out, "word", "cnt")
-    got = obs.get
-    values = [("COMMA", got["COMMA"]), ("DOT", got["DOT"]), ("ANY", got["COMMA"] + got["DOT"])]
-    LOG.info("word count written to %s; counters %s", out, dict(values))
-    return spark.createDataFrame(values, "counter STRING, value BIGINT")
+    counters = W.punctuation_counters(lines)
+    if out:
+        ensure_absent(spark, out)
+        write_kv(W.word_count(lines), out, "word", "cnt")
+        LOG.info("word count written to %s; counters %s", out,
+                 {r.counter: r.value for r in counters.collect()})
+    return counters
 
 
 CORPUS_COUNTERS_SQL = "WITH " + _LINES + """,
