@@ -13,9 +13,9 @@ from skein.plans import analytics, corpus
 from skein.sources.tables import read_lines
 
 
-@pytest.fixture(scope="module")
-def sf(tables):
-    return tables["sf0.01"]
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(tables, request):
+    return tables[request.param]
 
 
 def exact_counts(spark, folder):
@@ -115,8 +115,8 @@ def test_folded_word_count_matches_python(spark, sf):
     got = {r["word"]: r["cnt"] for r in corpus.folded_word_count(spark, sf).collect()}
     assert got == dict(expected)
     assert fold_text("Dom,") == fold_text("dom") == "dom"
-    assert fold_text("Straße") == "strasse"
-    assert fold_text("é") == fold_text("é")
+    assert fold_text("Stra\u00dfe") == "strasse"
+    assert fold_text("\u00e9") == fold_text("e\u0301") == "\u00e9"
 
 
 def test_top_words_per_day_bounds(spark, sf):
