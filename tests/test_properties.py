@@ -84,3 +84,42 @@ def test_impossible_dates(spark):
         assert spark.range(1).select(dmy_date(F.lit(text)).alias("d")).first().d is None
     assert str(spark.range(1).select(dmy_date(F.lit("29.02.2024")).alias("d")).first().d) == \
         "2024-02-29"
+
+
+files = st.lists(st.tuples(st.sampled_from(["/d/dt=2025-01-01/a", "/d/dt=2025-01-02/b", "/d/c"]),
+                           st.lists(st.text(alphabet=ALPHABET, max_size=30), max_size=6),
+                           st.booleans()),
+                 min_size=1, max_size=4)
+
+
+@settings(max_examples=8, deadline=None)
+@given(files)
+def test_counting_laws_on_random_tables(spark, tmp_path_factory, spec):
+    import datetime as dt
+    from skein.plans import corpus
+    from tests.helpers import lines_of, write_line_table
+    folder = str(tmp_path_factory.mktemp("laws"))
+    rows, seen = [], set()
+    t = dt.datetime(2025, 1, 3, tzinfo=dt.timezone.utc)
+    for path, texts, copied in spec:
+        if path in seen:
+            continue
+        seen.add(path)
+        part = lines_of(path, texts, t)
+        rows += part + (part if copied else [])  # a copied file: every row twice
+    if not rows:
+        return
+    write_line_table(folder, "corpus_lines", rows)
+    distinct_lines = {(p, o): line for p, _, o, line in rows}
+    all_tokens = [w for line in distinct_lines.values() for w in py_tokens(line)]
+    counts = {r.word: r.cnt for r in corpus.word_count(spark, folder).collect()}
+    assert sum(counts.values()) == len(all_tokens)
+    assert counts == {w: all_tokens.count(w) for w in set(all_tokens)}
+    per_file = corpus.per_file_word_count(spark, folder).collect()
+    summed = {}
+    for r in per_file:
+        summed[r.word] = summed.get(r.word, 0) + r.cnt
+    assert summed == counts
+    non_blank = sum(1 for line in distinct_lines.values() if py_tokens(line))
+    bigrams = sum(r.cnt for r in corpus.bigram_count(spark, folder).collect())
+    assert bigrams == len(all_tokens) - non_blank
