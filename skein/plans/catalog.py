@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.paths import folder_of, production_day
+from skein.functions.paths import folder_of, production_day, utc_midnight_micros
 from skein.functions.text import utf8_bytes
 from skein.sources.tables import LINE_TABLES, read_catalog, read_table
 
@@ -79,7 +79,7 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files modified more than 24 hours after midnight (UTC) of their folder's day."""
     cat = read_catalog(spark, tables_dir).select(
         "path", "modified_at", production_day("path").alias("day"))
-    micros = F.unix_micros("modified_at") - F.unix_micros(F.col("day").cast("timestamp"))
+    micros = F.unix_micros("modified_at") - utc_midnight_micros("day")
     return (cat.where(F.col("day").isNotNull())
             .select("path", "day", "modified_at", (micros / 3.6e9).alias("delay_hours"))
             .where(F.col("delay_hours") > 24))

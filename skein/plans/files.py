@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from skein.functions.paths import folder_of, production_day
+from skein.functions.paths import folder_of, production_day, utc_midnight_micros
 from skein.functions.text import utf8_bytes
 from skein.operators import files as FO
 from skein.operators import words as W
@@ -157,8 +157,8 @@ def daily_text_export(spark: SparkSession, tables_dir: str, out: str | None = No
              .select(production_day("file_path").alias("day"), "file_mtime", "line"))
     write_lines(lines.hint("rebalance", "day"), root, "line", mode="overwrite",
                 partition_by=["day"])
-    late = lines.where(F.col("file_mtime") > F.col("day").cast("timestamp")
-                       + F.expr("INTERVAL 1 DAY")).select("day").distinct()
+    late = lines.where(F.unix_micros("file_mtime") > utc_midnight_micros(F.date_add("day", 1))
+                       ).select("day").distinct()
     redo = lines.join(late, "day", "left_semi")
     write_lines(redo.hint("rebalance", "day"), root, "line", mode="overwrite",
                 partition_by=["day"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.paths import utc_midnight_micros
 from skein.functions.records import dmy_date_class, field
 from skein.operators.joins import lookup_join
 from skein.operators.records import (
@@ -352,7 +353,7 @@ def late_loan_arrivals(spark: SparkSession, tables_dir: str, days: int = 2) -> D
     date: the rows a streaming count has to wait for (or drop) by its watermark."""
     loans = valid(loans_parsed(spark, tables_dir)).withColumn("arrived_at", F.col("file_mtime"))
     latest = latest_by(loans, "loan_id", ["person_id", "loan_date", "arrived_at"])
-    micros = F.unix_micros("arrived_at") - F.unix_micros(F.col("loan_date").cast("timestamp"))
+    micros = F.unix_micros("arrived_at") - utc_midnight_micros("loan_date")
     return (latest.where(F.col("loan_date").isNotNull())
             .select("loan_id", "person_id", "loan_date", "arrived_at",
                     (micros / 8.64e10).alias("delay_days"))

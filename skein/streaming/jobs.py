@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skein.functions.paths import utc_date, utc_midnight
 from skein.functions.text import tokens
 from skein.operators.records import ARRIVAL, loan_parse
 from skein.sources.tables import LINE_KEY, LINE_SCHEMA
@@ -157,11 +158,11 @@ def loans_watermarked_stream(spark: SparkSession, landing: str, checkpoint: str,
     lines = line_stream(spark, landing, max_files_per_trigger)
     recs = (loan_parse(lines)
             .where(F.col("reason").isNull() & F.col("loan_date").isNotNull())
-            .select("loan_id", F.col("loan_date").cast("timestamp").alias("event_time")))
+            .select("loan_id", utc_midnight("loan_date").alias("event_time")))
     once = recs.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["loan_id"])
     per_day = (once.groupBy(F.window("event_time", "1 day"))
                .agg(F.count(F.lit(1)).alias("n_loans"))
-               .select(F.col("window.start").cast("date").alias("day"), "n_loans"))
+               .select(utc_date("window.start").alias("day"), "n_loans"))
     q = (per_day.writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)

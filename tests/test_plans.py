@@ -70,3 +70,20 @@ def test_counts_of_two_halves_add_up(spark, sf):
     merged = a.unionByName(b).groupBy("word").agg(F.sum("cnt").alias("cnt"))
     assert sorted(map(tuple, merged.collect())) == sorted(
         map(tuple, W.word_count(lines).collect()))
+
+
+def test_day_arithmetic_ignores_the_session_time_zone(spark, sf):
+    from skein.plans import library
+    utc = sorted(map(tuple, catalog.late_file_report(spark, sf).collect()))
+    late_loans = sorted(map(tuple, library.late_loan_arrivals(spark, sf)
+                            .select("loan_id", "delay_days").collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(map(tuple, catalog.late_file_report(spark, sf)
+                           .select("path", "day", "delay_hours").collect()))
+        other_loans = sorted(map(tuple, library.late_loan_arrivals(spark, sf)
+                                 .select("loan_id", "delay_days").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(p, d, h) for p, d, _, h in utc] == other
+    assert late_loans == other_loans
