@@ -213,7 +213,9 @@ def arrivals_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str,
               .where(F.col("file_mtime") >= F.coalesce(newest_closed,
                                                        F.lit("0001-01-01").cast("timestamp")))
               .distinct())
-    tail = (landed.groupBy(F.date_trunc("hour", "file_mtime").alias("hour"))
+    # Hours aligned on the epoch, as window() aligns them, in any session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("file_mtime") / 3600) * 3600)
+    tail = (landed.groupBy(hour.alias("hour"))
             .agg(F.count_distinct("file_path").alias("n_files"),
                  F.count(F.lit(1)).alias("n_lines"))
             .join(closed.select("hour"), "hour", "left_anti"))
