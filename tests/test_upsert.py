@@ -46,3 +46,18 @@ def test_result_does_not_depend_on_batch_boundaries(spark, tables):
     for unit in ("month", "year"):
         got = incremental.incremental_word_count_upsert(spark, folder, unit=unit)
         assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_prepared_tables_give_the_same_results_without_a_copy_shuffle(spark, tables, tmp_path):
+    from skein.plans import corpus, files, library
+    from skein.plans.prepare import prepare_tables
+    from skein.sources.tables import distinct_lines, read_table
+    folder = tables["odd"]
+    out = str(tmp_path / "clean")
+    prepare_tables(spark, folder, out)
+    for job in (corpus.word_count, library.loan_borrower_join, files.file_profile):
+        assert sorted(map(tuple, job(spark, out).collect())) == sorted(
+            map(tuple, job(spark, folder).collect()))
+    clean = read_table(spark, out, "corpus_lines")
+    plan = distinct_lines(clean, "split")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
