@@ -52,9 +52,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         edges.select(F.col(dst).alias("node"))).where(F.col("node").isNotNull()).distinct())
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        # Both are sets, so equal sizes and nxt contained in e mean no change.
-        changed = (nxt.count() != e.count()
-                   or nxt.join(e, ["u", "v"], "left_anti").limit(1).count() > 0)
+        # One job: an edge found on one side only means the round changed something.
+        diff = (nxt.withColumn("__new", F.lit(True))
+                .join(e.withColumn("__old", F.lit(True)), ["u", "v"], "full_outer")
+                .where(F.col("__new").isNull() | F.col("__old").isNull()))
+        changed = diff.limit(1).count() > 0
         e = nxt
         if not changed:
             break
