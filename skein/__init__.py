@@ -7,3 +7,12 @@ sinks.  Planning, shuffles and scheduling are left to Spark.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (user-code wrappers, the
+# Unicode fold, sketch summaries) are shipped by value, so executors do not need the
+# package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
