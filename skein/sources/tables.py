@@ -45,11 +45,22 @@ def files_with_copies(df: DataFrame) -> DataFrame:
 DEDUP_STRATEGY_CONF = "skein.lines.dedup"
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def _size_bytes(text: str) -> int:
+    """A Spark size setting such as ``134217728b``, ``128m`` or ``1g`` in bytes."""
+    value = text.strip().lower()
+    digits = value.rstrip("kmgtb")
+    return int(float(digits) * _UNITS[value[len(digits):]])
+
+
 def _input_is_small(df: DataFrame) -> bool:
     """True when the planner's size estimate fits in one split per core."""
     spark = df.sparkSession
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b"))
+    split = _size_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
     return size <= split * spark.sparkContext.defaultParallelism
 
 

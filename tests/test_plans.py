@@ -87,3 +87,9 @@ def test_day_arithmetic_ignores_the_session_time_zone(spark, sf):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(p, d, h) for p, d, _, h in utc] == other
     assert late_loans == other_loans
+
+
+def test_size_settings_in_any_unit():
+    from skein.sources.tables import _size_bytes
+    assert _size_bytes("134217728b") == _size_bytes("128m") == _size_bytes("128MB") == 1 << 27
+    assert _size_bytes("1g") == 1 << 30 and _size_bytes("1048576") == 1 << 20
