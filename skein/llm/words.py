@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # ASCII letters and digits, and every byte of a character beyond ASCII.
 WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _MUL = np.uint64(0x9E3779B97F4A7C15)
