@@ -2,9 +2,12 @@
 
     python -m skein list
     python -m skein word_count /data/tables --out /data/out/word_count [--format parquet]
+    python -m skein text_files_word_count /data/texts --out /data/out/word_count
+    python -m skein merge_text_files /data/texts --out /data/out/merged
 
 ``--format kv`` writes the first two columns as ``key<TAB>value`` text files; the
-default writes Parquet.  The session comes from ``spark-submit`` settings when run
+default writes Parquet.  Jobs over plain text take a folder of text files instead of tables;
+``merge_text_files`` writes text.  The session comes from ``spark-submit`` settings when run
 there, so cluster settings such as ``spark.checkpoint.dir`` are respected.
 """
 
@@ -22,14 +25,15 @@ MODULES = (corpus, records, library, catalog, files, analytics, usercode, increm
 
 
 def jobs() -> dict:
-    """Every public job: functions of ``(spark, tables_dir, ...)`` in the plan modules."""
+    """Every public job: functions of ``(spark, tables_dir, ...)`` in the plan modules, and
+    of ``(spark, paths, ...)`` over plain text files."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] in (["spark", "tables_dir"], ["spark", "paths"]):
                 found[name] = fn
     return found
 
@@ -37,7 +41,7 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="skein")
     parser.add_argument("job")
-    parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("folder", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--format", choices=["parquet", "kv"], default="parquet")
     parser.add_argument("--mode", default="errorifexists")
@@ -48,10 +52,15 @@ def main(argv: list[str] | None = None) -> int:
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in available or not args.tables_dir:
-        parser.error(f"unknown job or missing tables_dir; try: {sys.argv[0]} list")
+    if args.job not in available or not args.folder:
+        parser.error(f"unknown job or missing folder; try: {sys.argv[0]} list")
     spark = build_session(f"skein-{args.job}")
-    result = available[args.job](spark, args.tables_dir)
+    if args.job == "merge_text_files":
+        if args.out is None:
+            parser.error("merge_text_files needs --out")
+        available[args.job](spark, args.folder, args.out)
+        return 0
+    result = available[args.job](spark, args.folder)
     if args.out is None:
         result.show(20, truncate=False)
     elif args.format == "kv":

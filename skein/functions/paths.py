@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from skein.functions.text import _col
 
 # A path segment of exactly the form dt=YYYY-MM-DD; the first one counts.
-DAY_SEGMENT = r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
+DAY_SEGMENT = r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|\z)"
 
 
 def folder_of(c: Column | str) -> Column:
     """The path without its last '/' segment ('' for a bare name)."""
-    return F.regexp_extract(_col(c), r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(_col(c), r"(?s)^(.*)/[^/]*\z", 1)
 
 
 def production_day(c: Column | str) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import TOKEN_PATTERN, _col
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DMY_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+# \z is the very end; $ would also match before a final line separator such as U+2028.
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DMY_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
 
 
 def split_pieces(c: Column | str) -> Column:
@@ -24,7 +25,7 @@ def split_pieces(c: Column | str) -> Column:
 
 def record_fields(c: Column | str) -> Column:
     """Comma-separated fields of one piece, trailing empty fields removed."""
-    trimmed = F.regexp_replace(_col(c), ",+$", "")
+    trimmed = F.regexp_replace(_col(c), r",+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ",", -1))
 

@@ -2,7 +2,7 @@
 external programs.
 
 User functions see plain Python values.  Rows travel to them in Arrow batches
-(``mapInPandas``); a group reducer walks key-sorted runs of its task's rows, so no
+(``mapInArrow``), so NULL is None and integers stay exact; a group reducer walks key-sorted runs of its task's rows, so no
 group has to fit in memory at once, and an optional combiner shrinks every group
 inside each task before the shuffle.
 """
@@ -11,11 +11,13 @@ import itertools
 import uuid
 from typing import Any, Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skein.operators.joins import MAX_BROADCAST_ROWS
+# Most rows of side data that are shipped to every task.
+MAX_SIDE_ROWS = 1_000_000
 
 RowFn = Callable[[dict, Any], Iterable[tuple]]
 
@@ -35,29 +37,36 @@ def flat_map(df: DataFrame, fn: RowFn, schema: StructType | str,
     model); its result is passed to every call as ``side``.
     """
     out_schema = _schema_of(df, schema)
-    names = out_schema.names
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side = setup() if setup is not None else None
         for batch in batches:
-            rows = [t for rec in batch.to_dict("records") for t in fn(rec, side)]
-            yield pd.DataFrame.from_records(rows, columns=names)
+            yield _batch([t for rec in batch.to_pylist() for t in fn(rec, side)], arrow_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
-def _sorted_runs(keys: list[str], fn, names: list[str], flush_rows: int = 10000):
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _sorted_runs(keys: list[str], fn, schema: StructType, flush_rows: int = 10000):
     """Per task: feed each run of equal keys (rows arrive sorted by key) to ``fn``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (r for b in batches for r in b.to_dict("records"))
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (r for b in batches for r in b.to_pylist())
         out: list[tuple] = []
         for key, rows in itertools.groupby(records, key=lambda r: tuple(r[k] for k in keys)):
             out.extend(fn(key, rows))
             if len(out) >= flush_rows:
-                yield pd.DataFrame.from_records(out, columns=names)
+                yield _batch(out, arrow_schema)
                 out = []
         if out:
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield _batch(out, arrow_schema)
     return run
 
 
@@ -78,15 +87,15 @@ def reduce_groups(df: DataFrame, key: str | list[str],
     keys = [key] if isinstance(key, str) else list(key)
     if combine is not None:
         cschema = _schema_of(df, combine_schema or df.schema)
-        df = df.sortWithinPartitions(*keys).mapInPandas(
-            _sorted_runs(keys, combine, cschema.names), cschema)
+        df = df.sortWithinPartitions(*keys).mapInArrow(
+            _sorted_runs(keys, combine, cschema), cschema)
     out_schema = _schema_of(df, schema)
     return (df.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInPandas(_sorted_runs(keys, fn, out_schema.names), out_schema))
+            .mapInArrow(_sorted_runs(keys, fn, out_schema), out_schema))
 
 
 def broadcast_side(spark: SparkSession, df: DataFrame, column: str,
-                   max_rows: int = MAX_BROADCAST_ROWS):
+                   max_rows: int = MAX_SIDE_ROWS):
     """Ship one column of a small table to every executor as a frozenset.
 
     The size is checked first: more than ``max_rows`` rows raises instead of pulling
@@ -99,7 +108,8 @@ def broadcast_side(spark: SparkSession, df: DataFrame, column: str,
 
 
 def pipe_rows(df: DataFrame, command: str, schema: str,
-              key: str | None = None, distribute: bool = True) -> DataFrame:
+              key: str | None = None, distribute: bool = True,
+              files: Iterable[str] = ()) -> DataFrame:
     """Stream rows through an external program as tab-separated lines.
 
     Each task starts ``command``, writes its rows to the program's stdin (fields
@@ -109,7 +119,13 @@ def pipe_rows(df: DataFrame, command: str, schema: str,
     order.  ``distribute=False`` only sorts each task's rows by ``key``: running a
     reducer that way is a combiner, which shrinks every key to one line per task before
     the shuffle.  A non-zero exit status fails the task.
+
+    NULL is written as the control character U+0001 and read back from it, so every
+    other text, ``\\N`` included, passes unchanged.  ``files`` are shipped to all workers;
+    ``command`` calls them by their bare names.
     """
+    for path in files:
+        df.sparkSession.sparkContext.addFile(path)
     view = f"pipe_input_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     if key is None:
@@ -120,7 +136,7 @@ def pipe_rows(df: DataFrame, command: str, schema: str,
         source = f"(SELECT * FROM {view} SORT BY `{key}`)"
     cols = ", ".join(f"`{c}`" for c in df.columns)
     quoted = command.replace("'", "\\'")
+    row_format = r"ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t' NULL DEFINED AS '\u0001'"
     return df.sparkSession.sql(
-        f"SELECT TRANSFORM({cols}) ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' "
-        f"USING '{quoted}' AS ({schema}) ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' "
+        f"SELECT TRANSFORM({cols}) {row_format} USING '{quoted}' AS ({schema}) {row_format} "
         f"FROM {source} AS piped")

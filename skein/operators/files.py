@@ -84,10 +84,10 @@ def duplicate_files(raw_lines: DataFrame) -> DataFrame:
     that path and the offset, never all pairs).  Only confirmed members are kept.
     """
     fp = content_fingerprints(raw_lines.select("file_path", "line_offset", "line").distinct())
-    grp = Window.partitionBy("n_lines", "fp1", "fp2")
-    cand = (fp.withColumn("same_as", F.min("file_path").over(grp))
-            .withColumn("__size", F.count(F.lit(1)).over(grp))
-            .where(F.col("__size") >= 2).select("file_path", "same_as", "n_lines"))
+    groups = (fp.groupBy("n_lines", "fp1", "fp2")
+              .agg(F.min("file_path").alias("same_as"), F.count(F.lit(1)).alias("__size"))
+              .where(F.col("__size") >= 2))
+    cand = fp.join(groups, ["n_lines", "fp1", "fp2"]).select("file_path", "same_as", "n_lines")
     lines = (raw_lines.join(cand.select("file_path"), "file_path", "left_semi")
              .select("file_path", "line_offset", "line").distinct())
     members = cand.where(F.col("file_path") != F.col("same_as"))
@@ -102,6 +102,6 @@ def duplicate_files(raw_lines: DataFrame) -> DataFrame:
                  .select("file_path", "same_as", "n_lines"))
     reps = (confirmed.groupBy("same_as").agg(F.first("n_lines").alias("n_lines"))
             .select(F.col("same_as").alias("file_path"), "same_as", "n_lines"))
-    rows = confirmed.unionByName(reps)
-    return rows.withColumn("group_size",
-                           F.count(F.lit(1)).over(Window.partitionBy("same_as")))
+    sizes = confirmed.groupBy("same_as").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    return confirmed.unionByName(reps).join(sizes, "same_as").select(
+        "file_path", "same_as", "n_lines", "group_size")

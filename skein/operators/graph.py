@@ -40,8 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select("u", F.col("m").alias("v")).distinct())
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node of the node's
     component (nodes compare as their type orders, strings by code point)."""
     work_dir(edges.sparkSession)
@@ -50,7 +49,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
          .distinct().checkpoint(eager=True))
     nodes = (edges.select(F.col(src).alias("node")).unionByName(
         edges.select(F.col(dst).alias("node"))).where(F.col("node").isNotNull()).distinct())
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         # One job: an edge found on one side only means the round changed something.
         diff = (nxt.withColumn("__new", F.lit(True))
@@ -60,8 +59,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         e = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence every non-root node has exactly one edge, to its root.
     roots = e.groupBy("u").agg(F.min("v").alias("component"))
     return (nodes.join(roots, nodes["node"] == roots["u"], "left")

@@ -1,24 +1,8 @@
-"""Join helpers: a size-checked broadcast and the many-to-one lookup join."""
+"""The many-to-one lookup join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest side table that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads no more than ``max_rows + 1`` rows.  Beyond the bound the join
-    stays a shuffled one, which adaptive execution may still turn into a broadcast
-    once it has measured the real size.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "left") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from skein.functions.records import (
+    SIGNED_DIGITS,
     dmy_date,
     field,
     int32_or_null,
@@ -89,7 +90,7 @@ def member_parse(lines: DataFrame) -> DataFrame:
     """Member pieces (all text as written) plus ``age`` when it is 1 to 3 digits."""
     age = F.col("age_text")
     return parse_records(lines, MEMBER_SCHEMA).withColumn(
-        "age", F.when(age.rlike(r"^[0-9]{1,3}$"), age.cast("int")))
+        "age", F.when(age.rlike(r"^[0-9]{1,3}\z"), age.try_cast("int")))
 
 
 def loan_parse(lines: DataFrame) -> DataFrame:
@@ -148,17 +149,18 @@ def tab_split(lines: DataFrame, col: str = "line") -> DataFrame:
 
     ``word`` and ``count_text`` are NULL for a line left without a tab; ``count`` is the
     count as a 38-digit decimal when it is an optional sign and ASCII digits (ignoring
-    surrounding whitespace), else NULL.
+    surrounding whitespace), else NULL.  A longer integer stops the job.
     """
     trimmed = F.btrim(F.col(col), F.lit(ASCII_WHITESPACE))
     pos = F.instr(trimmed, "\t")
     word = F.when(pos > 0, F.substring_index(trimmed, "\t", 1))
     rest = F.when(pos > 0, F.substr(trimmed, pos + 1))
     count_text = F.btrim(rest, F.lit(ASCII_WHITESPACE))
-    count = F.when(count_text.rlike(r"^[+-]?[0-9]+$"), count_text.try_cast("decimal(38,0)"))
+    digits = F.regexp_replace(count_text, r"^([+-]?)0+(?=[0-9])", "$1")
+    count = F.when(count_text.rlike(SIGNED_DIGITS), F.coalesce(
+        digits.try_cast("decimal(38,0)"),
+        F.raise_error(F.concat(F.lit("count of more than 38 digits: "), digits))
+        .cast("decimal(38,0)")))
     return lines.select("file_path", "line_offset", word.alias("word"),
                         rest.alias("count_text"), count.alias("count"))
 
-
-def as_column(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c

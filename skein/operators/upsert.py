@@ -1,68 +1,54 @@
-"""Keyed tables maintained by merging batches, with exactly-once progress.
+"""Keyed tables kept current by merging newly arrived files, each exactly once.
 
-A table lives in a folder of versions ``v=000001``, ``v=000002``, ... each written by
-one Spark job from the previous version and one batch.  A version counts once its job
-has committed (the writer's ``_SUCCESS`` marker), so a retried or resumed merge simply
-rewrites the first uncommitted version from the last committed one: no batch is lost
-or applied twice, whatever stops the run.  The folder can live on any Hadoop file
-system.
+A table lives in a folder of versions ``v=1``, ``v=2``, ..., each written by one Spark job
+from the version before and one batch of files.  Beside them, ``_consumed/v=N`` names the
+files that version N took in.  A version counts once its job has committed, so a stopped
+or retried merge starts again from the last committed version and the files that it and
+its predecessors have not consumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
-
+from skein.sources.folders import committed
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:06d}"
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def committed_version(spark: SparkSession, root: str, limit: int) -> int:
-    """Highest version ``<= limit`` whose job committed, counting up from 1 (0: none)."""
-    done = 0
-    for v in range(1, limit + 1):
-        if not path_exists(spark, f"{version_path(root, v)}/_SUCCESS"):
-            break
-        done = v
-    return done
+def new_files(spark: SparkSession, lines: DataFrame, root: str, version: int) -> DataFrame:
+    """``(file_path, file_mtime)`` of the files that no version up to ``version`` holds."""
+    files = lines.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
+    if not version:
+        return files
+    done = spark.read.parquet(f"{root}/_consumed").where(F.col("v") <= version)
+    return files.join(done.select("file_path"), "file_path", "left_anti")
 
 
-def merge_batches(spark: SparkSession, root: str,
-                  batches: Sequence[Callable[[int], DataFrame]], merge: Merge,
-                  before_commit: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
-    """Apply ``batches`` in order to the table at ``root`` and return its last version.
+def merge_new_files(spark: SparkSession, lines: DataFrame, root: str, merge: Merge,
+                    unit: str = "quarter") -> DataFrame | None:
+    """Bring the table at ``root`` up to date with ``lines`` and return it.
 
-    ``batches[i]`` builds batch ``i + 1`` lazily (it is only called when that batch
-    still has to be merged, and gets the number of the last committed version).
-    ``merge(current, batch)`` returns the next version (``current`` is None for the
-    first).  ``before_commit(version, batch)`` may record what the batch consumed; it
-    runs before the version is written, so a record without a committed version is
-    simply redone.
+    Files not yet consumed are merged in batches, one for each ``unit`` of file time, in
+    time order, however old they are.  ``merge(current, batch)`` returns the next version
+    from the current one (None at first) and the lines of a batch.  Without any file
+    there is no table: None.
     """
-    start = committed_version(spark, root, len(batches))
-    for i in range(start, len(batches)):
-        version = i + 1
-        current = spark.read.parquet(version_path(root, i)) if i > 0 else None
-        batch = batches[i](i)
-        if before_commit is not None:
-            before_commit(version, batch)
-        merge(current, batch).write.mode("overwrite").parquet(version_path(root, version))
-    if not batches:
-        raise ValueError("no batches to merge")
-    return spark.read.parquet(version_path(root, len(batches)))
+    root = root.rstrip("/")
+    version = max(committed(spark, root, "v"), default=0)
+    period = F.date_trunc(unit, "file_mtime")
+    start = version
+    periods = (new_files(spark, lines, root, start).select(period.alias("p")).distinct()
+               .orderBy("p").collect())
+    for (p,) in periods:
+        taken = f"{root}/_consumed/v={version + 1}"
+        (new_files(spark, lines, root, start).where(period.eqNullSafe(F.lit(p)))
+         .select("file_path").write.mode("overwrite").parquet(taken))
+        batch = lines.join(spark.read.parquet(taken), "file_path", "left_semi")
+        current = spark.read.parquet(f"{root}/v={version}") if version else None
+        merge(current, batch).write.mode("overwrite").parquet(f"{root}/v={version + 1}")
+        version += 1
+    return spark.read.parquet(f"{root}/v={version}") if version else None

@@ -84,8 +84,7 @@ def remove_words(words: DataFrame, stop: DataFrame, word: str = "word",
                  entry: str = "entry") -> DataFrame:
     """Rows of ``words`` whose ``word`` equals no ``entry`` of ``stop`` (exact text).
 
-    ``stop`` should already be wrapped by :func:`skein.operators.joins.bounded_broadcast`
-    when it is known to be small; otherwise this is a shuffled anti join.
+    Spark broadcasts ``stop`` when it is small and shuffles both sides otherwise.
     """
     return words.join(stop.select(F.col(entry).alias("__stop")),
                       F.col(word) == F.col("__stop"), "left_anti")

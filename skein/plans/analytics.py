@@ -30,9 +30,8 @@ def approx_daily_distinct_words(spark: SparkSession, tables_dir: str,
                                 lg_k: int = 14) -> DataFrame:
     """Estimated distinct tokens per production day (HLL, ~0.8% standard error)."""
     lines = read_lines(spark, tables_dir, "corpus_lines", ["line"])
-    toks = (lines.select(production_day("file_path").alias("day"),
-                         F.explode(tokens("line")).alias("word"))
-            .where(F.col("day").isNotNull()))
+    toks = W.explode_tokens(lines.withColumn("day", production_day("file_path"))
+                            .where(F.col("day").isNotNull()), keep=["day"])
     return toks.groupBy("day").agg(S.approx_distinct("word", lg_k).alias("distinct_words"))
 
 

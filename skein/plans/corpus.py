@@ -16,11 +16,16 @@ from skein.functions.paths import folder_of, production_day
 from skein.functions.text import code_points, normalize_word, tokens, utf8_bytes
 from skein.functions.unicode import fold_words
 from skein.operators import words as W
-from skein.operators.joins import bounded_broadcast
 from skein.operators.records import count_pair_parse, valid
 from skein.session import new_work_path, work_dir
 from skein.sources.sequence import read_sequence, write_sequence
-from skein.sources.tables import read_lines, read_stop_entries
+from skein.sources.tables import (
+    LINE_KEY,
+    distinct_lines,
+    read_lines,
+    read_stop_entries,
+    read_table,
+)
 from skein.sources.textfiles import ensure_absent, read_text_lines, write_kv
 
 LOG = logging.getLogger(__name__)
@@ -40,8 +45,8 @@ def corpus(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
 
 
 def stop_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every entry of every stop list, once, broadcast when its size allows."""
-    return bounded_broadcast(read_stop_entries(spark, tables_dir).select("entry").distinct())
+    """Every entry of every stop list, once."""
+    return read_stop_entries(spark, tables_dir).select("entry").distinct()
 
 
 # --- classic word counts -------------------------------------------------------------
@@ -117,8 +122,10 @@ SELECT file_path, line_offset, (generate_subscripts(t, 1) - 1)::INT AS position,
 
 
 def token_pairs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Map-only: one ``(word, 1)`` row per token with its line and position."""
-    pairs = W.token_pairs(read_lines(spark, tables_dir, "corpus_lines", ["line"]))
+    """Map-only: one ``(word, 1)`` row per token with its line and position.  Only lines of
+    files that were ingested twice are shuffled, to count them once."""
+    lines = read_table(spark, tables_dir, "corpus_lines").select(*LINE_KEY, "line")
+    pairs = W.token_pairs(distinct_lines(lines, "split"))
     if out:
         write_kv(pairs, out, "word", "one")
     return pairs
@@ -173,8 +180,8 @@ def chained_normalize_filter_count(spark: SparkSession, tables_dir: str,
                                    out: str | None = None) -> DataFrame:
     """Tokenize, normalise, drop normalised stop entries, count, then swap to
     ``(cnt, word)`` ordered by word: several map steps around one reduce."""
-    stop = bounded_broadcast(read_stop_entries(spark, tables_dir)
-                             .select(normalize_word("entry").alias("entry")).distinct())
+    stop = (read_stop_entries(spark, tables_dir)
+            .select(normalize_word("entry").alias("entry")).distinct())
     steps = W.normalized_tokens(corpus(spark, tables_dir))
     kept = W.remove_words(steps, stop)
     result = (kept.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
@@ -202,7 +209,7 @@ def stopword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     entries = (read_stop_entries(spark, tables_dir).groupBy("entry")
                .agg(F.count_distinct("list_path").alias("n_lists")))
-    small = bounded_broadcast(entries.select(F.col("entry").alias("word")))
+    small = entries.select(F.col("entry").alias("word"))
     hits = (W.explode_tokens(corpus(spark, tables_dir)).join(small, "word")
             .groupBy("word").agg(F.count(F.lit(1)).alias("hits")))
     return (entries.join(hits, entries["entry"] == hits["word"], "left")
@@ -367,8 +374,7 @@ SELECT {_DAY} AS day, word, count(*)::BIGINT AS cnt FROM words GROUP BY 1, 2
 def dated_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token with the production day of its file (NULL without one)."""
     lines = corpus(spark, tables_dir, ["line"])
-    return lines.select(production_day("file_path").alias("day"),
-                        F.explode(tokens("line")).alias("word"))
+    return W.explode_tokens(lines.withColumn("day", production_day("file_path")), keep=["day"])
 
 
 def daily_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from skein.sources.tables import read_lines, read_table
 from skein.sources.textfiles import (
     MAX_RECORDS_PER_FILE,
     ensure_absent,
+    profile_text_files,
     read_kv,
     read_text_exact,
     read_text_lines,
@@ -206,6 +207,6 @@ def merge_text_files(spark: SparkSession, paths: str | list[str], out: str,
             .select((F.col("__start") + F.col("line_index")).alias("seq"), "line"))
 
 
-def text_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of plain text files with their path, in file order (``read_text_lines``)."""
-    return read_text_lines(spark, paths).orderBy("file_path", "block_start", "scan_order")
+def text_files_profile(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Per text file: size, modification time, lines and empty lines."""
+    return profile_text_files(spark, paths)

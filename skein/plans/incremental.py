@@ -1,8 +1,8 @@
-"""Tables kept current by merging newly arrived files in batches of file time.
+"""Tables kept current by merging newly arrived files.
 
-Batches are the files whose modification time falls in one period (a quarter by
-default), taken in time order.  The result never depends on where the batch
-boundaries fall, and a stopped run resumes at the first batch not yet committed.
+Every run takes in the files that the table has not consumed yet, whatever their age, in
+batches of file time.  The result depends neither on the batch boundaries nor on how often
+a batch was retried.
 """
 
 from __future__ import annotations
@@ -12,56 +12,18 @@ from pyspark.sql import functions as F
 
 from skein.operators import words as W
 from skein.operators.records import latest_by, member_parse, valid
-from skein.operators.upsert import merge_batches, path_exists
+from skein.operators.upsert import merge_new_files
 from skein.session import new_work_path
 from skein.sources.tables import distinct_lines, read_table
 
-
-def _periods(df: DataFrame, unit: str) -> list:
-    """The distinct periods of ``file_mtime`` in order (one row per period)."""
-    rows = (df.select(F.date_trunc(unit, "file_mtime").alias("p")).distinct()
-            .orderBy("p").collect())
-    return [r.p for r in rows]
-
-
-def _land_by_period(spark: SparkSession, df: DataFrame, unit: str, root: str) -> DataFrame:
-    """Write ``df`` once partitioned by arrival period, as files would land, so that
-    each batch reads only its own partition."""
-    path = f"{root}/_landed"
-    (df.withColumn("__period", F.date_trunc(unit, "file_mtime"))
-     .write.mode("overwrite").partitionBy("__period").parquet(path))
-    return spark.read.parquet(path)
+COLUMNS = ["file_path", "file_mtime", "line_offset", "line"]
 
 
 def incremental_word_count_upsert(spark: SparkSession, tables_dir: str,
                                   table: str | None = None,
                                   unit: str = "quarter") -> DataFrame:
-    """A running ``(word, cnt)`` table: each batch's counts are added to it by word.
-
-    Each merge first records the files it consumes (``_consumed/v=N``); files already
-    recorded by a committed version are skipped, so no file counts twice even when
-    batches are retried or re-cut.
-    """
-    root = table or new_work_path(spark, "word-count-table")
-    consumed = f"{root}/_consumed"
-    raw = _land_by_period(spark, read_table(spark, tables_dir, "corpus_lines")
-                          .select("file_path", "file_mtime", "line_offset", "line"), unit, root)
-    periods = _periods(raw, unit)
-
-    def batch_for(period):
-        def build(last_committed: int) -> DataFrame:
-            files = raw.where(F.col("__period") == F.lit(period))
-            if last_committed > 0 and path_exists(spark, consumed):
-                done = (spark.read.parquet(consumed)
-                        .where(F.col("v") <= last_committed).select("file_path"))
-                files = files.join(done, "file_path", "left_anti")
-            return files.drop("__period")
-        return build
-
-    def record(version: int, batch: DataFrame) -> None:
-        (batch.select("file_path").distinct().write.mode("overwrite")
-         .parquet(f"{consumed}/v={version}"))
-
+    """A running ``(word, cnt)`` table: the counts of each batch of new files are added to
+    it by word."""
     def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         counts = W.word_count(distinct_lines(batch.select("file_path", "line_offset", "line")))
         if current is None:
@@ -69,7 +31,11 @@ def incremental_word_count_upsert(spark: SparkSession, tables_dir: str,
         return (current.unionByName(counts).groupBy("word")
                 .agg(F.sum("cnt").alias("cnt")))
 
-    result = merge_batches(spark, root, [batch_for(p) for p in periods], merge, record)
+    lines = read_table(spark, tables_dir, "corpus_lines").select(*COLUMNS)
+    result = merge_new_files(spark, lines, table or new_work_path(spark, "word-count-table"),
+                             merge, unit)
+    if result is None:
+        return spark.createDataFrame([], "word STRING, cnt BIGINT")
     return result.select("word", "cnt")
 
 
@@ -89,31 +55,24 @@ SELECT person_id, r.first_name, r.last_name, r.age, r.major, r.updated_at FROM m
 
 def member_latest_upsert(spark: SparkSession, tables_dir: str, table: str | None = None,
                          unit: str = "quarter") -> DataFrame:
-    """Current members keyed by person_id; each batch of member files is merged so the
-    last-arrived record wins.  Re-merging a batch changes nothing."""
-    root = table or new_work_path(spark, "member-table")
-    lines = _land_by_period(spark, read_table(spark, tables_dir, "member_lines")
-                            .select("file_path", "file_mtime", "line_offset", "line"), unit, root)
-    periods = _periods(lines, unit)
-    values = ["first_name", "last_name", "age", "major", "updated_at",
-              "src_path", "src_offset", "src_position"]
+    """Current members keyed by person_id; each batch of new member files is merged so the
+    last-arrived record wins.  Merging a batch again changes nothing."""
+    members = ("person_id STRING, first_name STRING, last_name STRING, age STRING, "
+               "major STRING, updated_at TIMESTAMP")
     order = ["updated_at", "src_path", "src_offset", "src_position"]
+    values = ["first_name", "last_name", "age", "major", *order]
 
-    def parse(batch_lines: DataFrame) -> DataFrame:
-        # Copies of a file share its time, hence its batch: de-duplicating per batch
-        # removes them all.
-        distinct = batch_lines.select("file_path", "file_mtime", "line_offset", "line").distinct()
-        return valid(member_parse(distinct)).select(
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        records = valid(member_parse(batch.distinct())).select(
             "person_id", "first_name", "last_name", F.col("age_text").alias("age"), "major",
             F.col("file_mtime").alias("updated_at"), F.col("file_path").alias("src_path"),
             F.col("line_offset").alias("src_offset"), F.col("position").alias("src_position"))
-
-    def batch_for(period):
-        return lambda _: parse(lines.where(F.col("__period") == F.lit(period)))
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        both = batch if current is None else current.unionByName(batch)
+        both = records if current is None else current.unionByName(records)
         return latest_by(both, "person_id", values, order)
 
-    result = merge_batches(spark, root, [batch_for(p) for p in periods], merge)
+    lines = read_table(spark, tables_dir, "member_lines").select(*COLUMNS)
+    result = merge_new_files(spark, lines, table or new_work_path(spark, "member-table"),
+                             merge, unit)
+    if result is None:
+        return spark.createDataFrame([], members)
     return result.select("person_id", "first_name", "last_name", "age", "major", "updated_at")

@@ -327,10 +327,10 @@ def member_age_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     'empty', 'too_many_digits', 'signed', 'fraction' or 'other'."""
     age = F.col("age_text")
     cls = (F.when(age == "", F.lit("empty"))
-           .when(age.rlike(r"^[0-9]{1,3}$"), F.lit("valid"))
-           .when(age.rlike(r"^[0-9]+$"), F.lit("too_many_digits"))
-           .when(age.rlike(r"^[+-][0-9]+$"), F.lit("signed"))
-           .when(age.rlike(r"^[0-9]+[.,][0-9]+$"), F.lit("fraction"))
+           .when(age.rlike(r"^[0-9]{1,3}\z"), F.lit("valid"))
+           .when(age.rlike(r"^[0-9]+\z"), F.lit("too_many_digits"))
+           .when(age.rlike(r"^[+-][0-9]+\z"), F.lit("signed"))
+           .when(age.rlike(r"^[0-9]+[.,][0-9]+\z"), F.lit("fraction"))
            .otherwise(F.lit("other")))
     return (valid(members_parsed(spark, tables_dir)).groupBy(cls.alias("age_class"))
             .agg(F.count(F.lit(1)).alias("n_records")))

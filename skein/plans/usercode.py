@@ -107,18 +107,23 @@ GROUP BY word
 """
 
 
-def script_word_count(spark: SparkSession, tables_dir: str,
-                      python: str | None = None) -> DataFrame:
+def script_word_count(spark: SparkSession, tables_dir: str, mapper: str | None = None,
+                      reducer: str | None = None, files: list[str] | None = None) -> DataFrame:
     """Word count through external mapper and reducer programs over tab-separated lines.
 
+    ``mapper`` and ``reducer`` are the commands to run; ``files`` (programs, word lists)
+    are shipped to the workers, where the commands find them under their bare names.
+    Without them the package's own Python programs run.
+
     The reducer also runs as a combiner on each task's sorted mapper output; the final
     reducer then gets every word's lines together and sorted.
     """
-    exe = python or sys.executable
-    mapper = f"{exe} {script_path('wc_mapper.py')}"
-    reducer = f"{exe} {script_path('wc_reducer.py')}"
+    own = ["wc_mapper.py", "wc_reducer.py"]
+    files = [script_path(name) for name in own] + (files or [])
+    mapper, reducer = (command or f"{sys.executable} {name}"
+                       for command, name in zip((mapper, reducer), own))
     lines = read_lines(spark, tables_dir, "corpus_lines", ["line"]).select("line")
-    mapped = pipe_rows(lines, mapper, "word STRING, cnt STRING")
+    mapped = pipe_rows(lines, mapper, "word STRING, cnt STRING", files=files)
     combined = pipe_rows(mapped, reducer, "word STRING, cnt STRING", key="word",
                          distribute=False)
     reduced = pipe_rows(combined, reducer, "word STRING, cnt STRING", key="word")

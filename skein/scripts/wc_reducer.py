@@ -6,28 +6,27 @@ Empty input gives empty output.  Input and output are UTF-8.
 """
 
 import io
+import itertools
+import operator
+import re
 import sys
 
 
+INTEGER = re.compile(r"[+-]?[0-9]+")
+
+
+def pairs(lines):
+    for line in lines:
+        word, count = line.rstrip("\n").split("\t", 1)
+        if INTEGER.fullmatch(count):
+            yield word, int(count)
+
+
 def main() -> None:
     stdin = io.TextIOWrapper(sys.stdin.buffer, encoding="utf-8", newline="\n")
     out = io.TextIOWrapper(sys.stdout.buffer, encoding="utf-8", newline="\n")
-    current, total, seen = None, 0, False
-    for raw in stdin:
-        line = raw.rstrip("\n")
-        word, count = line.split("\t", 1)
-        try:
-            n = int(count)
-        except ValueError:
-            continue
-        if seen and word == current:
-            total += n
-            continue
-        if seen:
-            out.write(f"{current}\t{total}\n")
-        current, total, seen = word, n, True
-    if seen:
-        out.write(f"{current}\t{total}\n")
+    for word, group in itertools.groupby(pairs(stdin), key=operator.itemgetter(0)):
+        out.write(f"{word}\t{sum(count for _, count in group)}\n")
     out.flush()
 
 

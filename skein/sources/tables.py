@@ -28,9 +28,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# Most files whose copies are de-duplicated apart from the rest; beyond this many the
-# whole table goes through one distinct instead.
-MAX_FILES_WITH_COPIES = 1_000_000
+# Longest list of files with copies that is sent to every task.
+MAX_LISTED_FILES = 1_000_000
 
 
 def files_with_copies(df: DataFrame) -> DataFrame:
@@ -42,64 +41,28 @@ def files_with_copies(df: DataFrame) -> DataFrame:
             .where(F.col("__n") > 1).select("file_path").distinct())
 
 
-DEDUP_STRATEGY_CONF = "skein.lines.dedup"
-
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def _size_bytes(text: str) -> int:
-    """A Spark size setting such as ``134217728b``, ``128m`` or ``1g`` in bytes."""
-    value = text.strip().lower()
-    digits = value.rstrip("kmgtb")
-    return int(float(digits) * _UNITS[value[len(digits):]])
-
-
-def _input_is_small(df: DataFrame) -> bool:
-    """True when the planner's size estimate fits in one split per core."""
-    spark = df.sparkSession
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    split = _size_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    return size <= split * spark.sparkContext.defaultParallelism
-
-
-def distinct_lines(df: DataFrame, strategy: str | None = None,
-                   max_files: int = MAX_FILES_WITH_COPIES) -> DataFrame:
+def distinct_lines(df: DataFrame, strategy: str = "shuffle") -> DataFrame:
     """One row per ``(file_path, line_offset)``.
 
     Rows sharing that key are exact copies (a file ingested again), so a distinct over
     the selected columns (which include the key) keeps exactly one of them.
 
-    ``strategy`` (default: the session setting ``skein.lines.dedup``, else ``auto``):
-
     * ``shuffle``: one distinct, hash-partitioned by the line, so one huge file still
-      spreads over all tasks.  Best for small inputs, where the exchange also spreads
-      the rows of a few input splits over every core.
-    * ``split``: a first job finds the files that have copies from the two key columns
-      alone and checkpoints that list; rows of all other files pass through a
-      broadcast anti join with no exchange, and only rows of files with copies are
-      de-duplicated.  The line text of clean files is never shuffled.  When more than
-      ``max_files`` files have copies the list is not broadcast and ``shuffle`` is used.
-    * ``auto``: ``shuffle`` when the input fits in one split per core, else ``split``.
+      spreads over all tasks.  The input is read once.
+    * ``split``: only rows of files that have copies are shuffled.  A first job finds
+      those files from the two key columns; for jobs that need no shuffle otherwise.
     """
-    spark = df.sparkSession
-    strategy = strategy or spark.conf.get(DEDUP_STRATEGY_CONF, "auto")
-    if strategy == "auto":
-        strategy = "shuffle" if _input_is_small(df) else "split"
     if strategy == "shuffle":
         return df.distinct()
-    work_dir(spark)
+    work_dir(df.sparkSession)
     dirty = files_with_copies(df).checkpoint(eager=True)
-    n = dirty.limit(max_files + 1).count()
-    if n == 0:
+    listed = dirty.count()
+    if not listed:
         return df
-    if n > max_files:
-        return df.distinct()
-    listed = F.broadcast(dirty)
-    clean = df.join(listed, "file_path", "left_anti")
-    fixed = df.join(listed, "file_path", "left_semi").distinct()
-    return clean.unionByName(fixed)
+    if listed <= MAX_LISTED_FILES:  # otherwise the joins are shuffled
+        dirty = F.broadcast(dirty)
+    clean = df.join(dirty, "file_path", "left_anti")
+    return clean.unionByName(df.join(dirty, "file_path", "left_semi").distinct())
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str = "corpus_lines",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.sources.folders import path_exists
+
 
 def read_text_lines(spark: SparkSession, paths: str | list[str],
                     recursive: bool = True) -> DataFrame:
@@ -33,7 +35,7 @@ def read_text_exact(spark: SparkSession, path: str, partition_schema: str = "")
 
     Line readers drop a UTF-8 byte order mark at the start of a file, which would lose
     it from a first line that begins with one.  Here each file is read whole and split
-    at LF (a CR before it is removed) inside the JVM.  Returns ``file_path``,
+    at LF inside the JVM; a CR before it belongs to the line.  Returns ``file_path``,
     ``line_index`` and ``line`` plus the partition columns in ``partition_schema``
     (e.g. ``"day DATE"``).  Files must fit in one string, which the writers below
     ensure by capping the records per file.
@@ -41,7 +43,7 @@ def read_text_exact(spark: SparkSession, path: str, partition_schema: str = "")
     schema = "value STRING" + (f", {partition_schema}" if partition_schema else "")
     raw = spark.read.schema(schema).text(path, wholetext=True)
     extra = [c.strip().split()[0] for c in partition_schema.split(",") if c.strip()]
-    parts = F.split(F.col("value"), "\r?\n", -1)
+    parts = F.split(F.col("value"), "\n", -1)
     ends_open = ~F.col("value").endswith("\n") & (F.col("value") != "")
     lines = F.slice(parts, 1, F.size(parts) - F.when(ends_open, 0).otherwise(1))
     return raw.select(F.col("_metadata.file_path").alias("file_path"), *extra,
@@ -82,9 +84,7 @@ def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errori
 
 def ensure_absent(spark: SparkSession, path: str) -> None:
     """Refuse to start a job whose output folder already exists."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if path_exists(spark, path):
         raise FileExistsError(f"output folder exists: {path}")
 
 
@@ -109,7 +109,7 @@ def split_first_tab(line: Column) -> tuple[Column, Column]:
     """``(key, value)`` of a line split at its first tab; value NULL without a tab."""
     pos = F.instr(line, "\t")
     key = F.when(pos > 0, F.substring_index(line, "\t", 1)).otherwise(line)
-    value = F.when(pos > 0, F.expr("substr(value, instr(value, '\t') + 1)"))
+    value = F.when(pos > 0, F.substr(line, pos + 1))
     return key, value
 
 

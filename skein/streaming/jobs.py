@@ -9,24 +9,51 @@ from pyspark.sql.streaming import StreamingQuery
 from skein.functions.paths import utc_date, utc_midnight
 from skein.functions.text import tokens
 from skein.operators.records import ARRIVAL, loan_parse
-from skein.sources.tables import LINE_KEY, LINE_SCHEMA
+from skein.sources.folders import committed
+from skein.sources.tables import LINE_SCHEMA
 
-# How far file times may go backwards before rows count as late; copies of a file
-# carry its time, so later copies are recognised within this delay.
-DEDUP_DELAY = "1 day"
+# A file counts as new however old it is; only files already read are left out.
+MAX_FILE_AGE = "36500d"
 
 
-def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """New line files of ``landing`` as a stream, oldest files first."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing).select("file_path", "file_mtime", "line_offset", "line"))
+def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000,
+                text: bool = False) -> DataFrame:
+    """New files of ``landing`` as a stream of lines, oldest files first.
 
-
-def distinct_line_stream(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each ``(file_path, line_offset)`` once; the state only keeps keys whose file time
-    is within ``delay`` of the newest one (older repeats are dropped as late)."""
-    return lines.withWatermark("file_mtime", delay).dropDuplicatesWithinWatermark(LINE_KEY)
+    The files hold parsed lines as Parquet or, with ``text``, are plain text files; then
+    ``line_offset`` only tells the lines of one read apart.
+    """
+    reader = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("maxFileAge", MAX_FILE_AGE))
+    if text:
+        return reader.text(landing).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("file_mtime"),
+            (F.col("_metadata.file_block_start") + F.monotonically_increasing_id())
+            .alias("line_offset"), F.col("value").alias("line"))
+    return reader.schema(LINE_SCHEMA).parquet(landing).select(
+        "file_path", "file_mtime", "line_offset", "line")
+
+
+def undelivered(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """The distinct lines of a micro-batch that no earlier one has brought.
+
+    The ledger holds the range of offsets that each micro-batch took from each file, so a
+    file delivered again is recognised at any time, whatever its age, and a file that
+    arrives in parts is taken part by part.  A retried micro-batch writes its entry anew.
+    """
+    spark = batch.sparkSession
+    lines = batch.distinct()
+    if any(b < batch_id for b in committed(spark, ledger, "batch")):
+        seen = spark.read.parquet(ledger).where(F.col("batch") < batch_id).select(
+            F.col("file_path").alias("__path"), "first", "last")
+        lines = lines.join(seen, (F.col("file_path") == F.col("__path"))
+                           & F.col("line_offset").between(F.col("first"), F.col("last")),
+                           "left_anti")
+    (lines.groupBy("file_path").agg(F.min("line_offset").alias("first"),
+                                    F.max("line_offset").alias("last"))
+     .write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}"))
+    return lines
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -39,29 +66,13 @@ def _drain(query: StreamingQuery) -> None:
 COMPACT_EVERY = 20
 
 
-def _list_batches(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Ids of the committed ``<prefix>=<id>`` subfolders of ``folder`` (those holding the
-    writer's ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _current(spark: SparkSession, out: str, key: list[str],
-             upto: int | None = None) -> DataFrame | None:
-    """Latest row per key: the newest snapshot plus the log batches written after it."""
-    snaps = [b for b in _list_batches(spark, f"{out}/snapshot", "upto")
+def _current(spark: SparkSession, out: str, key: list[str], upto: int | None = None,
+             total: str | None = None) -> DataFrame | None:
+    """Latest row per key, or the sum of column ``total``: the newest snapshot plus the log
+    batches written after it."""
+    snaps = [b for b in committed(spark, f"{out}/snapshot", "upto")
              if upto is None or b <= upto]
-    logged = [b for b in _list_batches(spark, f"{out}/log", "batch")
+    logged = [b for b in committed(spark, f"{out}/log", "batch")
               if (not snaps or b > snaps[-1]) and (upto is None or b <= upto)]
     parts = []
     if snaps:
@@ -75,13 +86,17 @@ def _current(spark: SparkSession, out: str, key: list[str],
     log = parts[0]
     for p in parts[1:]:
         log = log.unionByName(p)
+    if total:
+        return log.groupBy(*key).agg(F.sum(total).alias(total))
     values = [c for c in log.columns if c not in key and c != "batch"]
     best = F.max_by(F.struct(*values), F.col("batch")).alias("__v")
     return log.groupBy(*key).agg(best).select(*key, "__v.*")
 
 
-def _update_log(out: str, key: list[str], compact_every: int = COMPACT_EVERY):
-    """foreachBatch sink keeping the current rows of an update-mode aggregation.
+def _update_log(out: str, key: list[str], compact_every: int = COMPACT_EVERY,
+                total: str | None = None):
+    """foreachBatch sink keeping the current rows of an update-mode aggregation, or with
+    ``total`` the running sums of that column.
 
     Each micro-batch's changed rows go to ``out/log/batch=<id>``; a retried batch
     rewrites its own folder, so the log is exactly-once.  Every ``compact_every``
@@ -93,36 +108,44 @@ def _update_log(out: str, key: list[str], compact_every: int = COMPACT_EVERY):
         batch.write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
         if (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
-            _current(spark, out, key, upto=batch_id).write.mode("overwrite").parquet(
+            _current(spark, out, key, batch_id, total).write.mode("overwrite").parquet(
                 f"{out}/snapshot/upto={batch_id}")
     return write
 
 
-def latest_from_log(spark: SparkSession, out: str, key: list[str], schema: str) -> DataFrame:
+def latest_from_log(spark: SparkSession, out: str, key: list[str], schema: str,
+                    total: str | None = None) -> DataFrame:
     """The current table behind an update log written by :func:`_update_log`; empty
     (with ``schema``) when no batch has been committed yet."""
-    current = _current(spark, out, key)
+    current = _current(spark, out, key, total=total)
     if current is None:
         return spark.createDataFrame([], schema)
     return current
 
 
+def _each_batch(lines: DataFrame, checkpoint: str, write) -> None:
+    """Run ``write(batch, batch_id)`` for every micro-batch until the input is drained."""
+    _drain(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+           .trigger(availableNow=True).start())
+
+
 def word_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                      max_files_per_trigger: int = 1000,
-                      compact_every: int = COMPACT_EVERY) -> DataFrame:
+                      max_files_per_trigger: int = 1000, compact_every: int = COMPACT_EVERY,
+                      text: bool = False) -> DataFrame:
     """Running word counts over arriving files; returns the table after draining.
 
-    Counts live in the streaming state (checkpointed); every micro-batch appends the
-    words it changed to an update log keyed by batch id.
+    Every micro-batch writes the counts of its new lines to a log keyed by batch id.
+    ``text`` reads plain text files; a text file counts once.
     """
-    lines = distinct_line_stream(line_stream(spark, landing, max_files_per_trigger))
-    counts = (lines.select(F.explode(tokens("line")).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
-    q = (counts.writeStream.outputMode("update")
-         .foreachBatch(_update_log(out, ["word"], compact_every))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _drain(q)
-    return latest_from_log(spark, out, ["word"], "word STRING, cnt BIGINT")
+    save = _update_log(out, ["word"], compact_every, total="cnt")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch if text else undelivered(batch, batch_id, f"{out}/ledger")
+        save(lines.select(F.explode(tokens("line")).alias("word"))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), batch_id)
+
+    _each_batch(line_stream(spark, landing, max_files_per_trigger, text), checkpoint, write)
+    return latest_from_log(spark, out, ["word"], "word STRING, cnt BIGINT", total="cnt")
 
 
 def loans_per_day_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
@@ -150,15 +173,19 @@ def loans_watermarked_stream(spark: SparkSession, landing: str, checkpoint: str,
                              delay: str = "3 days", max_files_per_trigger: int = 1000) -> DataFrame:
     """Loans per loan day, counting each loan_id once, in append mode: a day is
     written once the event-time watermark (newest loan day minus ``delay``) has passed
-    it, and loans arriving for a day already behind the watermark are dropped.
+    it, and loans arriving for a day already behind the watermark are dropped.  Loans
+    dated after the arrival of their file are left out, since one such date would move
+    the watermark past all others.
 
     The file sink's commit log makes the output exactly-once.  Returns the days
     written so far.
     """
     lines = line_stream(spark, landing, max_files_per_trigger)
     recs = (loan_parse(lines)
-            .where(F.col("reason").isNull() & F.col("loan_date").isNotNull())
-            .select("loan_id", utc_midnight("loan_date").alias("event_time")))
+            .select("reason", "loan_id", "file_mtime",
+                    utc_midnight("loan_date").alias("event_time"))
+            .where(F.col("reason").isNull() & (F.col("event_time") <= F.col("file_mtime")))
+            .select("loan_id", "event_time"))
     once = recs.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["loan_id"])
     per_day = (once.groupBy(F.window("event_time", "1 day"))
                .agg(F.count(F.lit(1)).alias("n_loans"))
@@ -170,53 +197,36 @@ def loans_watermarked_stream(spark: SparkSession, landing: str, checkpoint: str,
 
 
 def exactly_once_ingest(spark: SparkSession, landing: str, checkpoint: str, table: str,
-                        delay: str = DEDUP_DELAY, max_files_per_trigger: int = 1000) -> DataFrame:
+                        max_files_per_trigger: int = 1000) -> DataFrame:
     """Append arriving lines to a Parquet table exactly once.
 
-    Repeats of a ``(file_path, line_offset)`` are removed by the deduplication state;
-    the file sink commits every micro-batch in its log together with the checkpointed
-    source offsets, so a restart neither skips nor rewrites a batch.
+    Each micro-batch writes the lines that no earlier one brought to a folder of its own,
+    which a retry replaces, so a restart neither skips nor repeats a line.
     """
-    lines = distinct_line_stream(line_stream(spark, landing, max_files_per_trigger), delay)
-    q = (lines.writeStream.outputMode("append").format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _drain(q)
-    return (spark.read.schema(LINE_SCHEMA).parquet(table)
-            .select("file_path", "line_offset", "file_mtime", "line"))
-
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (undelivered(batch, batch_id, f"{table}/_ledger").write.mode("overwrite")
+         .parquet(f"{table}/batch={batch_id}"))
 
-def _hourly(lines: DataFrame) -> DataFrame:
-    per_file = (lines.groupBy(F.window("file_mtime", "1 hour"), "file_path")
-                .agg(F.count(F.lit(1)).alias("n")))
-    return (per_file.groupBy(F.window(F.window_time("window"), "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n_lines"))
-            .select(F.col("w.start").alias("hour"), "n_files", "n_lines"))
+    _each_batch(line_stream(spark, landing, max_files_per_trigger), checkpoint, write)
+    columns = ["file_path", "line_offset", "file_mtime", "line"]
+    if not committed(spark, table, "batch"):
+        return spark.createDataFrame([], LINE_SCHEMA).select(*columns)
+    return spark.read.schema(f"{LINE_SCHEMA}, batch BIGINT").parquet(table).select(*columns)
 
 
 def arrivals_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
                              max_files_per_trigger: int = 1000) -> DataFrame:
-    """Files and lines per hour of arrival, each hour written once the stream has
-    moved past it (append mode through two chained aggregations).
-
-    When the input is drained the newest hours are still open; they are counted from
-    the landing files in one batch pass, so the result covers every hour.
-    """
-    lines = distinct_line_stream(line_stream(spark, landing, max_files_per_trigger))
-    q = (_hourly(lines).writeStream.outputMode("append").format("parquet")
-         .option("path", out).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _drain(q)
-    closed = spark.read.schema("hour TIMESTAMP, n_files BIGINT, n_lines BIGINT").parquet(out)
-    newest_closed = closed.agg(F.max("hour")).scalar()
-    landed = (spark.read.schema(LINE_SCHEMA).parquet(landing)
-              .select("file_path", "file_mtime", "line_offset", "line")
-              .where(F.col("file_mtime") >= F.coalesce(newest_closed,
-                                                       F.lit("0001-01-01").cast("timestamp")))
-              .distinct())
-    # Hours aligned on the epoch, as window() aligns them, in any session time zone.
+    """Files and lines per hour of arrival, hours that are still open included."""
+    # Hours aligned on the epoch, in any session time zone.
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("file_mtime") / 3600) * 3600)
-    tail = (landed.groupBy(hour.alias("hour"))
-            .agg(F.count_distinct("file_path").alias("n_files"),
-                 F.count(F.lit(1)).alias("n_lines"))
-            .join(closed.select("hour"), "hour", "left_anti"))
-    return closed.unionByName(tail)
+    save = _update_log(out, ["hour", "file_path"], total="n_lines")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        save(undelivered(batch, batch_id, f"{out}/ledger").groupBy(hour.alias("hour"), "file_path")
+             .agg(F.count(F.lit(1)).alias("n_lines")), batch_id)
+
+    _each_batch(line_stream(spark, landing, max_files_per_trigger), checkpoint, write)
+    files = latest_from_log(spark, out, ["hour", "file_path"],
+                            "hour TIMESTAMP, file_path STRING, n_lines BIGINT", total="n_lines")
+    return files.groupBy("hour").agg(F.count(F.lit(1)).alias("n_files"),
+                                     F.sum("n_lines").alias("n_lines"))

@@ -16,3 +16,17 @@ def test_run_a_job_into_kv_files(spark, tables, tmp_path):
     assert main(["word_count", tables["sf0.001"], "--out", out, "--format", "kv"]) == 0
     lines = spark.read.text(out).collect()
     assert lines and all("\t" in r.value for r in lines)
+
+
+def test_text_folders_are_counted_merged_and_profiled(spark, tmp_path):
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "a.txt").write_text("x y\nx\n")
+    (folder / "b.txt").write_text("z\n")
+    assert main(["text_files_word_count", str(folder), "--out", str(tmp_path / "counts")]) == 0
+    counts = dict(map(tuple, spark.read.parquet(str(tmp_path / "counts")).collect()))
+    assert counts == {"x": 2, "y": 1, "z": 1}
+    assert main(["merge_text_files", str(folder), "--out", str(tmp_path / "merged")]) == 0
+    assert [r.value for r in spark.read.text(str(tmp_path / "merged")).collect()] == [
+        "x y", "x", "z"]
+    assert main(["text_files_profile", str(folder)]) == 0

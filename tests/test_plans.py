@@ -89,7 +89,6 @@ def test_day_arithmetic_ignores_the_session_time_zone(spark, sf):
     assert late_loans == other_loans
 
 
-def test_size_settings_in_any_unit():
-    from skein.sources.tables import _size_bytes
-    assert _size_bytes("134217728b") == _size_bytes("128m") == _size_bytes("128MB") == 1 << 27
-    assert _size_bytes("1g") == 1 << 30 and _size_bytes("1048576") == 1 << 20
+def test_the_day_is_computed_per_line_not_per_token(spark, sf):
+    text = corpus.daily_word_count(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Generate explode") < text.index("dt=([0-9]")

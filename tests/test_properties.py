@@ -12,7 +12,7 @@ from skein.functions.records import dmy_date, int32_or_null, record_fields
 from skein.functions.text import normalize_word, tokens
 from skein.operators.records import count_pair_parse
 
-ALPHABET = list(" \t\n\r\f\x0b\u00a0\u200b\ufeff,.;-+0123456789aAzZ\u00df\ufb01\u0142")
+ALPHABET = list(" \t\n\r\f\x0b\u00a0\u200b\ufeff,.;-+0123456789aAzZ\u0085\u2028\u2029\u00df\ufb01\u0142")
 lines = st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=25)
 SPLIT = re.compile(r"[ \t\n\r\f]+")
 

@@ -89,3 +89,18 @@ def test_merge_text_files_keeps_file_and_line_order(spark, tmp_path):
     assert rows == [f"{i}-{x}" for i in range(12) for x in "ab"]
     parts = list((tmp_path / "merged").glob("part-*"))
     assert 1 <= len(parts) <= 3
+
+
+def test_jobs_write_the_rows_they_return_in_order(spark, tables, tmp_path):
+    """The text files of a job, read in file order, hold its result line by line."""
+    from skein.plans import corpus, records
+    jobs = {corpus.frequency_sorted_words: True, corpus.normalized_word_count: True,
+            corpus.chained_normalize_filter_count: True,
+            corpus.stopword_filtered_word_count: False, corpus.merged_word_counts: False,
+            corpus.word_count: False}
+    for job, ordered in jobs.items():
+        out = tmp_path / job.__name__
+        rows = ["\t".join(map(str, r)) for r in job(spark, tables["sf0.001"], str(out)).collect()]
+        written = [line for part in sorted(out.glob("part-*"))
+                   for line in part.read_text().split("\n")[:-1]]
+        assert (written if ordered else sorted(written)) == (rows if ordered else sorted(rows))

@@ -1,42 +1,66 @@
-"""Versioned merges resume after a stop and never apply a batch twice.  The rows are
-made up for the test."""
+"""Merges take in every new file once, whatever stops them and however old the file is.
+The rows are made up for the test."""
+
+import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
-from skein.operators.upsert import committed_version, merge_batches
+from skein.operators.upsert import merge_new_files
+from skein.plans import incremental
+from tests.helpers import lines_of, write_line_table
+
+
+def _day(text):
+    return dt.datetime.fromisoformat(f"{text}T00:00:00+00:00")
+
+
+def _counts(df):
+    return dict(map(tuple, df.collect()))
+
+
+def test_later_runs_merge_new_files_of_any_period(spark, tmp_path):
+    folder, table = str(tmp_path / "tables"), str(tmp_path / "counts")
+    rows = lines_of("/c/a", ["x y"], _day("2025-02-01"))
+    write_line_table(folder, "corpus_lines", rows)
+    assert _counts(incremental.incremental_word_count_upsert(spark, folder, table)) == {
+        "x": 1, "y": 1}
+    rows += lines_of("/c/b", ["x z"], _day("2025-02-03"))  # the same quarter
+    rows += lines_of("/c/old", ["old"], _day("2024-01-01"))
+    write_line_table(folder, "corpus_lines", rows)
+    expected = {"x": 2, "y": 1, "z": 1, "old": 1}
+    for unit in ("quarter", "year"):
+        got = incremental.incremental_word_count_upsert(spark, folder, table, unit)
+        assert _counts(got) == expected
 
 
-def _sum_merge(current, batch):
-    both = batch if current is None else current.unionByName(batch)
-    return both.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+def test_later_members_replace_earlier_ones(spark, tmp_path):
+    folder, table = str(tmp_path / "tables"), str(tmp_path / "members")
+    rows = lines_of("/m/a", ["1,Ada,Old,30,math"], _day("2025-02-01"))
+    write_line_table(folder, "member_lines", rows)
+    incremental.member_latest_upsert(spark, folder, table)
+    rows += lines_of("/m/b", ["1,Ada,New,31,math"], _day("2025-02-02"))
+    write_line_table(folder, "member_lines", rows)
+    got = incremental.member_latest_upsert(spark, folder, table).collect()
+    assert [(r.last_name, r.age) for r in got] == [("New", "31")]
 
 
-def test_resume_after_a_failed_batch(spark, tmp_path):
-    root = str(tmp_path / "table")
-    data = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 4), ("a", 5)]]
-    built = []
-    fail_once = {"armed": True}
+def test_a_stopped_merge_goes_on_where_it_stopped(spark, tmp_path):
+    rows = [("/a", _day("2025-01-01"), 0, "a"), ("/b", _day("2025-02-01"), 0, "b")]
+    lines = spark.createDataFrame(rows, "file_path STRING, file_mtime TIMESTAMP, "
+                                  "line_offset BIGINT, line STRING")
+    merged = []
 
-    def batch(i):
-        def build(_):
-            built.append(i)
-            if i == 2 and fail_once["armed"]:
-                fail_once["armed"] = False
-                raise RuntimeError("stopped")
-            return spark.createDataFrame(data[i], "word STRING, cnt BIGINT")
-        return build
+    def merge(current, batch):
+        merged.append(batch.first().line)
+        if merged == ["a", "b"]:
+            raise RuntimeError("stopped")
+        return batch if current is None else current.unionByName(batch)
 
-    batches = [batch(i) for i in range(3)]
     with pytest.raises(RuntimeError):
-        merge_batches(spark, root, batches, _sum_merge)
-    assert committed_version(spark, root, 3) == 2
-    result = merge_batches(spark, root, batches, _sum_merge)
-    assert built == [0, 1, 2, 2]
-    assert sorted(map(tuple, result.collect())) == [("a", 9), ("b", 2), ("c", 4)]
-    again = merge_batches(spark, root, batches, _sum_merge)
-    assert built == [0, 1, 2, 2]
-    assert sorted(map(tuple, again.collect())) == [("a", 9), ("b", 2), ("c", 4)]
+        merge_new_files(spark, lines, str(tmp_path / "t"), merge, "month")
+    got = merge_new_files(spark, lines, str(tmp_path / "t"), merge, "month")
+    assert merged == ["a", "b", "b"]
+    assert sorted(r.line for r in got.collect()) == ["a", "b"]
 
 
 def test_result_does_not_depend_on_batch_boundaries(spark, tables):
