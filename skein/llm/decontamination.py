@@ -235,5 +235,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text",
                       doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that hold no passage of ``items``, with their own columns."""
     bad = find_items(docs, items, doc_id, text).select("text_key").distinct()
-    return (docs.withColumn("__key", F.xxhash64(docs[text]))
-            .join(bad, F.col("__key") == F.col("text_key"), "left_anti").drop("__key"))
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64(docs[text]).alias("text_key"))
+            .join(bad, "text_key", "left_anti").select("row.*"))

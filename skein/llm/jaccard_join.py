@@ -231,7 +231,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     chosen = (near_duplicates(docs, doc_id, text).where("first")
               .select("doc_id", "text_key").distinct().alias("c"))
-    keyed = docs.withColumn("__key", F.xxhash64(docs[text])).alias("d")
-    return (keyed.join(chosen, F.expr(f"d.__key = c.text_key AND d.`{doc_id}` <=> c.doc_id"),
+    keyed = docs.select(F.struct("*").alias("row"), docs[doc_id].alias("doc_id"),
+                        F.xxhash64(docs[text]).alias("text_key")).alias("d")
+    return (keyed.join(chosen, F.expr("d.text_key = c.text_key AND d.doc_id <=> c.doc_id"),
                        "left_semi")
-            .dropDuplicates([doc_id, "__key"]).drop("__key"))
+            .dropDuplicates(["doc_id", "text_key"]).select("row.*"))

@@ -110,11 +110,21 @@ def depleted_texts(docs: DataFrame, host: str, text: str,
         .select(F.col("r.host").alias("host"), F.col("r.text_key").alias("text_key")))
 
 
-def failed(measures: DataFrame, min_words: int = MIN_WORDS,
-           max_repeated: float = MAX_REPEATED) -> Column:
+def failed(min_words: int = MIN_WORDS, max_repeated: float = MAX_REPEATED) -> Column:
     """True for texts that are too short or repeat themselves too much."""
-    return ((measures["n_words"] < min_words)
-            | (measures["n_repeat_words"] > max_repeated * measures["n_words"]))
+    return ((F.col("n_words") < min_words)
+            | (F.col("n_repeat_words") > max_repeated * F.col("n_words")))
+
+
+def _judged(docs: DataFrame, host: str, text: str) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, beside its measures and verdicts."""
+    rows = docs.select(F.struct("*").alias("row"), docs[host].alias("host"),
+                       F.xxhash64(docs[text]).alias("text_key"),
+                       *[c.alias(name) for name, c in text_measures(docs[text]).items()])
+    bad = depleted_texts(docs, host, text).alias("bad")
+    return (rows.withColumn("base_failed", failed()).alias("r")
+            .join(bad, F.expr("r.host <=> bad.host AND r.text_key = bad.text_key"), "left")
+            .withColumn("kept", ~F.col("base_failed") & F.col("bad.text_key").isNull()))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
@@ -124,17 +134,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     replaced).  NULL and empty texts fail; documents without a host form one host;
     repeated rows get the same verdict.
     """
-    measured = docs.withColumns(text_measures(docs[text]))
-    measured = measured.withColumn("base_failed", failed(measured))
-    bad = depleted_texts(docs, host, text).alias("bad")
-    names = [c for c in measured.columns if c != "kept"]
-    m = measured.withColumn("__key", F.xxhash64(F.col(text))).alias("m")
-    return m.join(bad, F.expr(f"m.`{host}` <=> bad.host AND m.__key = bad.text_key"), "left").select(
-        *[F.col(f"m.`{c}`") for c in names],
-        (~F.col("base_failed") & F.col("bad.text_key").isNull()).alias("kept"))
+    added = [*text_measures(docs[text]), "base_failed", "kept"]
+    own = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in added]
+    return _judged(docs, host, text).select(*own, *added)
 
 
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their own columns."""
-    judged = apply_quality_rules(docs, host, text)
-    return judged.where("kept").select(*docs.columns)
+    return _judged(docs, host, text).where("kept").select("row.*")
