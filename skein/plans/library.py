@@ -213,6 +213,28 @@ def monthly_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_distinct("person_id").alias("n_borrowers")))
 
 
+BORROWER_RETENTION_SQL = "WITH " + _RECORDS + """,
+active AS (SELECT DISTINCT person_id, date_trunc('month', loan_date)::DATE AS month
+           FROM loans WHERE loan_date IS NOT NULL),
+firsts AS (SELECT person_id, min(month) AS cohort FROM active GROUP BY person_id)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_later,
+       count(*)::BIGINT AS n_borrowers
+FROM active JOIN firsts USING (person_id) GROUP BY 1, 2
+"""
+
+
+def borrower_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borrowers by the month of their first loan, and how many of them borrow again in
+    each later month."""
+    active = (latest_loans(spark, tables_dir).where(F.col("loan_date").isNotNull())
+              .select("person_id", F.trunc("loan_date", "month").alias("month")).distinct())
+    firsts = active.groupBy("person_id").agg(F.min("month").alias("cohort"))
+    return (active.join(firsts, "person_id")
+            .groupBy("cohort", F.months_between("month", "cohort").cast("int")
+                     .alias("months_later"))
+            .agg(F.count(F.lit(1)).alias("n_borrowers")))
+
+
 MEMBERS_WITHOUT_LOANS_SQL = "WITH " + _RECORDS + """
 SELECT person_id, m.first_name AS first_name, m.last_name AS last_name FROM latest_members
 WHERE person_id NOT IN (SELECT person_id FROM loan_records)

@@ -128,3 +128,25 @@ def script_word_count(spark: SparkSession, tables_dir: str, mapper: str | None =
                          distribute=False)
     reduced = pipe_rows(combined, reducer, "word STRING, cnt STRING", key="word")
     return reduced.select("word", F.col("cnt").cast("bigint").alias("cnt"))
+
+
+def script_anagram_groups(spark: SparkSession, tables_dir: str, mapper: str | None = None,
+                          reducer: str | None = None,
+                          files: list[str] | None = None) -> DataFrame:
+    """Words with the same letters, grouped by external programs over tab-separated lines.
+
+    The mapper writes ``letters<TAB>word`` and the reducer, fed with lines sorted by
+    letters, ``letters<TAB>words`` separated by spaces.  Repeated pairs are removed in
+    between, so a frequent word reaches the reducer once.  ``mapper``, ``reducer`` and
+    ``files`` replace the package's own programs as in :func:`script_word_count`.
+    """
+    own = ["anagram_mapper.py", "anagram_reducer.py"]
+    files = [script_path(name) for name in own] + (files or [])
+    mapper, reducer = (command or f"{sys.executable} {name}"
+                       for command, name in zip((mapper, reducer), own))
+    lines = read_lines(spark, tables_dir, "corpus_lines", ["line"]).select("line")
+    pairs = pipe_rows(lines, mapper, "letters STRING, word STRING", files=files).distinct()
+    groups = pipe_rows(pairs, reducer, "letters STRING, words STRING", key="letters")
+    words = F.split("words", " ")
+    return groups.select("letters", words.alias("words"),
+                         F.size(words).cast("bigint").alias("n_words"))

@@ -54,6 +54,7 @@ CASES = {
     "loans_per_borrower": (library.loans_per_borrower, library.LOANS_PER_BORROWER_SQL, False),
     "loans_per_major": (library.loans_per_major, library.LOANS_PER_MAJOR_SQL, False),
     "monthly_loans": (library.monthly_loans, library.MONTHLY_LOANS_SQL, False),
+    "borrower_retention": (library.borrower_retention, library.BORROWER_RETENTION_SQL, False),
     "members_without_loans": (library.members_without_loans,
                               library.MEMBERS_WITHOUT_LOANS_SQL, False),
     "unmatched_loans": (library.unmatched_loans, library.UNMATCHED_LOANS_SQL, False),

@@ -86,3 +86,28 @@ def test_text_files_word_count_reads_folders(spark, tmp_path):
     got = {r.word: r.cnt for r in
            corpus.text_files_word_count(spark, str(tmp_path / "texts")).collect()}
     assert got == {"to": 2, "be": 3, "or": 1, "not": 1}
+
+
+def test_plain_values_reach_user_functions(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(big, "a"), (None, "b"), (None, "c")], "id BIGINT, t STRING")
+    same = flat_map(df, lambda row, side: [(row["id"], row["t"])], "id BIGINT, t STRING")
+    assert {tuple(r) for r in same.collect()} == {(big, "a"), (None, "b"), (None, "c")}
+    sizes = reduce_groups(df, "id", lambda key, rows: [(key[0], len(list(rows)))],
+                          "id BIGINT, n INT")
+    assert {tuple(r) for r in sizes.collect()} == {(big, 1), (None, 2)}
+    texts = spark.createDataFrame([("\\N",), (None,), ("",)], "t STRING")
+    assert {r.t for r in pipe_rows(texts, "cat", "t STRING").collect()} == {"\\N", None, ""}
+
+
+def test_anagram_groups(spark, tables):
+    from collections import defaultdict
+
+    from skein.plans import corpus, usercode
+    expected = defaultdict(set)
+    for row in corpus.word_count(spark, tables["odd"]).collect():
+        for word in filter(None, row.word.split("\v")):
+            expected["".join(sorted(word))].add(word)
+    got = usercode.script_anagram_groups(spark, tables["odd"]).collect()
+    assert {r.letters: (r.words, r.n_words) for r in got} == {
+        k: (sorted(v), len(v)) for k, v in expected.items() if len(v) > 1}
