@@ -15,8 +15,10 @@ repeated with the same result.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,28 @@ PIECES = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
 _MARK = "\x01"
 
 
+# White space for Python but not for the tokenizers.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORDS = re.compile(rf"(?:\S|[{_SEPARATORS}])+")
+
+
+def _split(text: str | None) -> list[str]:
+    if not text:
+        return []
+    text = _lower(text)
+    return _WORDS.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
+
+
+def _lower(text: str) -> str:
+    """Lower case, as the tokenizer will do anyway, so that fewer words differ.  Left as it
+    is where that is not the same: a final sigma, and special tokens in capitals."""
+    return text if "Σ" in text or "<|" in text else text.lower()
+
+
 class WordTokenizer:
     """Token ids of whole texts, encoding every distinct word once.
 
-    Right for tokenizers that drop white space and never merge across it.  The memory
+    Right for tokenizers that ignore case, drop white space and never merge across it.  The memory
     of known words is emptied when it reaches ``max_words``.
     """
 
@@ -50,6 +70,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
         self.mark = self._encode(_MARK)
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_end[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
         self._clear()
 
     def _encode(self, text: str) -> list[int]:
@@ -61,28 +84,33 @@ class WordTokenizer:
         self.at = np.zeros(1, np.int64)  # word i has ids[at[i]:at[i + 1]]
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        odd = [w for w in words if _MARK in w]
-        runs = [plain[i:i + 2000] for i in range(0, len(plain), 2000)]
-        coded = self.tokenizer.encode_batch_fast(
-            [f" {_MARK} ".join(run) for run in runs], add_special_tokens=False)
+        # The ids of a word of letters end with its only word-end id; others need a mark.
+        letters, rest, odd = [], [], []
+        for w in words:
+            (letters if w.isalpha() else odd if _MARK in w else rest).append(w)
         ids, sizes = [self.ids], [np.diff(self.at)]
-        for run, code in zip(runs, coded):
-            flat = np.array(code.ids, np.uint32)
-            cut = np.flatnonzero(flat == self.mark[0])
-            if len(self.mark) != 1 or len(cut) != len(run) - 1:
-                each = [self._encode(w) for w in run]  # the mark is not one id of its own
-                flat = np.array([i for e in each for i in e], np.uint32)
-                sizes.append(np.array([len(e) for e in each], np.int64))
-            else:
-                sizes.append(np.diff(np.concatenate([[-1], cut, [len(flat)]])) - 1)
-                flat = np.delete(flat, cut)
-            ids.append(flat)
+        for group, between in ((letters, " "), (rest, f" {_MARK} ")):
+            runs = [group[i:i + 2000] for i in range(0, len(group), 2000)]
+            coded = self.tokenizer.encode_batch_fast([between.join(run) for run in runs],
+                                                     add_special_tokens=False)
+            for run, code in zip(runs, coded):
+                flat = np.array(code.ids, np.uint32)
+                if group is letters:
+                    ends = np.flatnonzero(self.word_end[flat]) + 1
+                else:
+                    cut = np.flatnonzero(flat == self.mark[0])
+                    ends = np.append(cut - np.arange(len(cut)), len(flat) - len(cut))
+                    flat = np.delete(flat, cut)
+                if len(self.mark) != 1 or len(ends) != len(run) or ends[-1] != len(flat):
+                    each = [self._encode(w) for w in run]  # not to be told apart in one run
+                    flat = np.array([i for e in each for i in e], np.uint32)
+                    ends = np.cumsum([len(e) for e in each])
+                ids.append(flat)
+                sizes.append(np.diff(ends, prepend=0))
         for w in odd:
             ids.append(np.array(self._encode(w), np.uint32))
             sizes.append(np.array([len(ids[-1])], np.int64))
-        for w in plain + odd:
-            self.index[w] = len(self.index)
+        self.index.update(zip([*letters, *rest, *odd], count(len(self.index))))
         self.ids = np.concatenate(ids)
         self.at = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
 
@@ -90,12 +118,12 @@ class WordTokenizer:
         """The ids of every text, an empty array for NULL."""
         if len(self.index) > self.max_words:
             self._clear()
-        split = [t.split() if t else [] for t in texts]
+        split = [_split(t) for t in texts]
         new = set().union(*split) - self.index.keys()
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         counts = np.array([len(w) for w in split], np.int64)
-        words = np.fromiter((self.index[w] for ws in split for w in ws), np.int64,
+        words = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64,
                             int(counts.sum()))
         sizes = self.at[words + 1] - self.at[words]
         ends = np.cumsum(sizes)
@@ -139,8 +167,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",
                    block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Pieces of all documents, packed into sequences of at most ``size`` tokens.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file that drops white space, present on
-    every worker.  A document's ids end with an end-of-text id; NULL and empty texts have
+    ``tokenizer`` is the path of a ``tokenizers`` file that ignores case and drops white
+    space, present on every worker.  A document's ids end with an end-of-text id; NULL and empty texts have
     only that.  Returns ``doc_id`` and, per piece, ``start``, ``length``, ``ids_crc32``,
     ``doc_tokens``, ``sequence_id`` and ``offset``; repeated rows are packed each, and a
     NULL ``doc_id`` stays NULL.

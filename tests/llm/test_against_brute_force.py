@@ -238,7 +238,8 @@ def test_pieces_hold_every_token_once(make_docs, odd_pairs, corpus, tokenizers):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    pairs = [(k, t) for k, (_, t) in enumerate(odd_pairs + corpus)] + [(900, "a \x01 b\x01c")]
+    pairs = [(k, t) for k, (_, t) in enumerate(odd_pairs + corpus)] + [
+        (900, "a \x01 b\x01c"), (901, "a\xa0B\u3000c\x1cd \x85 e ΟΔΟΣ, İ <|ENDOFTEXT|> It's")]
     pieces = packing.pack_documents(make_docs(pairs), path, block_tokens=20_000).collect()
     of_doc, of_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
