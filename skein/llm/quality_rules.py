@@ -43,8 +43,10 @@ def repeated_words(words: Column, run: int = RUN) -> Column:
                 .bitwiseAND(mask).bitwiseOR(i.cast("bigint"))))
 
             def positions(sorted_: Column) -> Column:
-                same = lambda x, i: F.coalesce(
-                    x.bitwiseAND(mask) == F.get(sorted_, i).bitwiseAND(mask), F.lit(False))
+                def same(x: Column, i: Column) -> Column:
+                    return F.coalesce(x.bitwiseAND(mask) == F.get(sorted_, i).bitwiseAND(mask),
+                                      F.lit(False))
+
                 twice = F.filter(sorted_, lambda x, i: same(x, i - 1) | same(x, i + 1))
                 return F.sort_array(F.transform(
                     twice, lambda x: x.bitwiseAND(F.bitwise_not(mask))))

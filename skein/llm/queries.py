@@ -44,6 +44,11 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _tokenizer("piece_bpe_32k.model"))
 
 
+def _joined(labels: Column) -> Column:
+    """Distinct labels in order, comma-joined."""
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and detected notices of each document.
 
@@ -52,13 +57,12 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     confidence of the surest rule.
     """
     found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"), PHRASES)
-    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     base, rules = F.col("places.label"), F.col("detections.label")
     return found.select(
         "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
         F.array_min("places.start").cast("bigint").alias("first_word"),
         F.array_max("places.start").cast("bigint").alias("last_word"),
-        joined(base).alias("base_labels"), joined(F.concat(base, rules)).alias("labels"),
+        _joined(base).alias("base_labels"), _joined(F.concat(base, rules)).alias("labels"),
         F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"))
 
 
