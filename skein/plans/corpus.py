@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.paths import folder_of, production_day
-from skein.functions.text import code_points, normalize_word, tokens, utf8_bytes
+from skein.functions.text import code_points, normalize_word, tokens
 from skein.functions.unicode import fold_words
 from skein.operators import words as W
 from skein.operators.records import count_pair_parse, valid
