@@ -15,13 +15,13 @@ repeated with the same result.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -34,45 +34,27 @@ END_OF_TEXT = 2
 
 PIECES = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
-# Set between words when many are encoded in one call; found again among the ids.
-_MARK = "\x01"
-
-
-# White space for Python but not for the tokenizers.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
-_WORDS = re.compile(rf"(?:\S|[{_SEPARATORS}])+")
-
-
-def _split(text: str | None) -> list[str]:
-    if not text:
-        return []
-    text = _lower(text)
-    return _WORDS.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
-
-
-def _lower(text: str) -> str:
-    """Lower case, as the tokenizer will do anyway, so that fewer words differ.  Left as it
-    is where that is not the same: a final sigma, and special tokens in capitals."""
-    return text if "Σ" in text or "<|" in text else text.lower()
+# Texts with these are not put in lower case ahead of the tokenizer: special tokens count as
+# written, and an accent can join a small letter but not the capital.
+_AS_WRITTEN = r"<\||[\x{0300}-\x{036F}]"
+_STOPS = ".,;:!?"
 
 
 class WordTokenizer:
     """Token ids of whole texts, encoding every distinct word once.
 
-    Right for tokenizers that ignore case, drop white space and never merge across it.  The memory
-    of known words is emptied when it reaches ``max_words``.
+    Right for byte-level BPE files that ignore case, split letters from punctuation and
+    drop white space.  The memory of known words is emptied when it reaches ``max_words``.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.max_words = max_words
-        self.mark = self._encode(_MARK)
-        vocabulary = self.tokenizer.get_vocab()
-        self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.word_end[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
         self._clear()
 
     def _encode(self, text: str) -> list[int]:
@@ -83,52 +65,47 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
         self.at = np.zeros(1, np.int64)  # word i has ids[at[i]:at[i + 1]]
 
+    def _word_ids(self, word: str, stops: dict[str, list[int]]) -> list[int]:
+        """The ids of one word.  Small Latin letters, with or without stops behind them, go
+        straight to the model, as normalising would not change them."""
+        letters = word.rstrip(_STOPS)
+        if not (letters.isalpha() and letters.islower() and max(letters) < "\u0250"):
+            return self._encode(word)
+        stop = word[len(letters):]
+        if stop not in stops:
+            stops[stop] = self._encode(stop)
+        if not letters.isascii():
+            letters = self.byte_level.pre_tokenize_str(letters)[0][0]
+        return [t.id for t in self.model.tokenize(letters)] + stops[stop]
+
     def _learn(self, words: list[str]) -> None:
-        # The ids of a word of letters end with its only word-end id; others need a mark.
-        letters, rest, odd = [], [], []
-        for w in words:
-            (letters if w.isalpha() else odd if _MARK in w else rest).append(w)
-        ids, sizes = [self.ids], [np.diff(self.at)]
-        for group, between in ((letters, " "), (rest, f" {_MARK} ")):
-            runs = [group[i:i + 2000] for i in range(0, len(group), 2000)]
-            coded = self.tokenizer.encode_batch_fast([between.join(run) for run in runs],
-                                                     add_special_tokens=False)
-            for run, code in zip(runs, coded):
-                flat = np.array(code.ids, np.uint32)
-                if group is letters:
-                    ends = np.flatnonzero(self.word_end[flat]) + 1
-                else:
-                    cut = np.flatnonzero(flat == self.mark[0])
-                    ends = np.append(cut - np.arange(len(cut)), len(flat) - len(cut))
-                    flat = np.delete(flat, cut)
-                if len(self.mark) != 1 or len(ends) != len(run) or ends[-1] != len(flat):
-                    each = [self._encode(w) for w in run]  # not to be told apart in one run
-                    flat = np.array([i for e in each for i in e], np.uint32)
-                    ends = np.cumsum([len(e) for e in each])
-                ids.append(flat)
-                sizes.append(np.diff(ends, prepend=0))
-        for w in odd:
-            ids.append(np.array(self._encode(w), np.uint32))
-            sizes.append(np.array([len(ids[-1])], np.int64))
-        self.index.update(zip([*letters, *rest, *odd], count(len(self.index))))
-        self.ids = np.concatenate(ids)
-        self.at = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
-
-    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        stops: dict[str, list[int]] = {}
+        coded = [self._word_ids(w, stops) for w in words]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        self.index.update(zip(words, count(len(self.index))))
+        self.ids = np.concatenate([self.ids, np.fromiter(
+            chain.from_iterable(coded), np.uint32, int(sizes.sum()))])
+        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text, an empty array for NULL."""
         if len(self.index) > self.max_words:
             self._clear()
-        split = [_split(t) for t in texts]
-        new = set().union(*split) - self.index.keys()
+        texts = pc.fill_null(texts, "")
+        split = pc.ascii_split_whitespace(pc.if_else(
+            pc.match_substring_regex(texts, _AS_WRITTEN), texts, pc.ascii_lower(texts)))
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.index]
         if new:
-            self._learn(list(new))
-        counts = np.array([len(w) for w in split], np.int64)
-        words = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64,
-                            int(counts.sum()))
+            self._learn(new)
+        known = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+        words = known[coded.indices.to_numpy()]
         sizes = self.at[words + 1] - self.at[words]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
         flat = self.ids[np.arange(total) + np.repeat(self.at[words] - (ends - sizes), sizes)]
+        counts = pc.list_value_length(split).to_numpy()
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return [flat[a:b] for a, b in zip(bounds, bounds[1:])]
 
@@ -167,9 +144,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",
                    block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Pieces of all documents, packed into sequences of at most ``size`` tokens.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file that ignores case and drops white
-    space, present on every worker.  A document's ids end with an end-of-text id; NULL and empty texts have
-    only that.  Returns ``doc_id`` and, per piece, ``start``, ``length``, ``ids_crc32``,
+    ``tokenizer`` is the path, on every worker, of a ``tokenizers`` file as ``WordTokenizer``
+    takes it.  A document's ids end with an end-of-text id; NULL and empty texts have only
+    that.  Returns ``doc_id`` and, per piece, ``start``, ``length``, ``ids_crc32``,
     ``doc_tokens``, ``sequence_id`` and ``offset``; repeated rows are packed each, and a
     NULL ``doc_id`` stays NULL.
     """
@@ -201,7 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id",
 
         for batch in small_batches(batches):
             keys.append(batch.column("doc_id"))
-            for x in words.encode_all(batch.column("text").to_pylist()):
+            for x in words.encode_all(batch.column("text")):
                 ids.append(np.append(x, np.uint32(END_OF_TEXT)).astype("<u4"))
                 held += len(ids[-1])
             if held >= block_tokens:

@@ -261,6 +261,24 @@ def test_pieces_hold_every_token_once(make_docs, odd_pairs, corpus, tokenizers):
         assert at <= 4096 and at & (at - 1) == 0  # full or a power of two: no padding
 
 
+def test_words_encode_as_whole_texts_do(tokenizers):
+    from tokenizers import Tokenizer
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    # Made-up strings where lower case, accents, white space or special tokens matter.
+    texts = ["", "  ", "J\u030c a", "y\u030a Y\u030a", "İstanbul ΑΣ Σ", "ŁÓDŹ łódź.", "中文 字",
+             "<|endoftext|> <|ENDOFTEXT|> a<|endoftext|>b", "don't I'LL it's. 's", "no..., yes?!",
+             "x\u00a0y\u3000z\u0085w\x1cq", "a\x01b \x00", "a1b2 33", "ﬁ ǅ ŉ ª", "\ufeffThe end"]
+    rng = random.Random(4)
+    texts += ["".join(rng.choice("abJTYß É.,'\u0301\u030c\u0131\u0130\n") for _ in range(40))
+              for _ in range(500)]
+    words = packing.WordTokenizer(path, max_words=100)
+    for some in (texts[:200], texts[200:]):
+        for text, ids in zip(some, words.encode_all(pa.array(some))):
+            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    assert [len(x) for x in words.encode_all(pa.array([None, ""], pa.string()))] == [0, 0]
+
+
 def test_the_pipeline_keeps_clean_documents(spark, make_docs, tmp_path):
     import corpus_pipeline
     clean = [(i, prose(900 + i, 150)) for i in range(6)]
