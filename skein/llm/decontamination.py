@@ -29,16 +29,17 @@ from skein.llm.words import hash_words, mix, shingles, small_batches
 MAX_EDITS = 0.15
 # Shorter items say too little to be recognised.
 MIN_WORDS = 8
-RECALL = 0.95
-# Probability that one walk gives a passage at the allowed distance the key of its item.
-HIT = 0.16
+RECALL = 0.97
+# One walk gives a passage at the allowed distance the key of its item with a probability
+# of about HIT divided by the square root of the window size, as measured.
+HIT = 0.8
 SAMPLED = 4
 SLOTS = 1 << 20
 
 
-def repetitions(recall: float, hit: float = HIT) -> int:
+def repetitions(recall: float, size: int) -> int:
     """Walks needed so that one of them finds a passage with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - hit))
+    return math.ceil(math.log(1 - recall) / math.log(1 - HIT / math.sqrt(size)))
 
 
 def window_sizes(longest: int, shortest: int = MIN_WORDS) -> list[int]:
@@ -102,7 +103,7 @@ def _taken(slots: DataFrame) -> np.ndarray:
     return table
 
 
-def _item_keys(repeats: int):
+def _item_keys(recall: float):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, at = hash_words(batch.column("text"))
@@ -113,7 +114,7 @@ def _item_keys(repeats: int):
                 if b - a < MIN_WORDS:
                     continue
                 fits = max(s for s in window_sizes(b - a) if s <= b - a)
-                for repeat in range(repeats):
+                for repeat in range(repetitions(recall, fits)):
                     item.append(i)
                     key.append(int(walk_keys(words, np.array([a]), fits, repeat)[0]))
                     size.append(fits)
@@ -154,11 +155,10 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     ``MIN_WORDS`` words, NULL and empty texts match nothing.  Repeated rows give one row;
     rows with a NULL ``doc_id`` are told apart by ``text_key``, ``xxhash64`` of the text.
     """
-    repeats = repetitions(recall)
     asked = items.select(items[item_id].alias("item_id"), items[item_text].alias("text"))
     item_type = asked.schema["item_id"].dataType.simpleString()
     keys = asked.distinct().mapInArrow(
-        _item_keys(repeats), f"item_id {item_type}, key bigint, size int, item_words binary, "
+        _item_keys(recall), f"item_id {item_type}, key bigint, size int, item_words binary, "
         "pairs array<bigint>").persist()
     context = docs.sparkSession.sparkContext
     sizes = sorted(r[0] for r in keys.select("size").distinct().collect())  # grows as log
@@ -182,7 +182,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
             found: set[tuple[int, int, int]] = set()
             for size in sizes:
                 starts = _near(known, at, size, edits)
-                for repeat in range(repeats if len(starts) else 0):
+                for repeat in range(repetitions(recall, size) if len(starts) else 0):
                     key = walk_keys(words, starts, size, repeat)
                     hit = key_table.value[key & (SLOTS - 1)]
                     found.update(zip(starts[hit].tolist(), key[hit].tolist(),

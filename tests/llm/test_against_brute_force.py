@@ -219,8 +219,9 @@ def test_infix_edit_distance():
         assert got[0] == min(row) and row[got[1]] == min(row)
 
 
-def test_edited_benchmark_passages_are_found(spark, make_docs):
-    items = [(i, prose(500 + i, 30)) for i in range(40)]
+@pytest.mark.parametrize("length", [30, 180])
+def test_edited_benchmark_passages_are_found(spark, make_docs, length):
+    items = [(i, prose(500 + i, length)) for i in range(40)]
     docs = [(i, prose(600 + i, 60) + " " + edited(t, 12, i) + " " + prose(700 + i, 60))
             for i, t in items]
     docs += [(100 + i, prose(800 + i, 150)) for i in range(40)]
