@@ -1,19 +1,19 @@
 """Secrets in texts, also where they are encoded.
 
 Every text starts a worklist.  A layer is scanned for secrets; every encoded stretch in
-it (percent escapes, ``\\uXXXX`` escapes, base64, and gzip or zlib data inside base64)
-is unwrapped and becomes a new layer, until nothing new appears.  A layer whose content
-was seen before in the same text is not scanned again, which ends cycles.  Spans found
-in a layer are mapped back to the original text: exactly through escapes, to the whole
-encoded stretch through base64.
+it (percent escapes, ``\\uXXXX`` escapes, base64, also wrapped over lines, and gzip or
+zlib data inside base64) is unwrapped and becomes a new layer, until nothing new appears.
+A layer whose content was seen before at the same place is not scanned again, which ends
+cycles.  Spans found in a layer are mapped back to the original text: exactly through
+escapes, to the whole encoded stretch through base64.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +28,14 @@ MIN_VALUE = 8
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# Longest output of one compressed stretch, so that a tiny text cannot fill the memory.
-MAX_INFLATED = 16 << 20
+# The last line may be short if nothing but padding follows it.
+WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]{16,})*"
+                     r"""(?:\r?\n[ \t]*[A-Za-z0-9+/_-]{1,15}(?==|[ \t]*(?:[\r\n"']|\Z)))?={0,2}""")
+NOT_BASE64 = re.compile(r"[\s=]+")
+# Compressed data is scanned in parts, so that a tiny text cannot fill the memory.  What
+# two parts have in common keeps secrets whole that lie across a cut.
+PART = 4 << 20
+OVERLAP = 1 << 20
 
 SPANS = "array<struct<kind:string,start:int,end:int,depth:int>>"
 
@@ -71,23 +77,59 @@ def _unescape(text: str, origin: list[tuple[int, int]] | None):
     return "".join(pieces), source
 
 
-def _unpack(run: str) -> str | None:
-    """The text inside a base64 stretch, inflated if it is compressed; else None."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        raw = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except (binascii.Error, ValueError):
-        return None
-    if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
+def _decode(run: str) -> bytes:
+    """The bytes of a base64 stretch; a character too many at its end is left out."""
+    body = NOT_BASE64.sub("", run).replace("-", "+").replace("_", "/")
+    body = body[:len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _compressed(raw: bytes) -> bool:
+    return raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78"
+
+
+def _stretches(layer: str) -> Iterator[tuple[int, int, bytes]]:
+    """``(start, end, bytes)`` of the base64 stretches.  Lines that follow each other are
+    one stretch; a line that reads differently by itself is also one of its own."""
+    for m in WRAPPED.finditer(layer):
+        run = m.group()
+        if run.isalpha() and (run.islower() or run.isupper() or run.istitle()):
+            continue  # a long word of prose
+        yield m.start(), m.end(), _decode(run)
+        if "\n" in run:
+            before = 0
+            for line in BASE64.finditer(layer, m.start(), m.end()):
+                raw = _decode(line.group())
+                if before % 4 or (before and _compressed(raw)):
+                    yield line.start(), line.end(), raw
+                before += line.end() - line.start()
+
+
+def _contents(raw: bytes) -> Iterator[str]:
+    """The text that bytes hold, inflated if they are compressed, in overlapping parts.
+    Bytes that are not text become replacement characters."""
+    tail = b""
+    while _compressed(raw):
+        unpacker, rest = zlib.decompressobj(47), raw
         try:
-            raw = zlib.decompressobj(47).decompress(raw, MAX_INFLATED)
+            while part := unpacker.decompress(rest, PART):
+                yield (tail + part).decode("utf-8", "replace")
+                tail, rest = (tail + part)[-OVERLAP:], unpacker.unconsumed_tail
         except zlib.error:
-            return None
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+            break  # text that only begins like compressed data, or damaged data
+        raw = unpacker.unused_data
+    if raw:
+        yield (tail + raw).decode("utf-8", "replace")
+
+
+def _inside(layer: str, origin: list[tuple[int, int]] | None):
+    """The layers encoded in a layer, with the origin of each of their characters."""
+    for start, end, raw in _stretches(layer):
+        outer = (start, end) if origin is None else (origin[start][0], origin[end - 1][1])
+        for inner in _contents(raw):
+            yield inner, [outer] * len(inner)
+    if ("%" in layer or "\\u" in layer) and ESCAPES.search(layer):
+        yield _unescape(layer, origin)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -95,30 +137,21 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     itself.  A span found at several depths is reported at the smallest."""
     if not text:
         return []
-    found: dict[tuple[str, int, int], int] = {}
-    work = [(text, None, 0)]  # content, origin of each character (None: itself), depth
-    seen = {text}
+    found = {span: 0 for span in scan(text)}
+    work = [_inside(text, None)]  # the layers still to come at each depth
+    seen = set()
     while work:
-        layer, origin, depth = work.pop(0)
+        layer, origin = next(work[-1], (None, None))
+        if layer is None:
+            work.pop()
+            continue
+        if not layer or (key := (hash(layer), origin[0][0], origin[-1][1])) in seen:
+            continue
+        seen.add(key)
         for kind, start, end in scan(layer):
-            if origin is not None:
-                start, end = origin[start][0], origin[end - 1][1]
-            found.setdefault((kind, start, end), depth)
-        if ("%" in layer or "\\u" in layer) and ESCAPES.search(layer):
-            inner, source = _unescape(layer, origin)
-            if inner not in seen:
-                seen.add(inner)
-                work.append((inner, source, depth + 1))
-        for m in BASE64.finditer(layer):
-            run = m.group()
-            if run.isalpha() and (run.islower() or run.isupper() or run.istitle()):
-                continue  # a long word of prose
-            inner = _unpack(run)
-            if inner and inner not in seen:
-                seen.add(inner)
-                outer = (m.start(), m.end()) if origin is None else (
-                    origin[m.start()][0], origin[m.end() - 1][1])
-                work.append((inner, [outer] * len(inner), depth + 1))
+            span = kind, origin[start][0], origin[end - 1][1]
+            found[span] = min(found.get(span, len(work)), len(work))
+        work.append(_inside(layer, origin))
     order = {k: i for i, k in enumerate(KINDS)}
     return sorted(((k, s, e, d) for (k, s, e), d in found.items()),
                   key=lambda x: (x[1], order[x[0]], x[2]))

@@ -188,6 +188,25 @@ def test_secrets_are_found_through_layers_of_encoding():
         ("access", 0, 16, 0), ("hex", 17, 49, 0)]
 
 
+def test_secrets_are_found_in_untidy_base64(monkeypatch):
+    # Credentials made up for the test.
+    secret = b"password = hunter2hunter2"
+    noise = random.Random(3).randbytes(300).hex(" ").encode()
+    plain = [b"x-auth: " + secret, "a\u00a0b ".encode() + secret, b"\xff\x00 " + secret]
+    hidden = [base64.b64encode(p).decode() for p in plain]
+    for data in (b"some words " * 5 + secret, gzip.compress(noise + secret, mtime=0)):
+        hidden.append(base64.encodebytes(data).decode().strip())
+    for run in hidden:
+        text = f"before {run}\nand after"
+        assert [s[:3] for s in secrets.find_secrets(text)] == [("assign", 7, 7 + len(run))]
+        assert secrets.redact(f"{run} and {run}") == "[SECRET] and [SECRET]"
+    monkeypatch.setattr(secrets, "PART", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    for size in range(1970, 2010, 3):  # around the cut between two parts
+        run = base64.b64encode(zlib.compress(b"." * size + secret + b" " * 3000)).decode()
+        assert len(secrets.find_secrets(run)) == 1
+
+
 def test_shared_passages_are_found_and_nothing_else(make_docs, corpus):
     pairs = [(i, t) for i, t in corpus]
     texts = {i: WORD.findall(t.lower()) for i, t in pairs}
