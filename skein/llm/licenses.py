@@ -1,10 +1,10 @@
 """License notices in texts: exact phrases and ordered signature rules.
 
-A text is reduced to its lower-cased words.  Around every word that license notices use
-(``ANCHORS``) the signature rules are tried, each only where its own keyword stands.  The
-rule with the smallest priority number wins at a place, then the longer match; a winner
-that lies inside another one's interval is dropped.  Everything is a column expression,
-so texts without an anchor cost one pass.
+A text is reduced to its lower-cased words.  Every signature rule has a keyword, a word
+that each of its matches holds, and is tried wherever that stands.  The rule with the
+smallest priority number wins at a keyword; a winner that lies inside another one's
+interval is dropped.  Everything is a column expression, so texts without a keyword cost
+one pass.
 """
 
 from __future__ import annotations
@@ -16,12 +16,10 @@ from skein.llm.columns import let, longs
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-ANCHORS = ["license", "licence", "licensed", "licenses", "licensing", "copyright",
-           "copyleft", "reserved", "warranty", "unlicense", "spdx", "dedicated"]
-# Words looked at on either side of an anchor.
+# Words looked at on either side of a keyword.
 REACH = 10
 
-# Label, keyword that must stand near the anchor, and the name as notices write it.
+# Label, keyword, and the name as notices write it.
 LICENSES = [
     ("gpl-3.0", "general", r"gnu general public license (?:version |v )?3(?: 0)?"),
     ("gpl-2.0", "general", r"gnu general public license (?:version |v )?2(?: 0)?"),
@@ -67,8 +65,8 @@ LICENSES = [
     ("cc-by-sa", "cc", r"cc by sa(?: \d 0)?"),
     ("cc-by", "cc", r"cc by(?: \d 0)?"),
     ("cc0", "cc0", r"cc0(?: 1 0)?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution non ?commercial"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution share ?alike"),
+    ("cc-by-nc", "attribution", r"creative commons attribution non ?commercial"),
+    ("cc-by-sa", "attribution", r"creative commons attribution share ?alike"),
     ("cc-by", "attribution", r"creative commons attribution"),
     ("cc", "creative", r"creative commons"),
 ]
@@ -109,17 +107,24 @@ def _words_before(text: Column, position: Column) -> Column:
     return F.length(head) - F.length(F.replace(head, F.lit(" "), F.lit("")))
 
 
-def _detections(words: Column, rules: Column) -> Column:
-    """The winning rule at each anchor, as ``(start, end, label, confidence)``."""
-    anchors = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*ANCHORS), i)),
+def _detections(words: Column, rules: Column, keywords: list[str]) -> Column:
+    """The winning rule at each keyword, as ``(priority, start, end, label, confidence)``."""
+    anchors = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*keywords), i)),
                        lambda i: i.isNotNull())
 
     def at(i: Column) -> Column:
+        word = F.get(words, i)
         first = F.greatest(i - REACH, F.lit(0))
+        # Start behind the keyword's last place, so that the first match is the one here.
+        back = F.array_position(F.reverse(F.slice(words, first + 1, i - first)), word)
+        return let(F.when(back > 0, i - back + 1).otherwise(first).cast("int"),
+                   lambda first: around(i, word, first))
+
+    def around(i: Column, word: Column, first: Column) -> Column:
         near = F.array_join(F.slice(words, first + 1, i - first + REACH + 1), " ")
 
         def winner(text: Column) -> Column:
-            hits = F.filter(rules, lambda r: F.contains(text, r["word"])
+            hits = F.filter(rules, lambda r: (r["word"] == word)
                             & F.rlike(text, r["pattern"]))
             placed = F.transform(hits, lambda r: let(
                 _words_before(text, F.regexp_instr(text, r["pattern"])),
@@ -134,12 +139,13 @@ def _detections(words: Column, rules: Column) -> Column:
         return let(near, winner)
 
     def outermost(found: Column) -> Column:
-        # Two intervals meet only if their anchors are at most 2 * REACH + 1 words apart,
+        # Two intervals meet only if their keywords are at most 2 * REACH + 1 words apart,
         # so it is enough to compare that many neighbours.
         def kept(d: Column, k: Column) -> Column:
             around = F.slice(found, F.greatest(k - 2 * REACH, F.lit(1)), 4 * REACH + 3)
             return ~F.exists(around, lambda e: (e["start"] <= d["start"]) & (e["end"] >= d["end"])
-                             & ((e["end"] - e["start"] > d["end"] - d["start"])))
+                             & ((e["end"] - e["start"] > d["end"] - d["start"])
+                                | (e["priority"] < d["priority"])))
         return F.filter(found, kept)
 
     found = F.filter(F.transform(anchors, at), lambda d: d.isNotNull())
@@ -156,10 +162,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str],
     confidence)`` of the signature rules.  Positions count words from 0.  NULL and empty
     texts have no words; repeated rows are scanned each and a NULL ``doc_id`` stays NULL.
     """
+    rules = rules or default_rules()
+    keywords = sorted({word for _, _, word, _, _ in rules})
     table = F.array(*[F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"),
                                F.lit(word).alias("word"), F.lit(pattern).alias("pattern"),
                                F.lit(float(c)).alias("confidence"))
-                      for p, label, word, pattern, c in (rules or default_rules())])
+                      for p, label, word, pattern, c in rules])
     plain = F.btrim(F.regexp_replace(F.lower(F.coalesce(docs[text], F.lit(""))),
                                      NOT_WORD, " "))
     frame = docs.select(docs[doc_id].alias("doc_id"), plain.alias("plain"))
@@ -181,10 +189,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str],
             lambda i: F.struct(i.alias("start"), F.lit(label).alias("label")))
         ).otherwise(no_places)
 
-    def any_of(parts: list[str]) -> Column:
+    def any_of(parts: list[str], text: Column = plain) -> Column:
         hit = F.lit(False)
         for part in parts:
-            hit |= F.contains(plain, F.lit(part))
+            hit |= F.contains(text, F.lit(part))
         return hit
 
     no_rules = F.array().cast(
@@ -198,6 +206,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str],
             words, lambda ws: F.concat(*[places_of(p, label, ws)
                                          for p, label in phrases.items()])))
         .otherwise(no_places).alias("places"),
-        F.when(any_of(["licen", "copy", "reserved", "warranty", "spdx", "dedicated"]),
-               let(words, lambda ws: _detections(ws, table))).otherwise(no_rules)
+        F.when(let(F.concat(F.lit(" "), plain, F.lit(" ")),
+                   lambda padded: any_of([f" {word} " for word in keywords], padded)),
+               let(words, lambda ws: _detections(ws, table, keywords))).otherwise(no_rules)
         .alias("detections"))

@@ -113,6 +113,23 @@ def test_license_phrases_and_notices(make_docs):
     assert not any(phrase == "apache license version 2 0" for phrase, _ in spans)
 
 
+def test_every_license_name_is_found_in_every_use(make_docs):
+    notices = {
+        "Released under the GPLv3": "gpl-3.0", "distributed under the LGPL": "lgpl",
+        "available under CC BY-SA 4.0": "cc-by-sa", "see the WTFPL": "wtfpl", "CC0": "cc0",
+        "Creative Commons Attribution Share Alike": "cc-by-sa",
+        "released to the public domain": "public-domain",
+        "proprietary and confidential": "proprietary",
+        "GNU Affero General Public License": "agpl"}
+    docs = make_docs([(i, f"some words. {text}; more words") for i, text in enumerate(notices)]
+                     + [(50, "The GPL, or so. The GPL"), (51, "a general account of python")])
+    got = {r.doc_id: r.detections for r in licenses.scan_licenses(docs, {"x": "x"}).collect()}
+    for i, (text, label) in enumerate(notices.items()):
+        size = len(WORD.findall(text.lower()))
+        assert [(d.label, d.start, d.end) for d in got[i]] == [(label, 2, 2 + size)], text
+    assert [d.start for d in got[50]] == [1, 5] and got[51] == []
+
+
 def test_text_measures(make_docs, odd_pairs, corpus):
     pairs = odd_pairs + corpus + [(90, "a b c a b c\na b c\n\na b c x"), (91, "s s s s"), (92, "a b")]
     token = re.compile(r"[^\x20\x09-\x0D]+")
