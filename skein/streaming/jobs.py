@@ -38,20 +38,16 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
 def undelivered(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """The distinct lines of a micro-batch that no earlier one has brought.
 
-    The ledger holds the range of offsets that each micro-batch took from each file, so a
-    file delivered again is recognised at any time, whatever its age, and a file that
-    arrives in parts is taken part by part.  A retried micro-batch writes its entry anew.
+    The ledger holds the file and offset of every line taken, so a line delivered again is
+    recognised at any time, whatever its age, and the lines of a file may arrive in any
+    order and in any parts.  A retried micro-batch writes its entry anew.
     """
     spark = batch.sparkSession
     lines = batch.distinct()
     if any(b < batch_id for b in committed(spark, ledger, "batch")):
-        seen = spark.read.parquet(ledger).where(F.col("batch") < batch_id).select(
-            F.col("file_path").alias("__path"), "first", "last")
-        lines = lines.join(seen, (F.col("file_path") == F.col("__path"))
-                           & F.col("line_offset").between(F.col("first"), F.col("last")),
-                           "left_anti")
-    (lines.groupBy("file_path").agg(F.min("line_offset").alias("first"),
-                                    F.max("line_offset").alias("last"))
+        seen = spark.read.parquet(ledger).where(F.col("batch") < batch_id)
+        lines = lines.join(seen, ["file_path", "line_offset"], "left_anti").select(batch.columns)
+    (lines.select("file_path", "line_offset")
      .write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}"))
     return lines
 
