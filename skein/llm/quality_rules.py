@@ -80,20 +80,25 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def depleted_texts(docs: DataFrame, host: str, text: str,
-                   min_documents: int = MIN_LINE_DOCUMENTS,
-                   max_share: float = MAX_LINE_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
-    """``(host, text_key)`` of the texts that boilerplate lines make up for the most part.
-
-    Lines are compared without case and surrounding blanks; identical texts of a host
-    count as one document, so copies do not make a text boilerplate.  ``text_key`` is
-    ``xxhash64`` of the text.
-    """
-    parts = F.transform(F.split(F.lower(docs[text]), "\n"), lambda x: let(
+def _line_keys(text: Column) -> Column:
+    """Hash and length of every line, without case and surrounding blanks."""
+    return F.transform(F.split(F.lower(text), "\n"), lambda x: let(
         F.btrim(x, F.lit(" \t\x0b\x0c\r")), lambda y: F.struct(
             F.xxhash64(y).alias("line"), F.length(y).cast("bigint").alias("chars"))))
+
+
+def boilerplate(docs: DataFrame, host: str, text: str,
+                min_documents: int = MIN_LINE_DOCUMENTS,
+                max_share: float = MAX_LINE_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
+    """``(host, text_key, common, depleted)`` of the texts that have boilerplate lines.
+
+    ``common`` holds the hashes of those lines; a text is depleted if they make up the most
+    part of it.  Lines are compared without case and surrounding blanks; identical texts of
+    a host count as one document, so copies do not make a text boilerplate.  ``text_key``
+    is ``xxhash64`` of the text.
+    """
     lines = (docs.select(docs[host].alias("host"), F.xxhash64(docs[text]).alias("text_key"),
-                         F.explode(parts).alias("part"))
+                         F.explode(_line_keys(docs[text])).alias("part"))
              .where("part.chars > 0")
              .groupBy("host", "text_key", F.col("part.line").alias("line"))
              .agg(F.sum("part.chars").alias("chars")))
@@ -105,11 +110,19 @@ def depleted_texts(docs: DataFrame, host: str, text: str,
               .where(F.col("n") > max_share * F.col("documents"))
               .select(F.col("c.host").alias("host"), "line"))
     removed = (lines.alias("l").join(common.alias("c"), F.expr("l.host <=> c.host AND l.line = c.line"))
-               .groupBy("l.host", "l.text_key").agg(F.sum("chars").alias("gone")))
+               .groupBy("l.host", "l.text_key")
+               .agg(F.sum("chars").alias("gone"), F.collect_list("l.line").alias("common")))
     return (removed.alias("r").join(texts.alias("t"), F.expr(
         "r.host <=> t.host AND r.text_key = t.text_key"))
-        .where(F.col("gone") > (1 - min_left) * F.col("all_chars"))
-        .select(F.col("r.host").alias("host"), F.col("r.text_key").alias("text_key")))
+        .select(F.col("r.host").alias("host"), F.col("r.text_key").alias("text_key"), "common",
+                (F.col("gone") > (1 - min_left) * F.col("all_chars")).alias("depleted")))
+
+
+def without_lines(text: Column, common: Column) -> Column:
+    """``text`` without the lines whose hashes are in ``common``; all of it if that is NULL."""
+    left = let(_line_keys(text), lambda keys: F.filter(
+        F.split(text, "\n"), lambda _, i: ~F.array_contains(common, F.get(keys, i)["line"])))
+    return F.when(common.isNull(), text).otherwise(F.array_join(left, "\n"))
 
 
 def failed(min_words: int = MIN_WORDS, max_repeated: float = MAX_REPEATED) -> Column:
@@ -123,24 +136,28 @@ def _judged(docs: DataFrame, host: str, text: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), docs[host].alias("host"),
                        F.xxhash64(docs[text]).alias("text_key"),
                        *[c.alias(name) for name, c in text_measures(docs[text]).items()])
-    bad = depleted_texts(docs, host, text).alias("bad")
+    lines = boilerplate(docs, host, text).alias("b")
     return (rows.withColumn("base_failed", failed()).alias("r")
-            .join(bad, F.expr("r.host <=> bad.host AND r.text_key = bad.text_key"), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("bad.text_key").isNull()))
+            .join(lines, F.expr("r.host <=> b.host AND r.text_key = b.text_key"), "left")
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
+            .withColumn("clean_text", without_lines(F.col(f"row.`{text}`"), F.col("common"))))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """``docs`` with the measures of each text, ``base_failed`` and ``kept``.
+    """``docs`` with the measures of each text, ``base_failed``, ``kept`` and
+    ``clean_text``, the text without the boilerplate lines of its host.
 
     Every row and column stays (a column of ``docs`` that has the name of an added one is
     replaced).  NULL and empty texts fail; documents without a host form one host;
     repeated rows get the same verdict.
     """
-    added = [*text_measures(docs[text]), "base_failed", "kept"]
+    added = [*text_measures(docs[text]), "base_failed", "kept", "clean_text"]
     own = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in added]
     return _judged(docs, host, text).select(*own, *added)
 
 
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass every rule, with their own columns."""
-    return _judged(docs, host, text).where("kept").select("row.*")
+    """The rows of ``docs`` that pass every rule, with their own columns; the text is
+    without the boilerplate lines of its host."""
+    return _judged(docs, host, text).where("kept").select(*[
+        F.col("clean_text" if c == text else f"row.`{c}`").alias(c) for c in docs.columns])

@@ -67,10 +67,11 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measures of each document and whether it passes the quality rules."""
+    """Measures of each document, whether it passes the quality rules, and its text
+    without boilerplate lines."""
     judged = quality_rules.apply_quality_rules(read_table(spark, tables_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", "base_failed", "kept")
+                         "n_repeat_words", "base_failed", "kept", "clean_text")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,6 +153,13 @@ def test_boilerplate_depletes_a_document(make_docs):
     assert kept == {i for i, _ in docs} - {50}
 
 
+def test_boilerplate_lines_are_removed_from_the_text(make_docs):
+    own = {i: prose(100 + i, 200) + "\n\nEnd " + str(i) for i in range(1, 31)}
+    docs = [(i, f" Share THIS page\n{text}\nshare this page\r") for i, text in own.items()]
+    got = quality_rules.keep_good(make_docs(docs)).collect()
+    assert {r.doc_id: r.text for r in got} == own
+
+
 def test_ranking_orders_unseen_texts():
     good = [prose(i, 80) for i in range(80)]
     bad = [re.sub(r" ", " ### ", prose(i, 60)) for i in range(80, 160)]
