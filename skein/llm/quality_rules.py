@@ -89,40 +89,42 @@ def _line_keys(text: Column) -> Column:
 
 def boilerplate(docs: DataFrame, host: str, text: str,
                 min_documents: int = MIN_LINE_DOCUMENTS,
-                max_share: float = MAX_LINE_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
-    """``(host, text_key, common, depleted)`` of the texts that have boilerplate lines.
+                max_share: float = MAX_LINE_SHARE) -> DataFrame:
+    """``(host, common)``: the hashes of the boilerplate lines of each host that has some.
 
-    ``common`` holds the hashes of those lines; a text is depleted if they make up the most
-    part of it.  Lines are compared without case and surrounding blanks; identical texts of
-    a host count as one document, so copies do not make a text boilerplate.  ``text_key``
-    is ``xxhash64`` of the text.
+    Lines are compared without case and surrounding blanks; identical texts of a host
+    count as one document, so copies do not make a text boilerplate.  As each line is in a
+    share of the documents, a host has few of them.
     """
     lines = (docs.select(docs[host].alias("host"), F.xxhash64(docs[text]).alias("text_key"),
                          F.explode(_line_keys(docs[text])).alias("part"))
              .where("part.chars > 0")
-             .groupBy("host", "text_key", F.col("part.line").alias("line"))
-             .agg(F.sum("part.chars").alias("chars")))
-    texts = (lines.groupBy("host", "text_key").agg(F.sum("chars").alias("all_chars")))
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    common = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > min_documents).alias("c")
-              .join(hosts.alias("h"), F.expr("c.host <=> h.host"))
-              .where(F.col("n") > max_share * F.col("documents"))
-              .select(F.col("c.host").alias("host"), "line"))
-    removed = (lines.alias("l").join(common.alias("c"), F.expr("l.host <=> c.host AND l.line = c.line"))
-               .groupBy("l.host", "l.text_key")
-               .agg(F.sum("chars").alias("gone"), F.collect_list("l.line").alias("common")))
-    return (removed.alias("r").join(texts.alias("t"), F.expr(
-        "r.host <=> t.host AND r.text_key = t.text_key"))
-        .select(F.col("r.host").alias("host"), F.col("r.text_key").alias("text_key"), "common",
-                (F.col("gone") > (1 - min_left) * F.col("all_chars")).alias("depleted")))
-
-
-def without_lines(text: Column, common: Column) -> Column:
-    """``text`` without the lines whose hashes are in ``common``; all of it if that is NULL."""
-    left = let(_line_keys(text), lambda keys: F.filter(
-        F.split(text, "\n"), lambda _, i: ~F.array_contains(common, F.get(keys, i)["line"])))
-    return F.when(common.isNull(), text).otherwise(F.array_join(left, "\n"))
+             .select("host", "text_key", F.col("part.line").alias("line")).distinct())
+    hosts = (lines.select("host", "text_key").distinct()
+             .groupBy("host").agg(F.count(F.lit(1)).alias("documents")))
+    return (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > min_documents).alias("c")
+            .join(hosts.alias("h"), F.expr("c.host <=> h.host"))
+            .where(F.col("n") > max_share * F.col("documents"))
+            .groupBy("c.host").agg(F.collect_list("line").alias("common")))
+
+
+def _without_lines(text: Column, common: Column, min_left: float = MIN_LEFT) -> Column:
+    """``text`` without the lines whose hashes are in ``common``, and whether those are the
+    most part of it.  A NULL ``common`` leaves the text as it is."""
+    def chars(keys: Column) -> Column:
+        return total(F.transform(keys, lambda k: k["chars"]))
+
+    def split(keys: Column) -> Column:
+        gone = chars(F.filter(keys, lambda k: F.array_contains(common, k["line"])))
+        left = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(
+            common, F.get(keys, i)["line"]))
+        return F.struct(F.array_join(left, "\n").alias("text"),
+                        (gone > (1 - min_left) * chars(keys)).alias("depleted"))
+
+    return F.when(common.isNull() | text.isNull(), F.struct(
+        text.alias("text"), F.lit(False).alias("depleted"))).otherwise(
+        let(_line_keys(text), split))
 
 
 def failed(min_words: int = MIN_WORDS, max_repeated: float = MAX_REPEATED) -> Column:
@@ -134,13 +136,13 @@ def failed(min_words: int = MIN_WORDS, max_repeated: float = MAX_REPEATED) -> Co
 def _judged(docs: DataFrame, host: str, text: str) -> DataFrame:
     """Each row of ``docs`` as a struct ``row``, beside its measures and verdicts."""
     rows = docs.select(F.struct("*").alias("row"), docs[host].alias("host"),
-                       F.xxhash64(docs[text]).alias("text_key"),
                        *[c.alias(name) for name, c in text_measures(docs[text]).items()])
     lines = boilerplate(docs, host, text).alias("b")
     return (rows.withColumn("base_failed", failed()).alias("r")
-            .join(lines, F.expr("r.host <=> b.host AND r.text_key = b.text_key"), "left")
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
-            .withColumn("clean_text", without_lines(F.col(f"row.`{text}`"), F.col("common"))))
+            .join(lines, F.expr("r.host <=> b.host"), "left")
+            .withColumn("rest", _without_lines(F.col(f"row.`{text}`"), F.col("common")))
+            .withColumn("kept", ~F.col("base_failed") & ~F.col("rest.depleted"))
+            .withColumn("clean_text", F.col("rest.text")))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
