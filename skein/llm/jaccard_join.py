@@ -1,10 +1,9 @@
 """Near-duplicate documents: a similarity join on the Jaccard index of word n-grams.
 
-Every distinct text gets MinHash signatures, one per tree of an LSH forest.  A tree is a
-trie of its sorted signatures; two texts meet in it if their signatures share a prefix.
-The matched prefix starts at the full signature and is shortened until a pair at the
-similarity threshold meets in some tree with the target probability.  Texts that meet are
-compared exactly on their n-gram sets.
+Every distinct text gets a MinHash signature in each of several tables (trees); two texts
+meet in a table if their signatures there are equal.  All signatures have the greatest
+length with which a pair at the similarity threshold meets in some table with the target
+probability.  Texts that meet are compared exactly on their n-gram sets.
 
 Copies count as one text with a weight, so a group of copies costs one comparison however
 large it is.  A large bucket is dealt out in blocks, and each task compares two blocks.
