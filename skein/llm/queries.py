@@ -15,8 +15,10 @@ from skein.llm import (
     decontamination,
     jaccard_join,
     licenses,
+    manifest,
     packing,
     passage_chains,
+    periodic_runs,
     quality_ranking,
     quality_rules,
     repeated_bytes,
@@ -130,3 +132,35 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents, packed into training sequences."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"),
                                   _tokenizer("word_bpe_49k.json"))
+
+
+def manifest_check(docs: DataFrame) -> DataFrame:
+    """The Merkle manifest of documents, and whether the text that was received (column
+    ``received_text``) leads to the same root."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    received = manifest.leaf_digest(
+        [docs["received_text"] if c == "text" else docs[c] for c in columns])
+    rows = manifest.build_manifest(docs.withColumn("received", received), columns,
+                                   keep=["doc_id", "received"])
+    folded = manifest.fold(F.col("row.received"), F.col("proof"))
+    return rows.select(
+        "row.doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof"))
+        .alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+            "verified", F.col("folded_root") == F.col("root"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the one with most periods (the first
+    of equals), and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.find_periodic_runs(docs)
+    # Quotients of different pairs of whole numbers below 2**26 differ as doubles too.
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("exponent"), r["start"].alias("start"),
+        r["period"].alias("period"), r["length"].alias("length"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))), "")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length",
+        "most.period", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -7,6 +7,7 @@ the offsets of each text, using a few NumPy passes instead of a Python loop per
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -99,3 +100,34 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray,
         runs += hashes[j:n + j]
     keep = np.arange(out[-1]) + np.repeat(offsets[:-1] - out[:-1], counts)
     return mix(runs[keep]), out
+
+
+@dataclass
+class Words:
+    """The words of many texts: ``codes`` index the distinct words in ``known``, the words
+    of text ``i`` are those from ``at[i]`` up to ``at[i + 1]``, and ``starts`` and ``ends``
+    are their places in ``data``, where a line end follows every text."""
+
+    data: np.ndarray
+    text_at: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    at: np.ndarray
+    codes: np.ndarray
+    known: pa.Array
+
+
+def split_words(texts: pa.Array, word_byte: np.ndarray) -> Words:
+    """Words are the longest runs of the bytes marked in ``word_byte`` (no line end)."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    line_end = pa.scalar("\n", pa.large_string())
+    data, text_at = text_bytes(
+        pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), line_end))
+    inside = np.concatenate([[False], word_byte[data]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    values = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(offsets), pa.py_buffer(data[inside[1:]])]).dictionary_encode()
+    return Words(data, text_at, starts, ends, np.searchsorted(starts, text_at).astype(np.int64),
+                 values.indices.to_numpy(), values.dictionary)
