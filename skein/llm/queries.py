@@ -24,6 +24,7 @@ from skein.llm import (
     repeated_bytes,
     secrets,
     token_counts,
+    toxicity,
 )
 from skein.sources.tables import read_table
 
@@ -164,3 +165,12 @@ def periodic_run_summary(docs: DataFrame) -> DataFrame:
         "most.period", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned toxicity score for each document, the class it gives and its offending
+    places."""
+    scored = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"),
+                                     read_table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score",
+                         (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"), "spans")
