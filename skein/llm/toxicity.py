@@ -110,8 +110,8 @@ class Field:
         ahead, behind = np.empty((width, 2, rows)), np.ones((width, 2, rows))
         state = np.ones((2, rows))
         for t in range(width):
-            # A place without a word leaves the state as it was.
-            new = np.where(there[t], step.T @ state, 1.0) if t else state.copy()
+            # The first word of a text has none before it.
+            new = np.where(there[t] & there[t - 1], step.T @ state, 1.0) if t else state.copy()
             new[1] *= toxic[t]
             state = new / new.sum(axis=0)
             ahead[t] = state
