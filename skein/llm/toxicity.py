@@ -136,7 +136,9 @@ class Field:
         if len(codes):
             chains = cut_chains(at)
             emission = self.weights[features].sum(axis=1)[codes] + self.weights[0]
-            out[chains.words[chains.own]] = self.marginals(emission, chains)[0][chains.own]
+            for row in range(0, len(chains.words), 1000):  # bounds the memory
+                part = Chains(chains.words[row:row + 1000], chains.own[row:row + 1000])
+                out[part.words[part.own]] = self.marginals(emission, part)[0][part.own]
         return out
 
 
