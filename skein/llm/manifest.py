@@ -21,6 +21,8 @@ from skein.operators.files import with_row_index
 from skein.session import new_work_path
 
 FANOUT = 3
+# Names of groups that are sent to every task at most; more are joined by a shuffle.
+MAX_BROADCAST_GROUPS = 100_000
 PROOF_TYPE = "array<struct<left: binary, right: binary>>"
 
 
@@ -63,14 +65,13 @@ def _joined(slots: range) -> Column:
     return F.concat(F.unhex(F.lit("")), *[_digest(slot) for slot in slots])
 
 
-def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def _climb(nodes: DataFrame, widest: int) -> tuple[list[DataFrame], DataFrame]:
     """The parents of each level, and ``(tree, digest)`` of the last node of every tree.
 
     ``nodes`` has ``tree``, ``pos`` (place in its level, from 0), ``n`` (nodes of that
     level of the tree) and ``item``, a struct with the ``digest``.  A tree with one node
-    left hands it on (``alone``) until the largest tree is done.
+    left hands it on (``alone``) until the tree with the most leaves, ``widest``, is done.
     """
-    widest = nodes.agg(F.max("n")).first()[0] or 1
     levels = []
     while not levels or widest > 1:
         parents = _stored(
@@ -127,14 +128,18 @@ def build_manifest(docs: DataFrame, columns: list[str], group: str = "source",
                  F.struct(*[docs[c] for c in keep or [order]]).alias("row")).alias("item")),
         "manifest-leaves")
     ordered = with_row_index(leaves, ["tree", "place", "item.digest"], "index")
-    groups = ordered.groupBy("tree").agg(F.min("index").alias("first"), F.count("*").alias("n"))
+    groups = _stored(ordered.groupBy("tree").agg(
+        F.min("index").alias("first"), F.count("*").alias("n")), "manifest-groups")
+    n_groups, widest = groups.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
+    if n_groups <= MAX_BROADCAST_GROUPS:  # keeps the leaves of a large group apart
+        groups = F.broadcast(groups)
     levels, subroots = _climb(ordered.join(groups, "tree").select(
-        "tree", (F.col("index") - F.col("first")).alias("pos"), "n", "item"))
+        "tree", (F.col("index") - F.col("first")).alias("pos"), "n", "item"), widest)
 
     subroots = _stored(subroots, "manifest-subroots")
     top_levels, root = _climb(with_row_index(subroots, ["tree"], "pos").select(
         F.lit("").alias("tree"), "pos", F.lit(subroots.count()).alias("n"),
-        F.struct("digest", F.col("tree").alias("group")).alias("item")))
+        F.struct("digest", F.col("tree").alias("group")).alias("item")), n_groups)
     found = root.first()
     proofs = _descend(top_levels, root.withColumn("proof", F.array().cast(PROOF_TYPE)))
     proofs = _stored(proofs.select("item.group", "item.digest", "proof"), "manifest-proofs")
