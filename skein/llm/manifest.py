@@ -138,7 +138,7 @@ def build_manifest(docs: DataFrame, columns: list[str], group: str = "source",
 
     subroots = _stored(subroots, "manifest-subroots")
     top_levels, root = _climb(with_row_index(subroots, ["tree"], "pos").select(
-        F.lit("").alias("tree"), "pos", F.lit(subroots.count()).alias("n"),
+        F.lit("").alias("tree"), "pos", F.lit(n_groups).alias("n"),
         F.struct("digest", F.col("tree").alias("group")).alias("item")), n_groups)
     found = root.first()
     proofs = _descend(top_levels, root.withColumn("proof", F.array().cast(PROOF_TYPE)))
