@@ -2,12 +2,16 @@
 
     python -m skein list
     python -m skein word_count /data/tables --out /data/out/word_count [--format parquet]
+    python -m skein word_count --text corpus_lines=/data/texts --out /data/out/word_count
+    python -m skein stopword_filtered_word_count \\
+        --text corpus_lines=/data/texts --text stop_lines=/data/stop-lists
     python -m skein text_files_word_count /data/texts --out /data/out/word_count
     python -m skein merge_text_files /data/texts --out /data/out/merged
 
 ``--format kv`` writes the first two columns as ``key<TAB>value`` text files; the
-default writes Parquet.  Jobs over plain text take a folder of text files instead of tables;
-``merge_text_files`` writes text.  The session comes from ``spark-submit`` settings when run
+default writes Parquet.  With ``--text TABLE=FOLDER`` any job reads that table from a folder
+of plain text files; all its tables then come from such options.  ``text_files_...`` jobs take
+a folder of text files themselves and ``merge_text_files`` writes text.  The session comes from ``spark-submit`` settings when run
 there, so cluster settings such as ``spark.checkpoint.dir`` are respected.
 """
 
@@ -18,7 +22,8 @@ import inspect
 import sys
 
 from skein.plans import analytics, catalog, corpus, files, incremental, library, records, usercode
-from skein.session import build_session
+from skein.plans.ingest import ingest_text_folder
+from skein.session import build_session, new_work_path
 from skein.sources.textfiles import write_kv
 
 MODULES = (corpus, records, library, catalog, files, analytics, usercode, incremental)
@@ -42,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="skein")
     parser.add_argument("job")
     parser.add_argument("folder", nargs="?")
+    parser.add_argument("--text", action="append", default=[], metavar="TABLE=FOLDER")
     parser.add_argument("--out")
     parser.add_argument("--format", choices=["parquet", "kv"], default="parquet")
     parser.add_argument("--mode", default="errorifexists")
@@ -52,9 +58,14 @@ def main(argv: list[str] | None = None) -> int:
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in available or not args.folder:
-        parser.error(f"unknown job or missing folder; try: {sys.argv[0]} list")
+    if args.job not in available or bool(args.folder) == bool(args.text):
+        parser.error("name a job (see: python -m skein list) and either a folder or --text")
     spark = build_session(f"skein-{args.job}")
+    if args.text:
+        args.folder = new_work_path(spark, "text-tables")
+        for option in args.text:
+            table, _, texts = option.partition("=")
+            ingest_text_folder(spark, texts, args.folder, table)
     if args.job == "merge_text_files":
         if args.out is None:
             parser.error("merge_text_files needs --out")
