@@ -18,13 +18,11 @@ from skein.operators import words as W
 from skein.session import new_work_path
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import read_lines, read_table
+from skein.sources.text_lines import read_text_table
 from skein.sources.textfiles import (
-    MAX_RECORDS_PER_FILE,
     ensure_absent,
     profile_text_files,
     read_kv,
-    read_text_exact,
-    read_text_lines,
     write_kv,
     write_lines,
 )
@@ -93,46 +91,56 @@ def compact_small_files(spark: SparkSession, tables_dir: str, max_files: int = 1
                         out: str | None = None) -> DataFrame:
     """Rewrite every folder's lines into at most ``max_files`` text files, in order.
 
-    Lines get a global index in (folder, file_path, line_offset) order; each folder's
-    index range is cut into ``max_files`` equal buckets.  A range partitioning on
-    (folder, bucket) keeps every bucket in one task and numbers the tasks in bucket
-    order, so the part files of a folder sort in line order.  The job commit makes a
-    folder's files visible only once all are written.  Returns the folders read back:
+    The part files of a folder sort in line order.  The job commit makes a folder's files
+    visible only once all are written.  Returns the folders read back:
     ``folder``, ``seq`` (position in the folder) and ``line``.
     """
     root = out or new_work_path(spark, "compacted")
     lines = (read_lines(spark, tables_dir, "corpus_lines", ["line"])
              .select(folder_of("file_path").alias("folder"), "file_path", "line_offset", "line"))
-    indexed = FO.with_row_index(lines, ["folder", "file_path", "line_offset"], "__idx")
-    stats = indexed.groupBy("folder").agg(F.min("__idx").alias("__start"),
-                                          F.count(F.lit(1)).alias("__n"))
-    seq = F.col("__idx") - F.col("__start")
-    placed = (indexed.join(stats, "folder")
-              .select("folder", F.floor(seq * max_files / F.col("__n")).alias("__bucket"),
-                      seq.alias("__seq"), "line"))
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (placed.repartitionByRange(n_parts, "folder", "__bucket")
-     .sortWithinPartitions("folder", "__bucket", "__seq")
-     .select("folder", F.col("line").alias("value"))
-     .write.mode("errorifexists").partitionBy("folder").text(root))
-    return read_compacted(spark, root)
-
-
-def read_compacted(spark: SparkSession, root: str) -> DataFrame:
-    """Compacted folders in file order: ``folder``, ``seq`` and ``line``.
-
-    A line's ``seq`` is its index in its file plus the lines of the folder's earlier
-    files (few per folder, so that prefix sum is small).
+    _in_few_files(lines, ["folder"], max_files).write.mode("errorifexists").partitionBy(
+        "folder").text(root)
+    return read_merged(spark, root, "folder STRING")
+
+
+def _in_few_files(lines: DataFrame, groups: list[str], max_files: int) -> DataFrame:
+    """Lines (``value``) of each group in the order of files and offsets, dealt to at most
+    ``max_files`` tasks a group, by a single shuffle.
+
+    The byte at which a line stands in its group, files in order, tells its task; so only
+    the size of every file has to be known.
+    """
+    files = lines.groupBy(*groups, "file_path").agg(
+        F.max(F.col("line_offset") + F.octet_length("line") + 2).alias("__bytes"))
+    group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
+    before = group.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    places = files.select(
+        *groups, "file_path", F.coalesce(F.sum("__bytes").over(before), F.lit(0)).alias("__start"),
+        F.sum("__bytes").over(group).alias("__total"))
+    place = F.col("__start") + F.col("line_offset")
+    placed = lines.join(places, [*groups, "file_path"]).withColumn(
+        "__part", F.floor(place * max_files / F.col("__total")))
+    n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) if groups else max_files
+    return (placed.repartitionByRange(n_parts, *groups, "__part")
+            .sortWithinPartitions(*groups, "__part", "file_path", "line_offset")
+            .select(*groups, F.col("line").alias("value")))
+
+
+def read_merged(spark: SparkSession, root: str, partition_schema: str = "") -> DataFrame:
+    """Merged files read back: the group columns, ``seq`` and ``line``.
+
+    A line's ``seq`` is its number in its file plus the lines of the group's earlier
+    files (few per group, so that prefix sum is small).
     """
-    lines = read_text_exact(spark, root, "folder STRING").withColumnRenamed(
-        "file_path", "__file")
-    sizes = lines.groupBy("folder", "__file").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy("folder").orderBy("__file").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = sizes.select("folder", "__file",
+    lines = read_text_table(spark, root, as_written=True, partition_schema=partition_schema)
+    groups = [c.split()[0] for c in partition_schema.split(",") if c.strip()]
+    sizes = lines.groupBy(*groups, "file_path").agg(F.count(F.lit(1)).alias("__n"))
+    before = (Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))).orderBy(
+        "file_path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*groups, "file_path",
                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
-    return (lines.join(starts, ["folder", "__file"])
-            .select("folder", (F.col("__start") + F.col("line_index")).alias("seq"), "line"))
+    return (lines.join(starts, [*groups, "file_path"])
+            .select(*groups, (F.col("__start") + F.col("line_index")).alias("seq"), "line"))
 
 
 DAILY_TEXT_EXPORT_SQL = r"""
@@ -163,7 +171,7 @@ def daily_text_export(spark: SparkSession, tables_dir: str, out: str | None = No
     redo = lines.join(late, "day", "left_semi")
     write_lines(redo.hint("rebalance", "day"), root, "line", mode="overwrite",
                 partition_by=["day"])
-    return read_text_exact(spark, root, "day DATE").select("day", "line")
+    return read_text_table(spark, root, as_written=True, partition_schema="day DATE").select("day", "line")
 
 
 def kv_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -185,26 +193,12 @@ def sequence_file_roundtrip(spark: SparkSession, tables_dir: str,
 
 def merge_text_files(spark: SparkSession, paths: str | list[str], out: str,
                      num_files: int = 1) -> DataFrame:
-    """Merge the text files matching ``paths`` (a folder or glob) into at most
-    ``num_files`` files under ``out``, keeping file order and line order; returns the
-    merged lines read back with their position.  Line readers treat a byte order mark
-    at the start of an input file as an encoding mark and drop it."""
+    """Merge the text files under ``paths`` (folders or globs) into at most ``num_files``
+    files in the new folder ``out``, keeping file order and line order; returns the merged
+    lines read back with their position.  A byte order mark that opens a file is dropped."""
     ensure_absent(spark, out)
-    lines = read_text_lines(spark, paths)
-    indexed = FO.with_row_index(lines, ["file_path", "block_start", "scan_order"], "__idx")
-    total = indexed.select(F.count(F.lit(1))).scalar()
-    n_parts = max(1, num_files)
-    (indexed.withColumn("__bucket", F.floor(F.col("__idx") * n_parts / total))
-     .repartitionByRange(n_parts, "__bucket").sortWithinPartitions("__idx")
-     .select(F.col("line").alias("value"))
-     .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).text(out))
-    merged = read_text_exact(spark, out)
-    sizes = merged.groupBy("file_path").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("file_path", F.coalesce(F.sum("__n").over(before), F.lit(0))
-                          .alias("__start"))
-    return (merged.join(starts, "file_path")
-            .select((F.col("__start") + F.col("line_index")).alias("seq"), "line"))
+    _in_few_files(read_text_table(spark, paths), [], max(1, num_files)).write.text(out)
+    return read_merged(spark, out)
 
 
 def text_files_profile(spark: SparkSession, paths: str | list[str]) -> DataFrame:

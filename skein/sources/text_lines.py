@@ -9,7 +9,7 @@ never shuffled, and no file has to fit into one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +53,24 @@ def _single_lines(values: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 
 def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers lines that end in LF, CRLF or CR."""
+    return _number(batches, _single_lines)
+
+
+def _number_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers lines that end in LF."""
+    return _number(batches, lambda values: (
+        np.arange(len(values)), values,
+        pc.binary_length(values).to_numpy(zero_copy_only=False).astype(np.int64) + 1))
+
+
+def _number(batches: Iterator[pa.RecordBatch], cut: Callable) -> Iterator[pa.RecordBatch]:
     """Adds to each line its number and first byte within its split, and the next line's."""
     previous, number, offset = None, 0, 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows, lines, sizes = _single_lines(batch.column("value"))
+        rows, lines, sizes = cut(batch.column("value"))
         paths = batch.column("file_path").dictionary_encode().indices.to_numpy()[rows]
         starts = batch.column("split_start").to_numpy()[rows]
         new = np.ones(len(rows), bool)
@@ -80,26 +92,37 @@ def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_text_table(spark: SparkSession, paths: str | list[str],
-                    keep_marks: bool = False) -> DataFrame:
+                    as_written: bool = False, partition_schema: str = "") -> DataFrame:
     """Every line of the text files under ``paths``, however deep their folders:
     ``file_path``, ``file_mtime``, ``line_offset``, ``line_index`` and ``line``.
 
     Lines end in LF, CRLF or CR, which are not part of ``line``; nothing follows the last
     line end.  ``line_offset`` counts the bytes of the file before the line,
     ``line_index`` its lines.  A byte order mark that opens a file is no part of its first
-    line unless ``keep_marks`` is set, but its three bytes count for the lines after it.
-    In compressed files offsets are those of the text, and a mark is not noticed.  Lines
-    that end in CR alone are read together up to the next LF.
+    line, but its three bytes count for the lines after it.  In compressed files offsets
+    are those of the text, and a mark is not noticed.  Lines that end in CR alone are read
+    together up to the next LF.
+
+    ``as_written`` reads back what a writer of lines wrote: only LF ends a line, and a mark
+    that opens a file belongs to its first line.  ``partition_schema`` (like ``"day DATE"``)
+    adds the columns that folder names like ``day=2025-01-31`` hold.
     """
-    scanned = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
-               .text(paths).select(
+    reader = spark.read.option("lineSep", "\n")
+    extra = [c.split()[0] for c in partition_schema.split(",") if c.strip()]
+    if partition_schema:
+        reader = reader.schema(f"value STRING, {partition_schema}")
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
+    scanned = (reader.text(paths).select(
+                   *extra,
                    "_metadata.file_path", "_metadata.file_size",
                    F.col("_metadata.file_modification_time").alias("file_mtime"),
                    F.col("_metadata.file_block_start").alias("split_start"),
                    F.col("value").cast("binary").alias("value")))
     staged = new_work_path(spark, "text-lines")
-    scanned.mapInArrow(_number_lines, (
-        "file_path string, file_size bigint, file_mtime timestamp, split_start bigint, "
+    scanned.mapInArrow(_number_records if as_written else _number_lines, (
+        "".join(f"{c.strip()}, " for c in partition_schema.split(",") if c.strip())
+        + "file_path string, file_size bigint, file_mtime timestamp, split_start bigint, "
         "line_index bigint, line_offset bigint, next_offset bigint, value binary"
     )).write.parquet(staged)
     lines = spark.read.parquet(staged)
@@ -126,12 +149,13 @@ def read_text_table(spark: SparkSession, paths: str | list[str],
     first = (F.col("line_index") == 0) & (F.col("split_start") == 0)
     marked = F.coalesce("marked", F.lit(False))
     text = F.col("value").cast("string")
-    text = F.when(F.endswith(text, F.lit("\r")), F.substr(text, F.lit(1), F.length(text) - 1)
-                  ).otherwise(text)
-    if keep_marks:
+    if as_written:
         text = F.when(marked & first, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+    else:
+        text = F.when(F.endswith(text, F.lit("\r")), F.substr(
+            text, F.lit(1), F.length(text) - 1)).otherwise(text)
     return lines.join(moved, SPLIT, "left").select(
-        F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        *extra, F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
         "file_mtime",
         (F.col("line_offset") + F.coalesce("bytes_before", F.lit(0))
          + F.when(marked & ~first, 3).otherwise(0)).alias("line_offset"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.sources.folders import path_exists
+from skein.sources.text_lines import read_text_table
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str],
@@ -25,31 +26,6 @@ def read_text_lines(spark: SparkSession, paths: str | list[str],
     )
 
 
-# Records per written part file, which keeps every file small enough to be read back
-# whole (see read_text_exact).
-MAX_RECORDS_PER_FILE = 1_000_000
-
-
-def read_text_exact(spark: SparkSession, path: str, partition_schema: str = "") -> DataFrame:
-    """Lines of the text files under ``path`` exactly as written, with their order.
-
-    Line readers drop a UTF-8 byte order mark at the start of a file, which would lose
-    it from a first line that begins with one.  Here each file is read whole and split
-    at LF inside the JVM; a CR before it belongs to the line.  Returns ``file_path``,
-    ``line_index`` and ``line`` plus the partition columns in ``partition_schema``
-    (e.g. ``"day DATE"``).  Files must fit in one string, which the writers below
-    ensure by capping the records per file.
-    """
-    schema = "value STRING" + (f", {partition_schema}" if partition_schema else "")
-    raw = spark.read.schema(schema).text(path, wholetext=True)
-    extra = [c.strip().split()[0] for c in partition_schema.split(",") if c.strip()]
-    parts = F.split(F.col("value"), "\n", -1)
-    ends_open = ~F.col("value").endswith("\n") & (F.col("value") != "")
-    lines = F.slice(parts, 1, F.size(parts) - F.when(ends_open, 0).otherwise(1))
-    return raw.select(F.col("_metadata.file_path").alias("file_path"), *extra,
-                      F.posexplode(lines).alias("line_index", "line"))
-
-
 def profile_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Per text file under ``root`` (recursively): size, modification time, lines and
     empty lines, from the file source's metadata and one line scan."""
@@ -75,8 +51,7 @@ def read_documents(spark: SparkSession, paths: str | list[str],
 def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write one text line per row (no quoting or escaping is added)."""
-    writer = (df.select(*(partition_by or []), F.col(col).alias("value")).write.mode(mode)
-              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
+    writer = df.select(*(partition_by or []), F.col(col).alias("value")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.text(path)
@@ -101,8 +76,7 @@ def write_kv(df: DataFrame, path: str, key: str, value: str,
     The default mode refuses to start when the folder exists; pass ``"overwrite"``
     to replace it.
     """
-    (df.select(kv_line(F.col(key), F.col(value)).alias("value")).write.mode(mode)
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).text(path))
+    df.select(kv_line(F.col(key), F.col(value)).alias("value")).write.mode(mode).text(path)
 
 
 def split_first_tab(line: Column) -> tuple[Column, Column]:
@@ -120,7 +94,7 @@ def read_kv(spark: SparkSession, path: str, key: str = "word", value: str = "cnt
     ``on_error="fail"`` stops the job at a line without a tab or with a value that
     does not parse; ``"drop"`` skips such lines.
     """
-    raw = read_text_exact(spark, path).select(F.col("line").alias("value"))
+    raw = read_text_table(spark, path, as_written=True).select(F.col("line").alias("value"))
     k, v = split_first_tab(F.col("value"))
     typed = raw.select(k.alias(key), v.alias("__raw"), v.try_cast(value_type).alias(value))
     bad = F.col("__raw").isNull() | F.col(value).isNull()

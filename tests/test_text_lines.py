@@ -60,8 +60,10 @@ def test_offsets_hold_over_any_splits(spark, tmp_path, split_bytes):
         assert all(r.file_mtime for r in own)
 
 
-def test_marks_can_be_kept(spark, tmp_path):
-    (tmp_path / "a").write_bytes(MARK + MARK + b"x\ny\n")
-    (tmp_path / "b").write_bytes(b"z\n")
-    kept = read_text_table(spark, str(tmp_path), keep_marks=True).collect()
-    assert sorted(r.line for r in kept) == ["y", "z", "﻿﻿x"]
+def test_written_lines_come_back_as_they_were(spark, tmp_path):
+    (tmp_path / "day=2025-01-02").mkdir()
+    (tmp_path / "day=2025-01-02/a").write_bytes(MARK + MARK + b"x\r\r\ny\n")
+    (tmp_path / "day=2025-01-02/b").write_bytes(b"z\rz\n")
+    rows = read_text_table(spark, str(tmp_path), as_written=True, partition_schema="day DATE")
+    assert sorted((str(r.day), r.line_offset, r.line) for r in rows.collect()) == [
+        ("2025-01-02", 0, "z\rz"), ("2025-01-02", 0, "\ufeff\ufeffx\r\r"), ("2025-01-02", 10, "y")]
