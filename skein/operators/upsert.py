@@ -1,54 +1,53 @@
 """Keyed tables kept current by merging newly arrived files, each exactly once.
 
-A table lives in a folder of versions ``v=1``, ``v=2``, ..., each written by one Spark job
-from the version before and one batch of files.  Beside them, ``_consumed/v=N`` names the
-files that version N took in.  A version counts once its job has committed, so a stopped
-or retried merge starts again from the last committed version and the files that it and
-its predecessors have not consumed.
+A table is a :class:`~skein.operators.keyed_log.KeyedLog`: every merge adds one step with
+what its files change and rewrites nothing else.  Beside the steps, ``consumed/step=N``
+names the files that step N took in.  A step counts once its job has committed, so a
+stopped or retried merge goes on with the files that no committed step has consumed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.sources.folders import committed
+from skein.operators.keyed_log import KeyedLog
+from skein.session import new_work_path
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
-
-def new_files(spark: SparkSession, lines: DataFrame, root: str, version: int) -> DataFrame:
-    """``(file_path, file_mtime)`` of the files that no version up to ``version`` holds."""
-    files = lines.groupBy("file_path").agg(F.max("file_mtime").alias("file_mtime"))
-    if not version:
+def new_files(lines: DataFrame, table: KeyedLog) -> DataFrame:
+    """The files that no step of the table has taken in, with their first and last time."""
+    files = lines.groupBy("file_path").agg(F.min("file_mtime").alias("first"),
+                                           F.max("file_mtime").alias("last"))
+    done = table.last_step()
+    if done is None:
         return files
-    done = spark.read.parquet(f"{root}/_consumed").where(F.col("v") <= version)
-    return files.join(done.select("file_path"), "file_path", "left_anti")
+    taken = (lines.sparkSession.read.schema("file_path STRING, step INT")
+             .parquet(f"{table.root}/consumed").where(F.col("step") <= done))
+    return files.join(taken.select("file_path"), "file_path", "left_anti")
 
 
-def merge_new_files(spark: SparkSession, lines: DataFrame, root: str, merge: Merge,
-                    unit: str = "quarter") -> DataFrame | None:
-    """Bring the table at ``root`` up to date with ``lines`` and return it.
+def merge_new_files(lines: DataFrame, table: KeyedLog, changes: Callable[[DataFrame], DataFrame],
+                    unit: str = "quarter") -> DataFrame:
+    """Bring a table up to date with ``lines`` and return its current rows.
 
-    Files not yet consumed are merged in batches, one for each ``unit`` of file time, in
-    time order, however old they are.  ``merge(current, batch)`` returns the next version
-    from the current one (None at first) and the lines of a batch.  Without any file
-    there is no table: None.
+    Files not yet taken in are merged in batches, one for each ``unit`` of file time, in
+    time order, however old they are.  ``changes(batch)`` turns the lines of a batch into
+    rows of the table.  New files are looked for once, from two columns; a batch then
+    reads only lines of its own time.
     """
-    root = root.rstrip("/")
-    version = max(committed(spark, root, "v"), default=0)
-    period = F.date_trunc(unit, "file_mtime")
-    start = version
-    periods = (new_files(spark, lines, root, start).select(period.alias("p")).distinct()
-               .orderBy("p").collect())
-    for (p,) in periods:
-        taken = f"{root}/_consumed/v={version + 1}"
-        (new_files(spark, lines, root, start).where(period.eqNullSafe(F.lit(p)))
-         .select("file_path").write.mode("overwrite").parquet(taken))
-        batch = lines.join(spark.read.parquet(taken), "file_path", "left_semi")
-        current = spark.read.parquet(f"{root}/v={version}") if version else None
-        merge(current, batch).write.mode("overwrite").parquet(f"{root}/v={version + 1}")
-        version += 1
-    return spark.read.parquet(f"{root}/v={version}") if version else None
+    spark = lines.sparkSession
+    found = new_work_path(spark, "new-files")
+    new_files(lines, table).withColumn("period", F.date_trunc(unit, "last")).write.parquet(found)
+    files = spark.read.schema(
+        "file_path STRING, first TIMESTAMP, last TIMESTAMP, period TIMESTAMP").parquet(found)
+    periods = files.groupBy("period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    last = table.last_step()
+    for step, p in enumerate(periods.orderBy("period").collect(), 0 if last is None else last + 1):
+        own = files.where(F.col("period").eqNullSafe(F.lit(p.period))).select("file_path")
+        own.write.mode("overwrite").parquet(f"{table.root}/consumed/step={step}")
+        batch = lines.where(F.col("file_mtime").between(p.first, p.last))
+        table.add(step, changes(batch.join(own, "file_path", "left_semi")))
+    return table.rows()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import words as W
+from skein.operators.keyed_log import KeyedLog
 from skein.operators.records import latest_by, member_parse, valid
 from skein.operators.upsert import merge_new_files
 from skein.session import new_work_path
@@ -24,19 +25,12 @@ def incremental_word_count_upsert(spark: SparkSession, tables_dir: str,
                                   unit: str = "quarter") -> DataFrame:
     """A running ``(word, cnt)`` table: the counts of each batch of new files are added to
     it by word."""
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        counts = W.word_count(distinct_lines(batch.select("file_path", "line_offset", "line")))
-        if current is None:
-            return counts
-        return (current.unionByName(counts).groupBy("word")
-                .agg(F.sum("cnt").alias("cnt")))
-
+    counts = KeyedLog(spark, table or new_work_path(spark, "word-count-table"),
+                      "word STRING, cnt BIGINT", "word",
+                      lambda rows: rows.groupBy("word").agg(F.sum("cnt").alias("cnt")))
     lines = read_table(spark, tables_dir, "corpus_lines").select(*COLUMNS)
-    result = merge_new_files(spark, lines, table or new_work_path(spark, "word-count-table"),
-                             merge, unit)
-    if result is None:
-        return spark.createDataFrame([], "word STRING, cnt BIGINT")
-    return result.select("word", "cnt")
+    return merge_new_files(lines, counts, lambda batch: W.word_count(
+        distinct_lines(batch.select("file_path", "line_offset", "line"))), unit)
 
 
 MEMBER_LATEST_UPSERT_SQL = r"""
@@ -57,22 +51,22 @@ def member_latest_upsert(spark: SparkSession, tables_dir: str, table: str | None
                          unit: str = "quarter") -> DataFrame:
     """Current members keyed by person_id; each batch of new member files is merged so the
     last-arrived record wins.  Merging a batch again changes nothing."""
-    members = ("person_id STRING, first_name STRING, last_name STRING, age STRING, "
-               "major STRING, updated_at TIMESTAMP")
+    columns = ["person_id", "first_name", "last_name", "age", "major", "updated_at"]
     order = ["updated_at", "src_path", "src_offset", "src_position"]
-    values = ["first_name", "last_name", "age", "major", *order]
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        records = valid(member_parse(batch.distinct())).select(
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_by(rows, "person_id", columns[1:5] + order, order)
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return latest(valid(member_parse(batch.distinct())).select(
             "person_id", "first_name", "last_name", F.col("age_text").alias("age"), "major",
             F.col("file_mtime").alias("updated_at"), F.col("file_path").alias("src_path"),
-            F.col("line_offset").alias("src_offset"), F.col("position").alias("src_position"))
-        both = records if current is None else current.unionByName(records)
-        return latest_by(both, "person_id", values, order)
+            F.col("line_offset").alias("src_offset"), F.col("position").alias("src_position")))
 
+    members = KeyedLog(
+        spark, table or new_work_path(spark, "member-table"),
+        "person_id STRING, first_name STRING, last_name STRING, age STRING, major STRING, "
+        "updated_at TIMESTAMP, src_path STRING, src_offset BIGINT, src_position INT",
+        "person_id", latest)
     lines = read_table(spark, tables_dir, "member_lines").select(*COLUMNS)
-    result = merge_new_files(spark, lines, table or new_work_path(spark, "member-table"),
-                             merge, unit)
-    if result is None:
-        return spark.createDataFrame([], members)
-    return result.select("person_id", "first_name", "last_name", "age", "major", "updated_at")
+    return merge_new_files(lines, members, changes, unit).select(columns)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skein.functions.paths import utc_date, utc_midnight
 from skein.functions.text import tokens
+from skein.operators.keyed_log import KeyedLog
 from skein.operators.records import ARRIVAL, loan_parse
 from skein.sources.folders import committed
 from skein.sources.tables import LINE_SCHEMA
@@ -20,36 +23,53 @@ def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
                 text: bool = False) -> DataFrame:
     """New files of ``landing`` as a stream of lines, oldest files first.
 
-    The files hold parsed lines as Parquet or, with ``text``, are plain text files; then
-    ``line_offset`` only tells the lines of one read apart.
+    The files hold parsed lines as Parquet or, with ``text``, are plain text files, whose
+    lines have no ``line_offset``.
     """
-    reader = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("maxFileAge", MAX_FILE_AGE))
     if text:
-        return reader.text(landing).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("file_mtime"),
-            (F.col("_metadata.file_block_start") + F.monotonically_increasing_id())
-            .alias("line_offset"), F.col("value").alias("line"))
-    return reader.schema(LINE_SCHEMA).parquet(landing).select(
-        "file_path", "file_mtime", "line_offset", "line")
+        return text_stream(spark, landing, max_files_per_trigger)
+    return (_file_stream(spark, max_files_per_trigger).schema(LINE_SCHEMA).parquet(landing)
+            .select("file_path", "file_mtime", "line_offset", "line"))
+
+
+def _file_stream(spark: SparkSession, max_files_per_trigger: int) -> DataStreamReader:
+    return (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", MAX_FILE_AGE))
+
+
+def text_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Lines of new text files anywhere below ``landing``, with the first byte of the split
+    of the file that they were read from."""
+    path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return (_file_stream(spark, max_files_per_trigger).option("recursiveFileLookup", "true")
+            .text(landing).select(
+                F.url_decode(path).alias("file_path"),
+                F.col("_metadata.file_modification_time").alias("file_mtime"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.col("value").alias("line")))
 
 
-def undelivered(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
-    """The distinct lines of a micro-batch that no earlier one has brought.
+def new_lines_to(use: Callable[[DataFrame, int], None], ledger: str) -> Callable:
+    """A sink that hands ``use`` the distinct lines of each micro-batch that no earlier one
+    has brought.
 
     The ledger holds the file and offset of every line taken, so a line delivered again is
     recognised at any time, whatever its age, and the lines of a file may arrive in any
-    order and in any parts.  A retried micro-batch writes its entry anew.
+    order and in any parts.  It is spread over buckets by file, and a micro-batch reads only
+    those of its own files.  A retried micro-batch writes its entry anew.
     """
-    spark = batch.sparkSession
-    lines = batch.distinct()
-    if any(b < batch_id for b in committed(spark, ledger, "batch")):
-        seen = spark.read.parquet(ledger).where(F.col("batch") < batch_id)
-        lines = lines.join(seen, ["file_path", "line_offset"], "left_anti").select(batch.columns)
-    (lines.select("file_path", "line_offset")
-     .write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}"))
-    return lines
+    def write(batch: DataFrame, batch_id: int) -> None:
+        taken = KeyedLog(batch.sparkSession, ledger, "file_path STRING, line_offset BIGINT",
+                         "file_path", lambda rows: rows)
+        lines = batch.distinct()
+        if batch_id:
+            seen = taken.rows(batch_id, taken.buckets_of(batch))
+            lines = lines.join(seen, ["file_path", "line_offset"], "left_anti")
+        lines = lines.select(batch.columns).persist()
+        taken.add(batch_id, lines.select("file_path", "line_offset"))
+        use(lines, batch_id)
+        lines.unpersist()
+    return write
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -119,7 +139,7 @@ def latest_from_log(spark: SparkSession, out: str, key: list[str], schema: str,
     return current
 
 
-def _each_batch(lines: DataFrame, checkpoint: str, write) -> None:
+def each_batch(lines: DataFrame, checkpoint: str, write) -> None:
     """Run ``write(batch, batch_id)`` for every micro-batch until the input is drained."""
     _drain(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
            .trigger(availableNow=True).start())
@@ -135,12 +155,12 @@ def word_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: s
     """
     save = _update_log(out, ["word"], compact_every, total="cnt")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = batch if text else undelivered(batch, batch_id, f"{out}/ledger")
+    def write(lines: DataFrame, batch_id: int) -> None:
         save(lines.select(F.explode(tokens("line")).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), batch_id)
 
-    _each_batch(line_stream(spark, landing, max_files_per_trigger, text), checkpoint, write)
+    each_batch(line_stream(spark, landing, max_files_per_trigger, text), checkpoint,
+               write if text else new_lines_to(write, f"{out}/ledger"))
     return latest_from_log(spark, out, ["word"], "word STRING, cnt BIGINT", total="cnt")
 
 
@@ -199,11 +219,11 @@ def exactly_once_ingest(spark: SparkSession, landing: str, checkpoint: str, tabl
     Each micro-batch writes the lines that no earlier one brought to a folder of its own,
     which a retry replaces, so a restart neither skips nor repeats a line.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (undelivered(batch, batch_id, f"{table}/_ledger").write.mode("overwrite")
-         .parquet(f"{table}/batch={batch_id}"))
+    def write(lines: DataFrame, batch_id: int) -> None:
+        lines.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    _each_batch(line_stream(spark, landing, max_files_per_trigger), checkpoint, write)
+    each_batch(line_stream(spark, landing, max_files_per_trigger), checkpoint,
+               new_lines_to(write, f"{table}/_ledger"))
     columns = ["file_path", "line_offset", "file_mtime", "line"]
     if not committed(spark, table, "batch"):
         return spark.createDataFrame([], LINE_SCHEMA).select(*columns)
@@ -217,11 +237,12 @@ def arrivals_per_hour_stream(spark: SparkSession, landing: str, checkpoint: str,
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("file_mtime") / 3600) * 3600)
     save = _update_log(out, ["hour", "file_path"], total="n_lines")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        save(undelivered(batch, batch_id, f"{out}/ledger").groupBy(hour.alias("hour"), "file_path")
+    def write(lines: DataFrame, batch_id: int) -> None:
+        save(lines.groupBy(hour.alias("hour"), "file_path")
              .agg(F.count(F.lit(1)).alias("n_lines")), batch_id)
 
-    _each_batch(line_stream(spark, landing, max_files_per_trigger), checkpoint, write)
+    each_batch(line_stream(spark, landing, max_files_per_trigger), checkpoint,
+               new_lines_to(write, f"{out}/ledger"))
     files = latest_from_log(spark, out, ["hour", "file_path"],
                             "hour TIMESTAMP, file_path STRING, n_lines BIGINT", total="n_lines")
     return files.groupBy("hour").agg(F.count(F.lit(1)).alias("n_files"),

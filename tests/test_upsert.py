@@ -4,7 +4,9 @@ The rows are made up for the test."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from skein.operators.keyed_log import KeyedLog
 from skein.operators.upsert import merge_new_files
 from skein.plans import incremental
 from tests.helpers import lines_of, write_line_table
@@ -45,22 +47,46 @@ def test_later_members_replace_earlier_ones(spark, tmp_path):
 
 
 def test_a_stopped_merge_goes_on_where_it_stopped(spark, tmp_path):
+    schema = "file_path STRING, file_mtime TIMESTAMP, line_offset BIGINT, line STRING"
     rows = [("/a", _day("2025-01-01"), 0, "a"), ("/b", _day("2025-02-01"), 0, "b")]
-    lines = spark.createDataFrame(rows, "file_path STRING, file_mtime TIMESTAMP, "
-                                  "line_offset BIGINT, line STRING")
+    lines = spark.createDataFrame(rows, schema)
+    table = KeyedLog(spark, str(tmp_path / "t"), schema, "line", lambda rows: rows)
     merged = []
 
-    def merge(current, batch):
+    def changes(batch):
         merged.append(batch.first().line)
         if merged == ["a", "b"]:
             raise RuntimeError("stopped")
-        return batch if current is None else current.unionByName(batch)
+        return batch.select("file_path", "file_mtime", "line_offset", "line")
 
     with pytest.raises(RuntimeError):
-        merge_new_files(spark, lines, str(tmp_path / "t"), merge, "month")
-    got = merge_new_files(spark, lines, str(tmp_path / "t"), merge, "month")
+        merge_new_files(lines, table, changes, "month")
+    got = merge_new_files(lines, table, changes, "month")
     assert merged == ["a", "b", "b"]
     assert sorted(r.line for r in got.collect()) == ["a", "b"]
+    assert merge_new_files(lines, table, changes, "month").count() == 2 and len(merged) == 3
+
+
+def test_a_small_change_touches_few_files(spark, tmp_path):
+    """Keys 0 to 999, then one key more often; sums are folded every third step."""
+    table = KeyedLog(spark, str(tmp_path / "t"), "k BIGINT, n BIGINT", "k",
+                     lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), fold_every=3)
+    table.add(0, spark.range(1000).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("n")))
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("*.parquet")}
+    one = spark.createDataFrame([(7, 5)], "k BIGINT, n BIGINT")
+    table.add(1, one)
+    table.add(1, one)  # repeated after a stop: replaces the step
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("*.parquet")}
+    assert len(after) == len(before) + 1 and before.items() <= after.items()
+    bucket = table.buckets_of(one)
+    found = table.rows(buckets=bucket)
+    assert dict(map(tuple, found.where("k = 7").collect())) == {7: 6}
+    assert 0 < found.count() < 200
+    table.add(2, one)
+    assert (tmp_path / "t/folded/step=2").exists()
+    got = dict(map(tuple, table.rows().collect()))
+    assert len(got) == 1000 and got[7] == 11 and sum(got.values()) == 1010
+    assert dict(map(tuple, table.rows(before=2).collect()))[7] == 6
 
 
 def test_result_does_not_depend_on_batch_boundaries(spark, tables):
