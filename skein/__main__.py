@@ -21,12 +21,22 @@ import argparse
 import inspect
 import sys
 
-from skein.plans import analytics, catalog, corpus, files, incremental, library, records, usercode
+from skein.plans import (
+    analytics,
+    catalog,
+    corpus,
+    files,
+    incremental,
+    library,
+    library_tables,
+    records,
+    usercode,
+)
 from skein.plans.ingest import ingest_text_folder
 from skein.session import build_session, new_work_path
 from skein.sources.textfiles import write_kv
 
-MODULES = (corpus, records, library, catalog, files, analytics, usercode, incremental)
+MODULES = (corpus, records, library, library_tables, catalog, files, analytics, usercode, incremental)
 
 
 def jobs() -> dict:

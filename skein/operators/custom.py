@@ -13,6 +13,7 @@ from typing import Any, Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,7 +75,8 @@ def reduce_groups(df: DataFrame, key: str | list[str],
                   fn: Callable[[tuple, Iterator[dict]], Iterable[tuple]],
                   schema: StructType | str,
                   combine: Callable[[tuple, Iterator[dict]], Iterable[tuple]] | None = None,
-                  combine_schema: StructType | str | None = None) -> DataFrame:
+                  combine_schema: StructType | str | None = None,
+                  order: list[str] | None = None) -> DataFrame:
     """Apply ``fn(key, rows)`` to every key group; it yields zero or more output tuples.
 
     Rows are hash-partitioned by key and sorted within each task, and one Python call
@@ -82,7 +84,8 @@ def reduce_groups(df: DataFrame, key: str | list[str],
     never held in memory.  ``combine`` (same signature, output in ``combine_schema``,
     which must keep the key columns) first runs on each task's sorted input before the
     shuffle, like a combiner, so a key holding a large share of all rows arrives as
-    one pre-reduced row per task.
+    one pre-reduced row per task.  With ``order`` the rows of a group come in ascending
+    order of those columns (NULL first), also by the shuffle's sort, not in memory.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if combine is not None:
@@ -90,7 +93,7 @@ def reduce_groups(df: DataFrame, key: str | list[str],
         df = df.sortWithinPartitions(*keys).mapInArrow(
             _sorted_runs(keys, combine, cschema), cschema)
     out_schema = _schema_of(df, schema)
-    return (df.repartition(*keys).sortWithinPartitions(*keys)
+    return (df.repartition(*keys).sortWithinPartitions(*keys, *(order or []))
             .mapInArrow(_sorted_runs(keys, fn, out_schema), out_schema))
 
 
@@ -107,9 +110,25 @@ def broadcast_side(spark: SparkSession, df: DataFrame, column: str,
     return spark.sparkContext.broadcast(frozenset(r[0] for r in rows))
 
 
+def flat_map_with_side(df: DataFrame, side: DataFrame, key: str, fn: RowFn,
+                       schema: StructType | str) -> DataFrame:
+    """Apply ``fn(row, entries)`` to every row of ``df``, with the rows of ``side`` that
+    share its ``key`` as a list of dicts (empty without a match, or where the key is NULL).
+
+    Rows and side data are brought together by a join, so the side data may be of any
+    size; only the entries of one key have to fit into memory.
+    """
+    entries = side.groupBy(key).agg(F.collect_list(F.struct(*side.columns)).alias("__entries"))
+
+    def call(row: dict, _) -> Iterable[tuple]:
+        return fn(row, row.pop("__entries") or [])
+
+    return flat_map(df.join(entries, key, "left"), call, schema)
+
+
 def pipe_rows(df: DataFrame, command: str, schema: str,
               key: str | None = None, distribute: bool = True,
-              files: Iterable[str] = ()) -> DataFrame:
+              files: Iterable[str] = (), null: str = "\u0001") -> DataFrame:
     """Stream rows through an external program as tab-separated lines.
 
     Each task starts ``command``, writes its rows to the program's stdin (fields
@@ -120,8 +139,8 @@ def pipe_rows(df: DataFrame, command: str, schema: str,
     reducer that way is a combiner, which shrinks every key to one line per task before
     the shuffle.  A non-zero exit status fails the task.
 
-    NULL is written as the control character U+0001 and read back from it, so every
-    other text, ``\\N`` included, passes unchanged.  ``files`` are shipped to all workers;
+    NULL is written as the single character ``null`` and read back from it, so every
+    other text, ``\\N`` included, passes unchanged; choose one that no field consists of.  ``files`` are shipped to all workers;
     ``command`` calls them by their bare names.
     """
     for path in files:
@@ -136,7 +155,8 @@ def pipe_rows(df: DataFrame, command: str, schema: str,
         source = f"(SELECT * FROM {view} SORT BY `{key}`)"
     cols = ", ".join(f"`{c}`" for c in df.columns)
     quoted = command.replace("'", "\\'")
-    row_format = r"ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t' NULL DEFINED AS '\u0001'"
+    row_format = (r"ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t' NULL DEFINED AS "
+                  rf"'\u{ord(null):04x}'")
     return df.sparkSession.sql(
         f"SELECT TRANSFORM({cols}) {row_format} USING '{quoted}' AS ({schema}) {row_format} "
         f"FROM {source} AS piped")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from skein.functions.paths import utc_midnight_micros
 from skein.functions.records import dmy_date_class, field
 from skein.operators.joins import lookup_join
+from skein.operators.pairs import common_counts
 from skein.operators.records import (
     explode_records,
     latest_by,
@@ -22,6 +24,7 @@ from skein.operators.records import (
     quarantine,
     valid,
 )
+from skein.session import new_work_path
 from skein.sources.tables import read_lines
 from skein.sources.textfiles import kv_line
 
@@ -380,3 +383,24 @@ def late_loan_arrivals(spark: SparkSession, tables_dir: str, days: int = 2) -> D
             .select("loan_id", "person_id", "loan_date", "arrived_at",
                     (micros / 8.64e10).alias("delay_days"))
             .where(F.col("delay_days") > days))
+
+
+READERS_ALSO_BORROWED_SQL = "WITH " + _RECORDS + """,
+taken AS (SELECT DISTINCT person_id, title FROM loans)
+SELECT a.title, b.title AS other_title, count(*)::BIGINT AS n_common
+FROM taken a JOIN taken b ON a.person_id = b.person_id AND a.title <> b.title
+GROUP BY a.title, b.title
+QUALIFY row_number() OVER (PARTITION BY a.title ORDER BY count(*) DESC, b.title) <= 10
+"""
+
+
+def readers_also_borrowed(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every title the ``k`` other titles that most of its borrowers also borrowed;
+    equally common ones in alphabetical order."""
+    taken = latest_loans(spark, tables_dir).select("person_id", "title").distinct()
+    path = new_work_path(spark, "titles-taken")  # read three times
+    taken.write.parquet(path)
+    common = common_counts(spark.read.parquet(path), "person_id", "title")
+    order = Window.partitionBy("item").orderBy(F.desc("n_common"), "other")
+    return (common.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+            .select(F.col("item").alias("title"), F.col("other").alias("other_title"), "n_common"))

@@ -3,7 +3,16 @@ SQL over the same tables, at two scales and on the copy with odd rows."""
 
 import pytest
 
-from skein.plans import catalog, corpus, files, incremental, library, records, usercode
+from skein.plans import (
+    catalog,
+    corpus,
+    files,
+    incremental,
+    library,
+    library_tables,
+    records,
+    usercode,
+)
 from tests.conftest import duck
 from tests.helpers import rows_of_pandas, rows_of_spark, same_rows
 
@@ -64,6 +73,14 @@ CASES = {
     "loan_date_quality": (library.loan_date_quality, library.LOAN_DATE_QUALITY_SQL, False),
     "member_age_quality": (library.member_age_quality, library.MEMBER_AGE_QUALITY_SQL, False),
     "late_loan_arrivals": (library.late_loan_arrivals, library.LATE_LOAN_ARRIVALS_SQL, False),
+    "readers_also_borrowed": (library.readers_also_borrowed,
+                              library.READERS_ALSO_BORROWED_SQL, False),
+    "library_tables_load": (library_tables.library_tables_load,
+                            library_tables.LIBRARY_TABLES_LOAD_SQL, False),
+    "borrower_loan_streaks": (usercode.borrower_loan_streaks,
+                              usercode.BORROWER_LOAN_STREAKS_SQL, False),
+    "record_field_profile": (usercode.record_field_profile,
+                             usercode.RECORD_FIELD_PROFILE_SQL, False),
     "count_file_quality": (records.count_file_quality, records.COUNT_FILE_QUALITY_SQL, False),
     "recursive_listing": (catalog.recursive_listing, catalog.RECURSIVE_LISTING_SQL, True),
     "storage_by_folder": (catalog.storage_by_folder, catalog.STORAGE_BY_FOLDER_SQL, False),
