@@ -247,6 +247,41 @@ def test_shared_passages_are_found_and_nothing_else(make_docs, corpus):
         assert (one & two).total() >= 0.75 * one.total()
 
 
+def _found_pairs(make_docs, texts, pairs):
+    rows = passage_chains.shared_passages(make_docs(list(enumerate(texts)))).collect()
+    found = {frozenset((r.doc_id, r.other_doc_id)) for r in rows}
+    return sum(frozenset(p) in found for p in pairs)
+
+
+def test_passages_are_found_whatever_texts_hold_their_parts(make_docs):
+    texts, pairs = [], []
+    for k in range(40):
+        words = prose(3000 + k, 70).split()
+        passage = " ".join(words)
+        texts += [prose(k, 50) + passage + " " + prose(100 + k, 50),
+                  prose(200 + k, 40) + passage + " " + prose(300 + k, 60)]
+        pairs.append((len(texts) - 2, len(texts) - 1))
+        for part in range(0, 70, 14):
+            texts += [prose(1000 * j + 7 * k + part, 30) + " ".join(words[part:part + 14]) + " "
+                      + prose(1000 * j + 7 * k + part + 1, 30) for j in range(5, 9)]
+    assert _found_pairs(make_docs, texts, pairs) >= 0.95 * len(pairs)
+
+
+@pytest.mark.parametrize("edits", [4, 8, 12])
+def test_edited_passages_are_found(make_docs, edits):
+    texts, pairs = [], []
+    rng = random.Random(edits)
+    for k in range(80):
+        words = prose(4000 + k, 80).split()
+        changed = list(words)
+        for i in rng.sample(range(80), edits):
+            changed[i] = f"edit{rng.random()}"[2:9]
+        texts += [prose(k, 50) + " ".join(words) + " " + prose(100 + k, 50),
+                  prose(200 + k, 40) + " ".join(changed) + " " + prose(300 + k, 60)]
+        pairs.append((2 * k, 2 * k + 1))
+    assert _found_pairs(make_docs, texts, pairs) >= 0.9 * len(pairs)
+
+
 def test_infix_edit_distance():
     rng = random.Random(2)
     for _ in range(200):
