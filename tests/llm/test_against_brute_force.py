@@ -275,7 +275,7 @@ def test_edited_passages_are_found(make_docs, edits):
         words = prose(4000 + k, 80).split()
         changed = list(words)
         for i in rng.sample(range(80), edits):
-            changed[i] = f"edit{rng.random()}"[2:9]
+            changed[i] = f"edit{rng.randint(0, 10**6)}"
         texts += [prose(k, 50) + " ".join(words) + " " + prose(100 + k, 50),
                   prose(200 + k, 40) + " ".join(changed) + " " + prose(300 + k, 60)]
         pairs.append((2 * k, 2 * k + 1))
