@@ -31,12 +31,14 @@ from skein.plans import (
     library_tables,
     records,
     usercode,
+    vocabulary,
 )
 from skein.plans.ingest import ingest_text_folder
 from skein.session import build_session, new_work_path
 from skein.sources.textfiles import write_kv
 
-MODULES = (corpus, records, library, library_tables, catalog, files, analytics, usercode, incremental)
+MODULES = (corpus, vocabulary, records, library, library_tables, catalog, files, analytics,
+           usercode, incremental)
 
 
 def jobs() -> dict:

@@ -104,6 +104,8 @@ CASES = {
     "script_word_count": (usercode.script_word_count, usercode.SCRIPT_WORD_COUNT_SQL, False),
     "incremental_word_count_upsert": (incremental.incremental_word_count_upsert,
                                       corpus.WORD_COUNT_SQL, False),
+    "student_name_history": (incremental.student_name_history,
+                             incremental.STUDENT_NAME_HISTORY_SQL, False),
     "member_latest_upsert": (incremental.member_latest_upsert,
                              incremental.MEMBER_LATEST_UPSERT_SQL, False),
 }
