@@ -82,6 +82,22 @@ USES = [
     (r"{0}", 0.7),
 ]
 
+# Sentences of the license texts themselves: label, keyword, pattern, confidence.
+SENTENCES = [
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining", 0.95),
+    ("bsl-1.0", "hereby", r"permission is hereby granted free of charge to any person or "
+                          r"organization obtaining", 0.95),
+    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived", 0.9),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms", 0.9),
+    ("isc", "granted", r"software for any purpose with or without fee is hereby granted", 0.9),
+    ("lgpl", "redistribute", r"this library is free software you can redistribute it", 0.9),
+    ("gpl", "redistribute", r"(?:this program )?is free software you can redistribute it", 0.9),
+    ("zlib", "misrepresented", r"origin of this software must not be misrepresented", 0.9),
+    ("unlicense", "unencumbered", r"free and unencumbered software", 0.95),
+    ("apache-2.0", "irrevocable", r"perpetual worldwide non exclusive no charge royalty free "
+                                  r"irrevocable copyright license", 0.9),
+]
+
 # Notices that name no license: label, keyword, pattern, confidence.
 NOTICES = [
     ("all-rights-reserved", "reserved", r"all rights reserved", 0.9),
@@ -95,11 +111,11 @@ NOTICES = [
 
 def default_rules() -> list[tuple[int, str, str, str, float]]:
     """``(priority, label, keyword, pattern, confidence)``: every license in every use,
-    then the other notices.  Names come before uses, so that a more exact name wins."""
+    then sentences of their texts and other notices.  Names come before uses, so that a more exact name wins."""
     named = [(label, word, use.format(f"(?:{name})"), confidence)
              for label, word, name in LICENSES for use, confidence in USES]
     return [(i, label, word, rf"\b{pattern}\b", confidence)
-            for i, (label, word, pattern, confidence) in enumerate(named + NOTICES)]
+            for i, (label, word, pattern, confidence) in enumerate(named + SENTENCES + NOTICES)]
 
 
 def _words_before(text: Column, position: Column) -> Column:

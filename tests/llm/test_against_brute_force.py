@@ -130,6 +130,26 @@ def test_every_license_name_is_found_in_every_use(make_docs):
     assert [d.start for d in got[50]] == [1, 5] and got[51] == []
 
 
+def test_license_texts_are_known_without_a_name(make_docs):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization\n"
+        "obtaining a copy": "bsl-1.0",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "names of its contributors may be used to endorse or promote products\n * derived": "bsd-3-clause",
+        "and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This library is free software; you can redistribute it and/or": "lgpl",
+        "This program is free software: you can redistribute it and/or": "gpl",
+        "1. The origin of this software must not be misrepresented;": "zlib",
+        "This is free and unencumbered software released": "unlicense",
+        "a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable\n"
+        "copyright license to reproduce": "apache-2.0"}
+    docs = make_docs([(i, f"some words. {text} more words") for i, text in enumerate(texts, 1)])
+    got = {r.doc_id: {d.label for d in r.detections}
+           for r in licenses.scan_licenses(docs, {"x": "x"}).collect()}
+    assert got == {i: {label} for i, label in enumerate(texts.values(), 1)}
+
+
 def test_text_measures(make_docs, odd_pairs, corpus):
     pairs = odd_pairs + corpus + [(90, "a b c a b c\na b c\n\na b c x"), (91, "s s s s"), (92, "a b")]
     token = re.compile(r"[^\x20\x09-\x0D]+")
