@@ -93,7 +93,9 @@ def reduce_groups(df: DataFrame, key: str | list[str],
         df = df.sortWithinPartitions(*keys).mapInArrow(
             _sorted_runs(keys, combine, cschema), cschema)
     out_schema = _schema_of(df, schema)
-    return (df.repartition(*keys).sortWithinPartitions(*keys, *(order or []))
+    # By a hash of the keys: a plain repartition by keys is dropped after a join on them,
+    # whose partitions adaptive execution may then split.
+    return (df.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *(order or []))
             .mapInArrow(_sorted_runs(keys, fn, out_schema), out_schema))
 
 
@@ -150,7 +152,7 @@ def pipe_rows(df: DataFrame, command: str, schema: str,
     if key is None:
         source = view
     elif distribute:
-        source = f"(SELECT * FROM {view} DISTRIBUTE BY `{key}` SORT BY `{key}`)"
+        source = f"(SELECT * FROM {view} DISTRIBUTE BY xxhash64(`{key}`) SORT BY `{key}`)"
     else:
         source = f"(SELECT * FROM {view} SORT BY `{key}`)"
     cols = ", ".join(f"`{c}`" for c in df.columns)
