@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.columns import let, total
+from skein.session import new_work_path
 
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -134,10 +135,18 @@ def failed(min_words: int = MIN_WORDS, max_repeated: float = MAX_REPEATED) -> Co
 
 
 def _judged(docs: DataFrame, host: str, text: str) -> DataFrame:
-    """Each row of ``docs`` as a struct ``row``, beside its measures and verdicts."""
+    """Each row of ``docs`` as a struct ``row``, beside its measures and verdicts.
+
+    The boilerplate lines are written first.  Spark then knows their size: below its
+    broadcast threshold every task gets them and no text is shuffled; beyond it, both sides
+    are shuffled by host.
+    """
     rows = docs.select(F.struct("*").alias("row"), docs[host].alias("host"),
                        *[c.alias(name) for name, c in text_measures(docs[text]).items()])
-    lines = boilerplate(docs, host, text).alias("b")
+    common = boilerplate(docs, host, text)
+    path = new_work_path(docs.sparkSession, "boilerplate")
+    common.write.parquet(path)
+    lines = docs.sparkSession.read.schema(common.schema).parquet(path).alias("b")
     return (rows.withColumn("base_failed", failed()).alias("r")
             .join(lines, F.expr("r.host <=> b.host"), "left")
             .withColumn("rest", _without_lines(F.col(f"row.`{text}`"), F.col("common")))
