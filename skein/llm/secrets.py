@@ -11,9 +11,13 @@ escapes, to the whole encoded stretch through base64.
 from __future__ import annotations
 
 import base64
+import io
 import re
 import zlib
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,31 +54,67 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _unescape(text: str, origin: list[tuple[int, int]] | None):
+class Origin:
+    """Where the characters of a layer came from in the layer around it.
+
+    Characters whose sources follow each other and are equally wide form one run, so a
+    long text with few escapes takes little memory.
+    """
+
+    def __init__(self, outer: Origin | None):
+        self.outer = outer  # the origin of the layer around; None: the text itself
+        self.length = 0
+        self.at, self.source, self.width, self.step = (array("q") for _ in range(4))
+
+    def add(self, count: int, source: int, width: int, step: int | None = None) -> None:
+        """The next ``count`` characters have sources of ``width`` characters, the first at
+        ``source`` and each ``step`` (the width, if not given) after the one before."""
+        if count:
+            self.at.append(self.length)
+            self.source.append(source)
+            self.width.append(width)
+            self.step.append(width if step is None else step)
+            self.length += count
+
+    def _of(self, place: int) -> tuple[int, int]:
+        run = bisect_right(self.at, place) - 1
+        start = self.source[run] + (place - self.at[run]) * self.step[run]
+        return start, start + self.width[run]
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        """The part of the text itself that holds the characters from ``start`` to ``end``."""
+        layer: Origin | None = self
+        while layer is not None:
+            start, end = layer._of(start)[0], layer._of(end - 1)[1]
+            layer = layer.outer
+        return start, end
+
+
+def _unescape(text: str, outer: Origin | None) -> tuple[str, Origin]:
     """The text with its escapes replaced, and where each character came from."""
-    pieces, source, end = [], [], 0
-    own = (lambda i: (i, i + 1)) if origin is None else origin.__getitem__
+    out, origin, end = io.StringIO(), Origin(outer), 0
     for m in ESCAPES.finditer(text):
         run = m.group()
         if run[0] == "%":
             raw = bytes.fromhex(run.replace("%", ""))
             decoded = raw.decode("utf-8", "surrogateescape")  # a bad byte: one character
-            widths = [3 * len(c.encode("utf-8", "surrogateescape")) for c in decoded]
+            widths = (3 * len(c.encode("utf-8", "surrogateescape")) for c in decoded)
         else:
-            units = run[2:].split("\\u")
-            raw = b"".join(bytes.fromhex(u) for u in units)
+            raw = bytes.fromhex(run.replace("\\u", ""))
             decoded = raw.decode("utf-16-be", "surrogatepass")
-            widths = [12 if ord(c) > 0xFFFF else 6 for c in decoded]
-        pieces += [text[end:m.start()], decoded]
-        source += map(own, range(end, m.start()))
-        at, limit = m.start(), m.end() - 1
-        for width in widths:
-            source.append((own(min(at, limit))[0], own(min(at + width - 1, limit))[1]))
-            at += width
+            widths = (12 if ord(c) > 0xFFFF else 6 for c in decoded)
+        out.write(text[end:m.start()])
+        out.write(decoded)
+        origin.add(m.start() - end, end, 1)
+        source = m.start()
+        for width, same in groupby(widths):
+            count = sum(1 for _ in same)
+            origin.add(count, source, width)
+            source += count * width
         end = m.end()
-    pieces.append(text[end:])
-    source += map(own, range(end, len(text)))
-    return "".join(pieces), source
+    out.write(text[end:])
+    origin.add(len(text) - end, end, 1)
+    return out.getvalue(), origin
 
 
 def _decode(run: str) -> bytes:
@@ -122,12 +162,13 @@ def _contents(raw: bytes) -> Iterator[str]:
         yield (tail + raw).decode("utf-8", "replace")
 
 
-def _inside(layer: str, origin: list[tuple[int, int]] | None):
-    """The layers encoded in a layer, with the origin of each of their characters."""
+def _inside(layer: str, origin: Origin | None) -> Iterator[tuple[str, Origin]]:
+    """The layers encoded in a layer, with the origin of their characters."""
     for start, end, raw in _stretches(layer):
-        outer = (start, end) if origin is None else (origin[start][0], origin[end - 1][1])
         for inner in _contents(raw):
-            yield inner, [outer] * len(inner)
+            whole = Origin(origin)
+            whole.add(len(inner), start, end - start, step=0)
+            yield inner, whole
     if ("%" in layer or "\\u" in layer) and ESCAPES.search(layer):
         yield _unescape(layer, origin)
 
@@ -145,11 +186,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         if layer is None:
             work.pop()
             continue
-        if not layer or (key := (hash(layer), origin[0][0], origin[-1][1])) in seen:
+        if not layer or (key := (hash(layer), *origin.span(0, len(layer)))) in seen:
             continue
         seen.add(key)
         for kind, start, end in scan(layer):
-            span = kind, origin[start][0], origin[end - 1][1]
+            span = kind, *origin.span(start, end)
             found[span] = min(found.get(span, len(work)), len(work))
         work.append(_inside(layer, origin))
     order = {k: i for i, k in enumerate(KINDS)}
