@@ -9,8 +9,12 @@ target recall is reached, and candidates are checked by their exact edit distanc
 
 Only windows that share enough word pairs with some item are embedded.  An edit destroys
 at most two pairs, so no passage within the allowed distance is lost by that.  The word
-pairs and the keys of the items are known to the tasks as tables of a fixed number of
-slots, whatever the number of items.
+pairs and the keys of the items are known to the tasks as tables of slots.  These grow with
+the items up to a fixed size; with more items more windows become candidates, and the
+join with the items sorts them out.
+
+Short items are found word for word, by the hash of all their words.  Characters of scripts
+that are written without spaces count as words.
 """
 
 from __future__ import annotations
@@ -20,21 +24,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.words import hash_words, mix, shingles, small_batches
+from skein.llm.words import hash_words, mix, shingles, small_batches, text_bytes
 
 # Edits allowed per word of an item.
 MAX_EDITS = 0.15
-# Shorter items say too little to be recognised.
+# Shorter items say too little to be recognised after an edit.
 MIN_WORDS = 8
+# Clean documents hold still shorter items by chance.
+MIN_CONTAMINATION = 5
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 RECALL = 0.97
 # One walk gives a passage at the allowed distance the key of its item with a probability
 # of about HIT divided by the square root of the window size, as measured.
 HIT = 0.8
 SAMPLED = 4
-SLOTS = 1 << 20
+# Slots for each entry of the tables that tasks know, and the limits of their number.
+SPARE = 16
+LEAST_SLOTS, MOST_SLOTS = 1 << 20, 1 << 24
 
 
 def repetitions(recall: float, size: int) -> int:
@@ -92,31 +102,48 @@ def edit_distance(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def _slots(column: pa.Array | np.ndarray) -> np.ndarray:
-    return np.asarray(column).astype(np.uint64) % np.uint64(SLOTS)
+def item_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and each text's offsets, as ``hash_words`` gives them, with every
+    character of an unspaced script as a word."""
+    if (text_bytes(texts)[0] >= 0xE0).any():  # these scripts take three bytes or more
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return hash_words(texts)
 
 
-def _taken(slots: DataFrame) -> np.ndarray:
-    """The distinct values of a column of slot numbers, at most ``SLOTS``, as flags."""
-    table = np.zeros(SLOTS, bool)
-    table[slots.distinct().toArrow().column(0).to_numpy()] = True
+def _taken(hashes: DataFrame, entries: int) -> np.ndarray:
+    """Flags for the slots that a column of ``entries`` hashes takes, as many as a power of
+    two.  A hash belongs to the slot that its low bits name."""
+    slots = min(max(LEAST_SLOTS, 1 << (SPARE * entries).bit_length()), MOST_SLOTS)
+    table = np.zeros(slots, bool)
+    used = hashes.select(F.col(hashes.columns[0]).bitwiseAND(F.lit(slots - 1)).cast("int"))
+    table[used.distinct().toArrow().column(0).to_numpy()] = True
     return table
 
 
+def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return table[hashes.view(np.int64) & (len(table) - 1)]
+
+
 def _item_keys(recall: float):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, at = hash_words(batch.column("text"))
+            words, at = item_words(batch.column("text"))
             pairs, pair_at = shingles(words, at, 2)
-            pairs = _slots(pairs).astype(np.int64)
+            pairs = pairs.view(np.int64)
             item, key, size, raw, slots = [], [], [], [], []
             for i, (a, b) in enumerate(zip(at.tolist(), at[1:].tolist())):
-                if b - a < MIN_WORDS:
+                if b == a:
                     continue
-                fits = max(s for s in window_sizes(b - a) if s <= b - a)
-                for repeat in range(repetitions(recall, fits)):
+                if b - a < MIN_WORDS:
+                    fits = b - a
+                    found = shingles(words[a:b], np.array([0, fits]), fits)[0].view(np.int64)
+                else:
+                    fits = max(s for s in window_sizes(b - a) if s <= b - a)
+                    found = [walk_keys(words, np.array([a]), fits, repeat)[0]
+                             for repeat in range(repetitions(recall, fits))]
+                for repeat, k in enumerate(found):
                     item.append(i)
-                    key.append(int(walk_keys(words, np.array([a]), fits, repeat)[0]))
+                    key.append(int(k))
                     size.append(fits)
                     raw.append(words[a:b].tobytes())
                     slots.append(pairs[pair_at[i]:pair_at[i + 1]] if repeat == 0 else [])
@@ -128,6 +155,18 @@ def _item_keys(recall: float):
     return keys
 
 
+def _same_runs(words: np.ndarray, at: np.ndarray, size: int,
+               table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and keys of the runs of ``size`` words whose key ``table`` knows; of equal
+    runs in a text only the first."""
+    key, run_at = shingles(words, at, size)
+    run = np.flatnonzero(_known(table, key))
+    owner = np.searchsorted(run_at, run, side="right") - 1
+    _, first = np.unique(mix(key[run] ^ owner.astype(np.uint64)), return_index=True)
+    run, owner = run[first], owner[first]
+    return at[owner] + run - run_at[owner], key[run].view(np.int64)
+
+
 def _near(flags: np.ndarray, at: np.ndarray, size: int, edits: float) -> np.ndarray:
     """Starts of the windows within a text that share enough word pairs with items.
 
@@ -152,8 +191,9 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
     A passage may differ from the whole item by ``edits`` word edits per word of the
     item; its best place is returned, the first of equal ones.  Items of fewer than
-    ``MIN_WORDS`` words, NULL and empty texts match nothing.  Repeated rows give one row;
-    rows with a NULL ``doc_id`` are told apart by ``text_key``, ``xxhash64`` of the text.
+    ``MIN_WORDS`` words are found word for word only.  NULL and empty texts match nothing.
+    Repeated rows give one row; rows with a NULL ``doc_id`` are told apart by ``text_key``,
+    ``xxhash64`` of the text.
     """
     asked = items.select(items[item_id].alias("item_id"), items[item_text].alias("text"))
     item_type = asked.schema["item_id"].dataType.simpleString()
@@ -161,10 +201,11 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
         _item_keys(recall), f"item_id {item_type}, key bigint, size int, item_words binary, "
         "pairs array<bigint>").persist()
     context = docs.sparkSession.sparkContext
-    sizes = sorted(r[0] for r in keys.select("size").distinct().collect())  # grows as log
-    pair_table = context.broadcast(_taken(keys.select(F.explode("pairs").alias("slot"))))
-    key_table = context.broadcast(_taken(keys.select(
-        F.expr(f"key & {SLOTS - 1}L").alias("slot"))))
+    known = keys.agg(F.count(F.lit(1)), F.sum(F.size("pairs")),
+                     F.collect_set("size")).first()  # few sizes: they grow by a quarter
+    sizes = sorted(known[2])
+    pair_table = context.broadcast(_taken(keys.select(F.explode("pairs")), known[1] or 0))
+    key_table = context.broadcast(_taken(keys.select("key"), known[0]))
 
     source = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"),
                          F.xxhash64(docs[text]).alias("text_key"))
@@ -172,29 +213,34 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, at = hash_words(batch.column("text"))
-            if len(words) < MIN_WORDS:
+            words, at = item_words(batch.column("text"))
+            if not len(words):
                 continue
             pairs = words[:-1].copy()
             pairs *= np.uint64(0x9E3779B97F4A7C15)
             pairs += words[1:]
-            known = np.append(pair_table.value[_slots(mix(pairs))], False)
+            near = np.append(_known(pair_table.value, mix(pairs)), False)
             found: set[tuple[int, int, int]] = set()
             for size in sizes:
-                starts = _near(known, at, size, edits)
+                if size < MIN_WORDS:
+                    starts, key = _same_runs(words, at, size, key_table.value)
+                    found.update(zip(starts.tolist(), key.tolist(), [size] * len(key)))
+                    continue
+                starts = _near(near, at, size, edits)
                 for repeat in range(repetitions(recall, size) if len(starts) else 0):
                     key = walk_keys(words, starts, size, repeat)
-                    hit = key_table.value[key & (SLOTS - 1)]
+                    hit = _known(key_table.value, key)
                     found.update(zip(starts[hit].tolist(), key[hit].tolist(),
                                      [size] * int(hit.sum())))
             if not found:
                 continue
             start, key, size = (np.array(c, np.int64) for c in zip(*sorted(found)))
             owner = np.searchsorted(at, start, side="right") - 1
-            reach = np.ceil(size * 1.25 * edits).astype(np.int64) + 1
+            short = size < MIN_WORDS
+            reach = np.where(short, 0, np.ceil(size * 1.25 * edits).astype(np.int64) + 1)
+            longest = np.where(short, size, np.ceil(1.25 * size).astype(np.int64))
             first = np.maximum(start - reach, at[owner])
-            last = np.minimum(start + np.ceil(1.25 * size).astype(np.int64) + reach,
-                              at[owner + 1])
+            last = np.minimum(start + longest + reach, at[owner + 1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(owner)),
                  batch.column("text_key").take(pa.array(owner)), pa.array(key),
@@ -232,8 +278,14 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text",
-                      doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that hold no passage of ``items``, with their own columns."""
-    bad = find_items(docs, items, doc_id, text).select("text_key").distinct()
+                      doc_id: str = "doc_id",
+                      min_words: int = MIN_CONTAMINATION) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of ``items``, with their own columns.
+
+    Items of fewer than ``min_words`` words do not count: any text may hold them.  Rows
+    with a NULL or empty text stay.
+    """
+    bad = (find_items(docs, items, doc_id, text).where(F.col("n_item_words") >= min_words)
+           .select("text_key").distinct())
     return (docs.select(F.struct("*").alias("row"), F.xxhash64(docs[text]).alias("text_key"))
             .join(bad, "text_key", "left_anti").select("row.*"))

@@ -5,6 +5,7 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 import urllib.parse
 import zlib
 from collections import Counter, defaultdict
@@ -173,6 +174,12 @@ def test_boilerplate_depletes_a_document(make_docs):
     assert kept == {i for i, _ in docs} - {50}
 
 
+def test_texts_are_not_shuffled_for_their_boilerplate(make_docs):
+    judged = quality_rules.apply_quality_rules(make_docs([(1, "one"), (2, None)]))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_boilerplate_lines_are_removed_from_the_text(make_docs):
     own = {i: prose(100 + i, 200) + "\n\nEnd " + str(i) for i in range(1, 31)}
     docs = [(i, f" Share THIS page\n{text}\nshare this page\r") for i, text in own.items()]
@@ -232,6 +239,16 @@ def test_secrets_are_found_through_layers_of_encoding():
         ("access", 0, 16, 0), ("hex", 17, 49, 0)]
 
 
+def test_an_escape_in_a_long_text_takes_little_memory():
+    text = "some words " * 100_000 + "%41 secret%3Dhunter2hunter2"
+    tracemalloc.start()
+    spans = secrets.find_secrets(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert spans == [("assign", len(text) - 23, len(text), 1)]
+    assert peak < 10 * len(text)
+
+
 def test_secrets_are_found_in_untidy_base64(monkeypatch):
     # Credentials made up for the test.
     secret = b"password = hunter2hunter2"
@@ -333,6 +350,19 @@ def test_edited_benchmark_passages_are_found(spark, make_docs, length):
     assert got <= allowed and len(got) >= 0.95 * len(allowed) > 20
 
 
+def test_short_and_unspaced_items_are_found(spark, make_docs):
+    items = ["kolo mira", "one two three four five six", "東京は日本の首都であり人口が多い", "多い都市"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = [(1, "a Kolo, mira b kolo mira"), (2, "kolo b mira"), (3, "x one two three four five six"),
+            (4, "one two three four five"), (5, "人口。東京は日本の首都であり人口が多い。"), (6, "東京は日本の首都だ"),
+            (7, "この多い都市"), (8, "one two three"), (8, "four five six"), (9, "")]
+    found = decontamination.find_items(make_docs(docs), table).collect()
+    assert {(r.doc_id, r.item_id, r.edits, r.start_word) for r in found} == {
+        (1, 0, 0, 1), (3, 1, 0, 1), (5, 2, 0, 3), (7, 3, 0, 2)}
+    left = decontamination.drop_contaminated(make_docs(docs), table).collect()
+    assert sorted(r.doc_id for r in left) == [1, 2, 4, 6, 7, 8, 8, 9]
+
+
 def test_pieces_hold_every_token_once(make_docs, odd_pairs, corpus, tokenizers):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizers, "word_bpe_49k.json")
