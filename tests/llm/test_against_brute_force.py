@@ -199,6 +199,19 @@ def test_ranking_orders_unseen_texts():
     assert ((score >= quality_ranking.CUT) == label[~learn]).all()
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "concat_ws(' ', id % 7 = 0, repeat('la ', int(id % 11)), id, '.') AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 7 = 0 OR doc_id % 5 = 0) AS quality")
+    every = docs.join(labels, "doc_id").orderBy("doc_id").toPandas()
+    rows = quality_ranking.features(pa.array(every.text))
+    learn = np.array([zlib.crc32(str(i).encode()) % 4 != 2 for i in every.doc_id])
+    model = quality_ranking.fit(rows[learn], every.quality.to_numpy()[learn] == 1)
+    got = quality_ranking.score_quality(docs, labels).orderBy("doc_id").toPandas()
+    assert learn.sum() > 20_000 and (got.held_out == ~learn).all()
+    assert np.abs(got.score - model.score(rows)).max() < 1e-9
+
+
 @pytest.mark.parametrize("most", [200_000, 1])
 def test_repeated_ranges_equal_a_count_of_all_windows(make_docs, corpus, odd_pairs, most):
     pairs = corpus + odd_pairs + [(70, "la " * 200), (71, prose(1, 30) * 4)]
