@@ -168,21 +168,28 @@ def inverted_index(file_counts: DataFrame) -> DataFrame:
             .select("word", "files", F.size("files").cast("bigint").alias("n_files")))
 
 
-def tf_idf(file_counts: DataFrame) -> DataFrame:
-    """``(file_path, word, tf, idf, tf_idf)`` from per-file counts.
+# Files whose numbers of words are sent to every task at most; more are joined by a shuffle.
+MAX_BROADCAST_FILES = 500_000
+
+
+def tf_idf(file_counts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``(file_path, word, tf, idf, tf_idf)`` from per-file counts, which are read several
+    times, and their columns ``keep``.
 
     Tokens per file and files per word are aggregates joined back by key; the number
-    of files is a scalar subquery.  Neither side is broadcast blindly: adaptive
-    execution turns a join into a broadcast only when the side is measured small,
-    and splits skewed keys (a word in every file) otherwise.
+    of files is a scalar subquery.  Neither side is broadcast blindly: the files are
+    counted first, adaptive execution turns the join by word into a broadcast only when
+    that side is measured small, and splits skewed keys (a word in every file) otherwise.
     """
     per_file = file_counts.groupBy("file_path").agg(F.sum("cnt").alias("n_f"))
     per_word = file_counts.groupBy("word").agg(F.count(F.lit(1)).alias("df_w"))
     n_docs = per_file.select(F.count(F.lit(1))).scalar()
     tf = F.col("cnt") / F.col("n_f")
     idf = F.ln(n_docs / F.col("df_w"))
+    if per_file.count() <= MAX_BROADCAST_FILES:
+        per_file = F.broadcast(per_file)
     return (file_counts.join(per_file, "file_path").join(per_word, "word")
-            .select("file_path", "word", tf.alias("tf"), idf.alias("idf"),
+            .select("file_path", "word", *(keep or []), tf.alias("tf"), idf.alias("idf"),
                     (tf * idf).alias("tf_idf")))
 
 

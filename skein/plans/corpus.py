@@ -17,7 +17,7 @@ from skein.functions.text import code_points, normalize_word, tokens
 from skein.functions.unicode import fold_words
 from skein.operators import words as W
 from skein.operators.records import count_pair_parse, valid
-from skein.session import new_work_path, work_dir
+from skein.session import new_work_path
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import (
     LINE_KEY,
@@ -44,6 +44,12 @@ def corpus(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
     return read_lines(spark, tables_dir, "corpus_lines", columns or ["line"])
 
 
+def file_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_path, word, cnt)`` of the distinct corpus lines."""
+    return W.per_file_word_count(
+        read_lines(spark, tables_dir, "corpus_lines", ["line"], strategy="files"))
+
+
 def stop_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry of every stop list, once."""
     return read_stop_entries(spark, tables_dir).select("entry").distinct()
@@ -275,7 +281,7 @@ SELECT file_path, word, count(*)::BIGINT AS cnt FROM words GROUP BY file_path, w
 
 def per_file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of every file separately (copies under other paths are other files)."""
-    return W.per_file_word_count(corpus(spark, tables_dir))
+    return file_word_counts(spark, tables_dir)
 
 
 WORD_DOCUMENT_FREQUENCY_SQL = "WITH " + _LINES + """
@@ -286,7 +292,7 @@ FROM words GROUP BY word
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: the number of files containing it and its total occurrences."""
-    return W.word_document_frequency(W.per_file_word_count(corpus(spark, tables_dir)))
+    return W.word_document_frequency(file_word_counts(spark, tables_dir))
 
 
 INVERTED_INDEX_SQL = "WITH " + _LINES + """
@@ -314,10 +320,11 @@ FROM c JOIN nf USING (file_path) JOIN dfw USING (word), n
 
 def tf_idf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every word in every file.  The per-file counts feed three aggregates
-    and joins, so they are checkpointed once to the shared folder instead of being
+    and joins, so they are written once to the shared folder instead of being
     recomputed from the raw lines for each use."""
-    work_dir(spark)
-    return W.tf_idf(W.per_file_word_count(corpus(spark, tables_dir)).checkpoint(eager=True))
+    path = new_work_path(spark, "file-words")
+    file_word_counts(spark, tables_dir).write.parquet(path)
+    return W.tf_idf(spark.read.parquet(path))
 
 
 BIGRAM_COUNT_SQL = "WITH " + _LINES + """,

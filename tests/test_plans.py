@@ -1,6 +1,8 @@
 """Physical plans: pruned scans, pushed filters, no needless exchanges, broadcasts only
 where asked, no Python in the native jobs, and results independent of partitioning."""
 
+import re
+
 import pytest
 
 from skein.operators import words as W
@@ -92,3 +94,18 @@ def test_day_arithmetic_ignores_the_session_time_zone(spark, sf):
 def test_the_day_is_computed_per_line_not_per_token(spark, sf):
     text = corpus.daily_word_count(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("Generate explode") < text.index("dt=([0-9]")
+
+
+def test_lines_of_a_file_stay_together_for_counts_per_file(spark, tables):
+    """Else each task sees a word of a file once per line, and sends it on as often."""
+    for job in (corpus.per_file_word_count, corpus.word_document_frequency):
+        by_file = re.search(r"hashpartitioning\(file_path#\d+, __part#", plan(job(spark, tables["sf0.001"])))
+        assert by_file, job
+
+
+def test_scores_keep_the_counts_without_another_join(spark):
+    counts = spark.createDataFrame([("a", "x", 2), ("a", "y", 1), ("b", "x", 3)],
+                                   "file_path string, word string, cnt long")
+    scored = W.tf_idf(counts, keep=["cnt"])
+    assert plan(scored).count("Join") == 2
+    assert {(r.file_path, r.word, r.cnt) for r in scored.collect()} == set(map(tuple, counts.collect()))
