@@ -304,7 +304,7 @@ FROM words GROUP BY word
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: the sorted list of files containing it, complete, and its length."""
-    return W.inverted_index(W.per_file_word_count(corpus(spark, tables_dir)))
+    return W.inverted_index(file_word_counts(spark, tables_dir))
 
 
 TF_IDF_SCORES_SQL = "WITH " + _LINES + """,

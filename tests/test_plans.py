@@ -98,7 +98,7 @@ def test_the_day_is_computed_per_line_not_per_token(spark, sf):
 
 def test_lines_of_a_file_stay_together_for_counts_per_file(spark, tables):
     """Else each task sees a word of a file once per line, and sends it on as often."""
-    for job in (corpus.per_file_word_count, corpus.word_document_frequency):
+    for job in (corpus.per_file_word_count, corpus.word_document_frequency, corpus.inverted_index):
         by_file = re.search(r"hashpartitioning\(file_path#\d+, __part#", plan(job(spark, tables["sf0.001"])))
         assert by_file, job
 
