@@ -6,7 +6,7 @@ import re
 import pytest
 
 from skein.operators import words as W
-from skein.plans import catalog, corpus, library
+from skein.plans import catalog, corpus, library, vocabulary
 from skein.sources.tables import read_table
 
 
@@ -109,3 +109,8 @@ def test_scores_keep_the_counts_without_another_join(spark):
     scored = W.tf_idf(counts, keep=["cnt"])
     assert plan(scored).count("Join") == 2
     assert {(r.file_path, r.word, r.cnt) for r in scored.collect()} == set(map(tuple, counts.collect()))
+
+
+def test_phrases_unlike_any_title_are_dropped_before_the_shuffle(spark, tables):
+    text = plan(vocabulary.title_mentions(spark, tables["sf0.001"]))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", text)
