@@ -61,7 +61,8 @@ def new_lines_to(use: Callable[[DataFrame, int], None], ledger: str) -> Callable
     def write(batch: DataFrame, batch_id: int) -> None:
         taken = KeyedLog(batch.sparkSession, ledger, "file_path STRING, line_offset BIGINT",
                          "file_path", lambda rows: rows)
-        lines = batch.distinct()
+        # Dealt by what the ledger is joined on, so that the text is shuffled once.
+        lines = batch.repartition("file_path", "line_offset").distinct()
         if batch_id:
             seen = taken.rows(batch_id, taken.buckets_of(batch))
             lines = lines.join(seen, ["file_path", "line_offset"], "left_anti")

@@ -8,6 +8,7 @@ import pytest
 from skein.operators import words as W
 from skein.plans import catalog, corpus, library, vocabulary
 from skein.sources.tables import read_table
+from skein.streaming import jobs
 
 
 def plan(df) -> str:
@@ -114,3 +115,14 @@ def test_scores_keep_the_counts_without_another_join(spark):
 def test_phrases_unlike_any_title_are_dropped_before_the_shuffle(spark, tables):
     text = plan(vocabulary.title_mentions(spark, tables["sf0.001"]))
     assert re.search(r"BroadcastHashJoin .*LeftSemi", text)
+
+
+def test_arriving_lines_are_not_shuffled_by_their_text(spark, tables, tmp_path):
+    plans = []
+    sink = jobs.new_lines_to(lambda lines, _: plans.append(plan(lines)), str(tmp_path / "ledger"))
+    batch = read_table(spark, tables["sf0.001"], "corpus_lines")
+    for number in (0, 1):
+        sink(batch, number)
+    for text in plans:
+        assert "hashpartitioning(file_path#" in text
+        assert not re.search(r"hashpartitioning\([^)]*\bline#", text)
