@@ -46,8 +46,10 @@ class KeyedLog:
         if (step + 1) % self.fold_every == 0:
             self._write(self.rows(step + 1), "folded", step)
 
-    def rows(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The current rows, or those before a step; of some buckets only, if given."""
+    def rows(self, before: int | None = None, buckets: list[int] | None = None,
+             keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a step; of some buckets only, if given, and of
+        the keys in ``keys``, whose rows alone are then shuffled and folded."""
         def numbers(kind: str) -> list[int]:
             return [s for s in committed(self.spark, f"{self.root}/{kind}", "step")
                     if before is None or s < before]
@@ -61,4 +63,6 @@ class KeyedLog:
             if buckets is not None:
                 part = part.where(F.col("bucket").isin(buckets))
             found = part.drop("bucket") if path is paths[0] else found.unionByName(part.drop("bucket"))
+        if keys is not None:
+            found = found.join(keys, self.key, "left_semi")
         return self.fold(found)

@@ -42,7 +42,8 @@ def loan_register_stream(spark: SparkSession, loans: str, members: str, checkpoi
     The last-arrived record of a loan and of a member counts, by file time, path, place in
     the file and in the line.  A loan that arrives looks up its borrower; a member that
     arrives or changes updates the loans that are already there.  Each micro-batch reads
-    only the buckets of the persons it names and writes only the loans it changed.  Files
+    only the buckets of the persons it names, shuffles only the rows of those persons and
+    writes only the loans it changed; without members, it does not read the register.  Files
     may arrive in any order, and after a stop the next run goes on with the batch that did
     not finish.
     """
@@ -60,12 +61,16 @@ def loan_register_stream(spark: SparkSession, loans: str, members: str, checkpoi
         new_loans = _last(_records(batch, "loan", loan_parse, "loan_at").select(
             "loan_id", F.col("loan_date_text").alias("loan_date"), "person_id", "title", "loan_at"),
             "loan_id", "loan_at")
-        buckets = known.buckets_of(new_members.select("person_id").union(new_loans.select("person_id")))
+        named = new_members.select("person_id").union(new_loans.select("person_id")).distinct()
+        changed = new_loans
+        if persons := known.buckets_of(new_members):
+            # Only a member that arrives changes loans that are already there.
+            changed = new_loans.unionByName(register.rows(
+                batch_id, persons, new_members.select("person_id")).select(new_loans.columns))
+        buckets = sorted({*persons, *known.buckets_of(new_loans)})
         known.add(batch_id, new_members)
-        people = known.rows(batch_id + 1, buckets)
-        there = register.rows(batch_id, buckets).select(new_loans.columns)
-        changed = there.join(new_members.select("person_id"), "person_id", "left_semi")
-        register.add(batch_id, new_loans.unionByName(changed).join(people, "person_id", "left")
+        people = known.rows(batch_id + 1, buckets, named)
+        register.add(batch_id, changed.join(people, "person_id", "left")
                      .select(register.rows(0).columns))
         batch.unpersist()
 

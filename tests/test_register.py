@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from skein.operators.keyed_log import KeyedLog
 from skein.streaming import jobs, register
 
 
@@ -79,3 +80,31 @@ def test_words_of_arriving_text_files(spark, tmp_path):
     land.put("loans", "b", ["x z"])
     got = jobs.word_count_stream(spark, *args, text=True)
     assert dict(map(tuple, got.collect())) == {"x": 3, "y": 1, "z": 1}
+
+
+def test_loans_alone_do_not_read_the_register(spark, tmp_path, monkeypatch):
+    land = Landing(spark, tmp_path)
+    land.put("members", "a", ["7,Ada,Old,30,math"])
+    land.put("loans", "a", ["1,01.01.2025,7,Emma"])
+    land.run()
+    land.put("loans", "b", ["2,02.01.2025,7,Lalka"])
+    read, rows = [], KeyedLog.rows
+
+    def noted(log, before=None, *more):
+        read.append((os.path.basename(log.root), before))
+        return rows(log, before, *more)
+
+    monkeypatch.setattr(KeyedLog, "rows", noted)
+    assert {k: v[3:] for k, v in land.run().items()} == dict.fromkeys("12", ("Ada", "Old", "math"))
+    # Step 0 asks for the columns only, no step for the result.
+    assert {before for name, before in read if name == "register"} == {0, None}
+
+
+def test_rows_of_some_keys_are_chosen_before_they_are_folded(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path / "log"), "k STRING, v INT", "k",
+                   lambda rows: rows.groupBy("k").max("v"))
+    log.add(0, spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int"))
+    found = log.rows(keys=spark.createDataFrame([("a",), ("a",)], "k string"))
+    assert [tuple(r) for r in found.collect()] == [("a", 3)]
+    text = found._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Aggregate") < text.index("LeftSemi")
