@@ -149,10 +149,13 @@ def word_length_histogram(counts: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("distinct_words")))
 
 
-def per_file_word_count(lines: DataFrame, col: str = "line") -> DataFrame:
-    """``(file_path, word, cnt)``: word counts of every file separately."""
-    return (explode_tokens(lines, col, keep=["file_path"])
-            .groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("cnt")))
+def per_file_word_count(lines: DataFrame, col: str = "line",
+                        keep: list[str] | None = None) -> DataFrame:
+    """``(file_path, word, cnt)``: word counts of every file separately, or of every part of
+    a file that the columns ``keep`` tell apart."""
+    file = ["file_path", *(keep or [])]
+    return (explode_tokens(lines, col, keep=file)
+            .groupBy(*file, "word").agg(F.count(F.lit(1)).alias("cnt")))
 
 
 def word_document_frequency(file_counts: DataFrame) -> DataFrame:

@@ -21,10 +21,12 @@ from skein.session import new_work_path
 from skein.sources.sequence import read_sequence, write_sequence
 from skein.sources.tables import (
     LINE_KEY,
+    distinct_file_parts,
     distinct_lines,
     read_lines,
     read_stop_entries,
     read_table,
+    tasks_for,
 )
 from skein.sources.textfiles import ensure_absent, read_text_lines, write_kv
 
@@ -45,9 +47,12 @@ def corpus(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
 
 
 def file_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(file_path, word, cnt)`` of the distinct corpus lines."""
-    return W.per_file_word_count(
-        read_lines(spark, tables_dir, "corpus_lines", ["line"], strategy="files"))
+    """``(file_path, word, cnt)`` of the distinct corpus lines, counted in more tasks the
+    larger the corpus is, so that the words which one task holds do not grow with it."""
+    tasks = tasks_for(spark, tables_dir, "corpus_lines")
+    lines = read_table(spark, tables_dir, "corpus_lines").select(*LINE_KEY, "line")
+    parts = W.per_file_word_count(distinct_file_parts(lines, tasks), keep=["__part"])
+    return W.sum_by_key(parts.repartition(tasks, "file_path", "word"), ["file_path", "word"], "cnt")
 
 
 def stop_set(spark: SparkSession, tables_dir: str) -> DataFrame:

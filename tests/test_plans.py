@@ -7,6 +7,7 @@ import pytest
 
 from skein.operators import words as W
 from skein.plans import catalog, corpus, library, vocabulary
+from skein.sources import tables as line_tables
 from skein.sources.tables import read_table
 from skein.streaming import jobs
 
@@ -126,3 +127,13 @@ def test_arriving_lines_are_not_shuffled_by_their_text(spark, tables, tmp_path):
     for text in plans:
         assert "hashpartitioning(file_path#" in text
         assert not re.search(r"hashpartitioning\([^)]*\bline#", text)
+
+
+@pytest.mark.parametrize("job", [corpus.per_file_word_count])
+def test_counts_per_file_take_more_tasks_for_larger_tables(spark, tables, monkeypatch, job):
+    monkeypatch.setattr(line_tables, "TASK_BYTES", 100)
+    tasks = line_tables.tasks_for(spark, tables["sf0.001"], "corpus_lines")
+    assert tasks > 200
+    text = plan(job(spark, tables["sf0.001"]))
+    assert re.search(rf"hashpartitioning\(file_path#\d+, __part#\d+L, {tasks}\)", text)
+    assert re.search(rf"hashpartitioning\(file_path#\d+, word#\d+, {tasks}\)", text)
