@@ -129,7 +129,7 @@ def test_arriving_lines_are_not_shuffled_by_their_text(spark, tables, tmp_path):
         assert not re.search(r"hashpartitioning\([^)]*\bline#", text)
 
 
-@pytest.mark.parametrize("job", [corpus.per_file_word_count])
+@pytest.mark.parametrize("job", [corpus.per_file_word_count, corpus.word_document_frequency])
 def test_counts_per_file_take_more_tasks_for_larger_tables(spark, tables, monkeypatch, job):
     monkeypatch.setattr(line_tables, "TASK_BYTES", 100)
     tasks = line_tables.tasks_for(spark, tables["sf0.001"], "corpus_lines")
