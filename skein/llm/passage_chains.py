@@ -6,11 +6,14 @@ for the words it skips, and the best predecessor of a seed is looked up in a Fen
 over the positions in the other text.  The ends of a chain are extended and the two
 passages are aligned, which gives their exact edit distance.
 
-Every occurrence of a seed is linked to two texts at most: the one with the smallest key
+Every occurrence of a seed is first linked to two texts: the one with the smallest key
 among all that hold the seed, and among those that also have the ``CONTEXT`` words around it
-in common.  So texts that share a passage meet whatever other texts hold its parts, and a
-passage in a third of all documents makes two links per document, not one per pair.  A
-passage found is reported for both texts.
+in common.  So a passage in a third of all documents makes two links per document, not one
+per pair.  Seeds outside the passages found that way are then compared with every other
+occurrence of the seed.  A passage needs enough words in common around its seeds; bit sets
+of those words tell which pairs have them, and only these are linked.  So no passage is
+missed because its seeds stand in other texts too.  A passage found is reported for both
+texts.
 """
 
 from __future__ import annotations
@@ -19,11 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from skein.llm.decontamination import edit_distance
-from skein.llm.words import hash_words, shingles, small_batches
+from skein.llm.words import hash_words, mix, shingles, small_batches
 from skein.session import new_work_path, work_dir
 
 SEED_WORDS = 5
@@ -39,6 +44,10 @@ LEAST_CHAIN = 0.2
 CONTEXT = 20
 # Words on either side of a chain within which it may grow.
 MARGIN = 60
+# Bits that stand for the words around a seed.
+SIGN_BITS = 512
+# Occurrences of a seed that one step compares with as many others; more make more steps.
+BLOCK = 16384
 
 
 def seeds(grams: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
@@ -189,21 +198,31 @@ def _seed_rows(size: int, window: int):
     return rows
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]
+            ) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Rows sorted by ``keys``, many whole groups at a time, and where each group starts."""
+    held = None
+    for batch in _with_end(batches):
+        table = held if batch is None else (
+            batch if held is None else pa.concat_batches([held, batch]))
+        if table is None or not len(table):
+            continue
+        new = np.zeros(len(table) - 1, bool)
+        for key in keys:
+            values = table.column(key).to_numpy()
+            new |= values[1:] != values[:-1]
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(table)]
+        if batch is not None:  # the last group may go on in the next batch
+            held = table.slice(cuts[-2])
+            cuts.pop()
+        yield table, cuts
+
+
 def _chain_rows(size: int, least: float):
     """Chains of each pair of texts, from rows sorted by pair and position."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _with_end(batches):
-            table = held if batch is None else (
-                batch if held is None else pa.concat_batches([held, batch]))
-            if table is None or not len(table):
-                continue
+        for table, cuts in _groups(batches, ["one", "two"]):
             one, two, a, b = (table.column(c).to_numpy() for c in ("one", "two", "a", "b"))
-            cuts = np.flatnonzero((one[1:] != one[:-1]) | (two[1:] != two[:-1])) + 1
-            cuts = [0, *cuts.tolist(), len(one)]
-            if batch is not None:  # the last pair may go on in the next batch
-                held = table.slice(cuts[-2])
-                cuts.pop()
             found = []
             for x, y in zip(cuts, cuts[1:]):
                 found += [(one[x], two[x], *c)
@@ -240,6 +259,88 @@ def _cut(margin: int):
     return cut
 
 
+def signs(words: np.ndarray, first: np.ndarray, end: np.ndarray, at: np.ndarray,
+          size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``reach`` words on either side of each seed as a set of bits, and how many of them
+    found their bit taken.
+
+    The seed at ``at`` lies in the text ``words[first:end]``.  The n-th repetition of a word
+    on one side counts as a word of its own.  So two seeds have at most as many words in
+    common as their sets have bits in common, plus the smaller number of taken ones.
+    """
+    places = at[:, None] + np.concatenate([np.arange(-reach, 0), np.arange(size, size + reach)])
+    inside = (places >= first[:, None]) & (places < end[:, None])
+    near = words[np.clip(places, 0, len(words) - 1)]
+    near[:, reach:] ^= np.uint64(0x9E3779B97F4A7C15)
+    near[~inside] = 0
+    near.sort(axis=1)
+    turn = np.broadcast_to(np.arange(near.shape[1]), near.shape)
+    starts = np.ones(near.shape, bool)
+    starts[:, 1:] = near[:, 1:] != near[:, :-1]
+    turn = turn - np.maximum.accumulate(np.where(starts, turn, 0), axis=1)
+    bit = mix(near + turn.astype(np.uint64)) % np.uint64(SIGN_BITS)
+    row, column = np.nonzero(near)
+    bits = np.zeros((len(at), SIGN_BITS), bool)
+    bits[row, bit[row, column].astype(np.int64)] = True
+    return np.packbits(bits, axis=1), np.count_nonzero(near, axis=1) - bits.sum(axis=1)
+
+
+def _sign_rows(size: int, reach: int):
+    """The signs of the asked seeds of every text."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, begins = hash_words(batch.column("text"))
+            asked = batch.column("ranges")
+            owner = np.repeat(np.arange(len(batch)), pc.list_value_length(asked).to_numpy())
+            asked = asked.flatten()
+            at = begins[owner] + asked.field("at").to_numpy()
+            for i in range(0, len(at), 8192):
+                part = slice(i, i + 8192)
+                sign, taken = signs(words, begins[owner[part]], begins[owner[part] + 1],
+                                    at[part], size, reach)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_key").take(pa.array(owner[part])),
+                     *(asked.field(c)[part] for c in ("at", "seed", "open", "n", "n_open")),
+                     pa.FixedSizeBinaryArray.from_buffers(
+                         pa.binary(sign.shape[1]), len(sign), [None, pa.py_buffer(sign)]
+                     ).cast(pa.binary()), pa.array(taken.astype(np.int32))],
+                    ["text_key", "at", "seed", "open", "n", "n_open", "sign", "taken"])
+    return rows
+
+
+def _alike(least: float):
+    """Links between seeds that ask and the others of their group, if the words around both
+    have ``least`` in common."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in _groups(batches, ["seed", "i", "j"]):
+            if len(cuts) < 2:
+                continue
+            key, at, taken = (table.column(c).to_numpy() for c in ("text_key", "at", "taken"))
+            asks, both = (table.column(c).to_numpy(zero_copy_only=False) for c in ("asks", "open"))
+            sign = np.frombuffer(b"".join(table.column("sign").to_pylist()), np.uint64
+                                 ).reshape(len(table), -1)
+            for x, y in zip(cuts, cuts[1:]):
+                middle = x + int(np.count_nonzero(~asks[x:y]))  # those that ask come last
+                step = max(1, (1 << 18) // max(middle - x, 1))
+                for a in range(middle, y, step):
+                    b = min(a + step, y)
+                    common = np.minimum(taken[a:b, None], taken[None, x:middle])
+                    for w in range(sign.shape[1]):
+                        common += np.bitwise_count(sign[a:b, None, w] & sign[None, x:middle, w])
+                    # Of two seeds that both ask, the one with the larger key is answered.
+                    one, two = np.nonzero((common >= least) & np.where(
+                        both[None, x:middle], key[a:b, None] > key[None, x:middle],
+                        key[a:b, None] != key[None, x:middle]))
+                    if len(one):
+                        one, two = one + a, two + x
+                        swap = key[one] < key[two]
+                        one, two = np.where(swap, two, one), np.where(swap, one, two)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(key[one]), pa.array(key[two]),
+                             pa.array(at[one]), pa.array(at[two])], ["one", "two", "a", "b"])
+    return rows
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -275,11 +376,11 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          F.xxhash64(docs[text]).alias("text_key"))
     every = source.select("text_key", "text").mapInArrow(
         _seed_rows(seed_words, window), "seed bigint, text_key bigint, at int, context int")
-    common = (every.groupBy("seed").agg(F.min("text_key").alias("low"),
-                                        F.max("text_key").alias("high"))
-              .where("low < high").select("seed"))
+    seed = Window.partitionBy("seed")
     path = new_work_path(docs.sparkSession, "common-seeds")
-    every.join(common, "seed", "left_semi").distinct().write.parquet(path)
+    (every.withColumn("low", F.min("text_key").over(seed))
+     .withColumn("high", F.max("text_key").over(seed)).where("low < high")
+     .drop("low", "high").distinct().write.parquet(path))
     shared = docs.sparkSession.read.parquet(path)
     links = None
     for key in (["seed"], ["seed", "context"]):
@@ -287,11 +388,7 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         more = (shared.join(low, key).where("text_key > low.text_key")
                 .select(F.col("text_key").alias("one"), F.col("low.text_key").alias("two"),
                         F.col("at").alias("a"), F.col("low.at").alias("b")))
-        links = more if links is None else links.unionByName(more).distinct()
-    found = (links.repartition("one").sortWithinPartitions("one", "two", "a", "b")
-             .mapInArrow(_chain_rows(seed_words, LEAST_CHAIN * min_words),
-                         "one bigint, two bigint, start bigint, end bigint, "
-                         "other_start bigint, other_end bigint").checkpoint())
+        links = more if links is None else links.unionByName(more)
 
     id_type = source.schema["doc_id"].dataType.simpleString()
     rows = source.mapInArrow(_lengths, f"doc_id {id_type}, text_key bigint, n_words bigint"
@@ -300,28 +397,71 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("name"),
         F.max("doc_id").alias("last"))
 
-    # The words of both passages of a chain, cut from one row of each text.
-    asked = (found.select(F.col("one").alias("text_key"), "start", "end")
-             .unionByName(found.select(F.col("two").alias("text_key"),
-                                       F.col("other_start").alias("start"),
-                                       F.col("other_end").alias("end")))
-             .groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-             .join(names, "text_key").alias("r"))
-    cut = (source.alias("s").join(asked, F.expr(
-        "s.text_key = r.text_key AND s.doc_id <=> r.name"))
-        .select("r.text_key", "s.text", "r.ranges")
-        .mapInArrow(_cut(MARGIN), "text_key bigint, start bigint, end bigint, "
-                    "first bigint, words binary").dropDuplicates(["text_key", "start", "end"]))
-    other = cut.select(F.col("text_key").alias("two"), F.col("start").alias("other_start"),
-                       F.col("end").alias("other_end"), F.col("first").alias("other_first"),
-                       F.col("words").alias("other_words"))
-    same = F.lit(1 - min_same) * (F.col("end_word") - F.col("start_word"))
-    aligned = (found.join(cut.withColumnRenamed("text_key", "one"), ["one", "start", "end"])
-               .join(other, ["two", "other_start", "other_end"])
-               .mapInArrow(_align, "one bigint, two bigint, start_word bigint, "
-                           "end_word bigint, other_start bigint, other_end bigint, edits bigint")
-               .where((F.col("end_word") - F.col("start_word") >= min_words)
-                      & (F.col("edits") <= same)))
+    def texts_with(asked: DataFrame) -> DataFrame:
+        """One row of each text that ``asked`` names, with its ``ranges``."""
+        asked = asked.join(names, "text_key").alias("r")
+        return (source.alias("s").join(asked, F.expr(
+            "s.text_key = r.text_key AND s.doc_id <=> r.name"))
+            .select("r.text_key", "s.text", "r.ranges"))
+
+    def aligned(links: DataFrame, least: float) -> DataFrame:
+        """The passages that linked texts share, from chains of ``least`` words or more."""
+        found = (links.repartition("one").distinct().sortWithinPartitions("one", "two", "a", "b")
+                 .mapInArrow(_chain_rows(seed_words, least),
+                             "one bigint, two bigint, start bigint, end bigint, "
+                             "other_start bigint, other_end bigint").checkpoint())
+        # The words of both passages of a chain, cut from one row of each text.
+        asked = (found.select(F.col("one").alias("text_key"), "start", "end")
+                 .unionByName(found.select(F.col("two").alias("text_key"),
+                                           F.col("other_start").alias("start"),
+                                           F.col("other_end").alias("end")))
+                 .groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+        cut = (texts_with(asked)
+               .mapInArrow(_cut(MARGIN), "text_key bigint, start bigint, end bigint, "
+                           "first bigint, words binary").dropDuplicates(["text_key", "start", "end"]))
+        other = cut.select(F.col("text_key").alias("two"), F.col("start").alias("other_start"),
+                           F.col("end").alias("other_end"), F.col("first").alias("other_first"),
+                           F.col("words").alias("other_words"))
+        same = F.lit(1 - min_same) * (F.col("end_word") - F.col("start_word"))
+        return (found.join(cut.withColumnRenamed("text_key", "one"), ["one", "start", "end"])
+                .join(other, ["two", "other_start", "other_end"])
+                .mapInArrow(_align, "one bigint, two bigint, start_word bigint, "
+                            "end_word bigint, other_start bigint, other_end bigint, edits bigint")
+                .where((F.col("end_word") - F.col("start_word") >= min_words)
+                       & (F.col("edits") <= same)).checkpoint())
+
+    first = aligned(links, LEAST_CHAIN * min_words)
+
+    # Seeds outside those passages are open: they are compared with all others alike.
+    inside = first.selectExpr("one AS text_key", "int(start_word) AS at", "end_word AS end").union(
+        first.selectExpr("two", "int(other_start)", "other_end"))
+    so_far = (Window.partitionBy("text_key").orderBy("at", F.asc_nulls_first("seed"))
+              .rowsBetween(Window.unboundedPreceding, 0))
+    rest = (shared.select("text_key", "at", "seed")
+            .unionByName(inside, allowMissingColumns=True)
+            .withColumn("open", F.coalesce(
+                F.max("end").over(so_far) < F.col("at") + seed_words, F.lit(True)))
+            .where("seed IS NOT NULL")
+            .withColumn("n", F.count(F.lit(1)).over(seed))
+            .withColumn("n_open", F.count_if("open").over(seed)).where("n_open > 0")
+            .groupBy("text_key")
+            .agg(F.collect_list(F.struct("at", "seed", "open", "n", "n_open")).alias("ranges")))
+    signed = (texts_with(rest).mapInArrow(
+        _sign_rows(seed_words, min_words - seed_words),
+        "text_key bigint, at int, seed bigint, open boolean, n bigint, n_open bigint, "
+        "sign binary, taken int").dropDuplicates(["text_key", "at", "seed"]))
+    # Open seeds and all seeds are dealt into blocks, and each block meets each other.
+    meetings = signed.selectExpr(
+        "seed", "text_key", "at", "open", "sign", "taken", f"""inline(concat(
+            transform(sequence(0, (n_open - 1) div {BLOCK}), i -> struct(
+                false AS asks, i, pmod(xxhash64(text_key, at), (n - 1) div {BLOCK} + 1) AS j)),
+            if(open, transform(sequence(0, (n - 1) div {BLOCK}), j -> struct(
+                true AS asks, pmod(xxhash64(at, text_key), (n_open - 1) div {BLOCK} + 1) AS i, j)),
+               array())))""")
+    more = (meetings.repartition("seed", "i", "j").sortWithinPartitions("seed", "i", "j", "asks")
+            .mapInArrow(_alike(min_same * min_words - seed_words),
+                        "one bigint, two bigint, a int, b int"))
+    passages = first.unionByName(aligned(more, seed_words))
 
     def side(own: list[str], other: list[str]) -> Column:
         key, start, end = own
@@ -333,7 +473,7 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      F.col(other_end).alias("other_end")).alias("best"))
 
     here, there = ["one", "start_word", "end_word"], ["two", "other_start", "other_end"]
-    passages = (aligned.select(F.inline(F.array(side(here, there), side(there, here))))
+    passages = (passages.select(F.inline(F.array(side(here, there), side(there, here))))
                 .groupBy("one", "start_word", "end_word")
                 .agg(F.min("best").alias("best"))
                 .select("one", "start_word", "end_word", "best.*"))

@@ -317,6 +317,37 @@ def test_passages_are_found_whatever_texts_hold_their_parts(make_docs):
     assert _found_pairs(make_docs, texts, pairs) >= 0.95 * len(pairs)
 
 
+@pytest.mark.parametrize("block", [passage_chains.BLOCK, 3])
+def test_passages_are_found_whatever_texts_hold_long_parts_of_them(make_docs, monkeypatch, block):
+    """Every 30 words of a passage also stand in several other texts."""
+    monkeypatch.setattr(passage_chains, "BLOCK", block)
+    texts, pairs = [], []
+    for k in range(20):
+        words = prose(6000 + k, 70).split()
+        passage = " ".join(words)
+        texts += [prose(k, 50) + passage + " " + prose(100 + k, 50),
+                  prose(200 + k, 40) + passage + " " + prose(300 + k, 60)]
+        pairs.append((len(texts) - 2, len(texts) - 1))
+        for part in range(0, 50, 5):
+            texts += [prose(1000 * j + 70 * k + part, 30) + " ".join(words[part:part + 30]) + " "
+                      + prose(1000 * j + 70 * k + part + 1, 30) for j in range(10, 13)]
+    assert _found_pairs(make_docs, texts, pairs) == len(pairs)
+
+
+def test_words_around_seeds_are_never_undercounted():
+    rng = np.random.default_rng(5)
+    words = rng.integers(1, 60, 4000).astype(np.uint64)
+    at = rng.integers(0, 3990, 300)
+    first, end = at // 1000 * 1000, np.minimum(at // 1000 * 1000 + 1000, 4000)
+    sign, taken = passage_chains.signs(words, first, end, at, 5, 45)
+    sides = [(Counter(words[max(a - 45, f):a].tolist()), Counter(words[a + 5:min(a + 50, e)].tolist()))
+             for a, f, e in zip(at, first, end)]
+    for i in range(0, 300, 2):
+        common = sum((x & y).total() for x, y in zip(sides[i], sides[i + 1]))
+        bits = int(np.bitwise_count(sign[i] & sign[i + 1]).sum())
+        assert common <= bits + min(taken[i], taken[i + 1])
+
+
 @pytest.mark.parametrize("edits", [4, 8, 12])
 def test_edited_passages_are_found(make_docs, edits):
     texts, pairs = [], []
