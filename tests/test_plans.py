@@ -137,3 +137,11 @@ def test_counts_per_file_take_more_tasks_for_larger_tables(spark, tables, monkey
     text = plan(job(spark, tables["sf0.001"]))
     assert re.search(rf"hashpartitioning\(file_path#\d+, __part#\d+L, {tasks}\)", text)
     assert re.search(rf"hashpartitioning\(file_path#\d+, word#\d+, {tasks}\)", text)
+
+
+def test_lines_that_recur_are_divided_by_their_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_tables, "TASK_BYTES", 10_000)
+    line = "the same words in every line " * 10
+    (spark.range(5000).selectExpr("'a' AS file_path", "id * 291 AS line_offset", f"'{line}' AS line")
+     .write.parquet(str(tmp_path / "corpus_lines.parquet")))
+    assert line_tables.tasks_for(spark, str(tmp_path), "corpus_lines") == 5000 * len(line) // 10_000 + 1
