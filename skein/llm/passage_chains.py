@@ -10,10 +10,14 @@ Every occurrence of a seed is first linked to two texts: the one with the smalle
 among all that hold the seed, and among those that also have the ``CONTEXT`` words around it
 in common.  So a passage in a third of all documents makes two links per document, not one
 per pair.  Seeds outside the passages found that way are then compared with every other
-occurrence of the seed.  A passage needs enough words in common around its seeds; bit sets
-of those words tell which pairs have them, and only these are linked.  So no passage is
-missed because its seeds stand in other texts too.  A passage found is reported for both
-texts.
+occurrence of the seed.  A passage needs enough pairs of successive words in common around
+its seeds; bit sets of those pairs tell which occurrences have them, and only these are
+linked.  So no passage is missed because its seeds stand in other texts too.  A passage
+found is reported for both texts.
+
+A word that is repeated over and over makes a seed where the repetition begins and ends, and
+further ones only once it is long enough to be a passage of its own.  Otherwise all texts with
+some 40 times the same word would be compared with each other, to no avail.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql.window import Window
 
 from skein.llm.decontamination import edit_distance
 from skein.llm.words import hash_words, mix, shingles, small_batches
-from skein.session import new_work_path, work_dir
+from skein.session import drop_used_shuffles, new_work_path, work_dir
 
 SEED_WORDS = 5
 # One seed is taken from every run of this many n-grams.
@@ -44,8 +48,8 @@ LEAST_CHAIN = 0.2
 CONTEXT = 20
 # Words on either side of a chain within which it may grow.
 MARGIN = 60
-# Bits that stand for the words around a seed.
-SIGN_BITS = 512
+# Bits that stand for the pairs of words around a seed.
+SIGN_BITS = 1024
 # Occurrences of a seed that one step compares with as many others; more make more steps.
 BLOCK = 16384
 
@@ -62,6 +66,27 @@ def seeds(grams: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     return np.unique(first + views[first].argmin(axis=1))
 
 
+def repetitions(words: np.ndarray, offsets: np.ndarray, size: int, least: int,
+                window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams repeat one word only, and which ones stand for such repetitions: those with
+    one other word before or after it, the one that ends the first ``least`` repetitions, and
+    every ``window``-th after that."""
+    counts = np.maximum(np.diff(offsets) - size + 1, 0)
+    if not counts.sum():
+        return np.zeros(0, bool), np.zeros(0, bool)
+    new = np.ones(len(words), bool)
+    new[1:] = words[1:] != words[:-1]
+    new[offsets[:-1][offsets[:-1] < len(words)]] = True
+    places = np.arange(len(words))
+    turn = places - np.maximum.accumulate(np.where(new, places, 0))
+    first = np.arange(counts.sum()) + np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts)
+    last = turn[first + size - 1]
+    edge = ((last == 0) & (turn[first + size - 2] >= size - 2)) | (
+        (last == size - 2) & (turn[first + 1] == 0))
+    over = last + 1 - max(least, size)
+    return last >= size - 1, edge | ((over >= 0) & (over % window == 0))
+
+
 def numbered(values: np.ndarray, owner: np.ndarray, at: np.ndarray, near: int) -> np.ndarray:
     """Tell the repetitions of a seed apart where it recurs within ``near`` words, so that
     the n-th one in a run such as ``la la la la`` meets the n-th one of another text."""
@@ -175,12 +200,14 @@ def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "n_words"])
 
 
-def _seed_rows(size: int, window: int):
+def _seed_rows(size: int, window: int, min_words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashed = hash_words(batch.column("text"))
             grams, at = shingles(*hashed, size)
             chosen = seeds(grams, at, window)
+            single, kept = repetitions(*hashed, size, min_words, window)
+            chosen = np.union1d(chosen[~single[chosen]], np.flatnonzero(kept))
             owner = np.searchsorted(at, chosen, side="right") - 1
             values = numbered(grams[chosen], owner, chosen, window)
             around, begins = shingles(*hashed, CONTEXT)
@@ -262,7 +289,7 @@ def _cut(margin: int):
 def signs(words: np.ndarray, first: np.ndarray, end: np.ndarray, at: np.ndarray,
           size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``reach`` words on either side of each seed as a set of bits, and how many of them
-    found their bit taken.
+    found their bit taken.  ``words`` may also be pairs of words.
 
     The seed at ``at`` lies in the text ``words[first:end]``.  The n-th repetition of a word
     on one side counts as a word of its own.  So two seeds have at most as many words in
@@ -289,15 +316,15 @@ def _sign_rows(size: int, reach: int):
     """The signs of the asked seeds of every text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, begins = hash_words(batch.column("text"))
+            pairs, begins = shingles(*hash_words(batch.column("text")), 2)
             asked = batch.column("ranges")
             owner = np.repeat(np.arange(len(batch)), pc.list_value_length(asked).to_numpy())
             asked = asked.flatten()
             at = begins[owner] + asked.field("at").to_numpy()
             for i in range(0, len(at), 8192):
                 part = slice(i, i + 8192)
-                sign, taken = signs(words, begins[owner[part]], begins[owner[part] + 1],
-                                    at[part], size, reach)
+                sign, taken = signs(pairs, begins[owner[part]], begins[owner[part] + 1],
+                                    at[part], size - 1, reach)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("text_key").take(pa.array(owner[part])),
                      *(asked.field(c)[part] for c in ("at", "seed", "open", "n", "n_open")),
@@ -309,8 +336,8 @@ def _sign_rows(size: int, reach: int):
 
 
 def _alike(least: float):
-    """Links between seeds that ask and the others of their group, if the words around both
-    have ``least`` in common."""
+    """Links between seeds that ask and the others of their group, if ``least`` of the pairs of
+    words around both are the same."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in _groups(batches, ["seed", "i", "j"]):
             if len(cuts) < 2:
@@ -360,42 +387,38 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["one", "two", "start_word", "end_word", "other_start", "other_end", "edits"])
 
 
-def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    min_words: int = MIN_WORDS, min_same: float = MIN_SAME,
-                    seed_words: int = SEED_WORDS, window: int = SEED_WINDOW) -> DataFrame:
-    """``(doc_id, start_word, end_word, other_doc_id, other_start, other_end, edits)``.
+def _names(rows: DataFrame) -> DataFrame:
+    """The number of copies of each text, and the first and last document that has it."""
+    return rows.groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("name"),
+        F.max("doc_id").alias("last"))
 
-    One row for each passage of at least ``min_words`` words of a document that another
-    one shares, with at most ``1 - min_same`` edits per word.  The other document is one
-    example.  Copies of a text share all of it, and each row of a text has its passages;
-    of copies, the smallest ``doc_id`` stands for the text.  NULL, empty and short texts
-    share nothing.  A NULL ``doc_id`` stays NULL.
-    """
-    work_dir(docs.sparkSession)
+
+def _passages(docs: DataFrame, doc_id: str, text: str, min_words: int, min_same: float,
+              seed_words: int, window: int) -> tuple[DataFrame, DataFrame]:
+    """The length of every row's text, and the passages that two texts share."""
     source = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"),
                          F.xxhash64(docs[text]).alias("text_key"))
     every = source.select("text_key", "text").mapInArrow(
-        _seed_rows(seed_words, window), "seed bigint, text_key bigint, at int, context int")
-    seed = Window.partitionBy("seed")
+        _seed_rows(seed_words, window, min_words),
+        "seed bigint, text_key bigint, at int, context int").repartition("seed")
+    # The partners of each occurrence are found where its seed is counted, in one shuffle.
+    seed, place = Window.partitionBy("seed"), F.struct("text_key", "at")
     path = new_work_path(docs.sparkSession, "common-seeds")
-    (every.withColumn("low", F.min("text_key").over(seed))
-     .withColumn("high", F.max("text_key").over(seed)).where("low < high")
-     .drop("low", "high").distinct().write.parquet(path))
+    (every.withColumn("low", F.min(place).over(seed))
+     .withColumn("high", F.max("text_key").over(seed)).where("low.text_key < high").drop("high")
+     .withColumn("near", F.when(F.col("context").isNotNull(), F.min(place).over(
+         Window.partitionBy("seed", "context"))))
+     .drop("context").distinct().write.parquet(path))
     shared = docs.sparkSession.read.parquet(path)
-    links = None
-    for key in (["seed"], ["seed", "context"]):
-        low = shared.groupBy(*key).agg(F.min(F.struct("text_key", "at")).alias("low"))
-        more = (shared.join(low, key).where("text_key > low.text_key")
-                .select(F.col("text_key").alias("one"), F.col("low.text_key").alias("two"),
-                        F.col("at").alias("a"), F.col("low.at").alias("b")))
-        links = more if links is None else links.unionByName(more)
+    links = (shared.select("text_key", "at", F.explode(F.array("low", "near")).alias("other"))
+             .where("text_key > other.text_key")
+             .selectExpr("text_key AS one", "other.text_key AS two", "at AS a", "other.at AS b"))
 
     id_type = source.schema["doc_id"].dataType.simpleString()
     rows = source.mapInArrow(_lengths, f"doc_id {id_type}, text_key bigint, n_words bigint"
                              ).checkpoint()
-    names = rows.groupBy("text_key").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("name"),
-        F.max("doc_id").alias("last"))
+    names = _names(rows)
 
     def texts_with(asked: DataFrame) -> DataFrame:
         """One row of each text that ``asked`` names, with its ``ranges``."""
@@ -450,6 +473,8 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         _sign_rows(seed_words, min_words - seed_words),
         "text_key bigint, at int, seed bigint, open boolean, n bigint, n_open bigint, "
         "sign binary, taken int").dropDuplicates(["text_key", "at", "seed"]))
+    # An edit changes two pairs of words at most, and a seed holds some of the others itself.
+    least = 2 * min_same * min_words - min_words - seed_words
     # Open seeds and all seeds are dealt into blocks, and each block meets each other.
     meetings = signed.selectExpr(
         "seed", "text_key", "at", "open", "sign", "taken", f"""inline(concat(
@@ -459,9 +484,26 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 true AS asks, pmod(xxhash64(at, text_key), (n_open - 1) div {BLOCK} + 1) AS i, j)),
                array())))""")
     more = (meetings.repartition("seed", "i", "j").sortWithinPartitions("seed", "i", "j", "asks")
-            .mapInArrow(_alike(min_same * min_words - seed_words),
+            .mapInArrow(_alike(least),
                         "one bigint, two bigint, a int, b int"))
-    passages = first.unionByName(aligned(more, seed_words))
+    return rows, first.unionByName(aligned(more, seed_words))
+
+
+def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    min_words: int = MIN_WORDS, min_same: float = MIN_SAME,
+                    seed_words: int = SEED_WORDS, window: int = SEED_WINDOW) -> DataFrame:
+    """``(doc_id, start_word, end_word, other_doc_id, other_start, other_end, edits)``.
+
+    One row for each passage of at least ``min_words`` words of a document that another
+    one shares, with at most ``1 - min_same`` edits per word.  The other document is one
+    example.  Copies of a text share all of it, and each row of a text has its passages;
+    of copies, the smallest ``doc_id`` stands for the text.  NULL, empty and short texts
+    share nothing.  A NULL ``doc_id`` stays NULL.
+    """
+    work_dir(docs.sparkSession)
+    with drop_used_shuffles(docs.sparkSession):
+        rows, passages = _passages(docs, doc_id, text, min_words, min_same, seed_words, window)
+    names = _names(rows)
 
     def side(own: list[str], other: list[str]) -> Column:
         key, start, end = own

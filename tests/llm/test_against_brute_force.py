@@ -334,6 +334,33 @@ def test_passages_are_found_whatever_texts_hold_long_parts_of_them(make_docs, mo
     assert _found_pairs(make_docs, texts, pairs) == len(pairs)
 
 
+def test_repeated_words_are_compared_only_where_they_can_make_a_passage(make_docs):
+    def count(text):
+        batch = pa.RecordBatch.from_pydict({"text": [text], "text_key": [1]})
+        return sum(len(b) for b in passage_chains._seed_rows(5, 8, 50)(iter([batch])))
+
+    assert count("la " * 49) == 0
+    assert count("la " * 50) == 1
+    assert count("so " + "la " * 49 + "do") == 2  # where the repetition begins and ends
+    texts, pairs = [], []
+    for k, n in enumerate((45, 49, 50, 53, 70, 300)):
+        texts += [prose(50 + 2 * k + i, 40) + f" w{k}" * n + " " + prose(80 + 2 * k + i, 40)
+                  for i in range(2)]
+        pairs.append((2 * k, 2 * k + 1))
+    assert _found_pairs(make_docs, texts, pairs[:2]) == 0
+    assert _found_pairs(make_docs, texts, pairs[2:]) == 4
+
+
+def test_passages_may_hold_repeated_words(make_docs):
+    texts, pairs = [], []
+    for k in range(10):
+        passage = prose(500 + k, 8 + k) + f" w{k}" * (42 - k) + " " + prose(600 + k, 8)
+        texts += [prose(700 + 2 * k + i, 40) + " " + passage + " " + prose(800 + 2 * k + i, 40)
+                  for i in range(2)]
+        pairs.append((2 * k, 2 * k + 1))
+    assert _found_pairs(make_docs, texts, pairs) == len(pairs)
+
+
 def test_words_around_seeds_are_never_undercounted():
     rng = np.random.default_rng(5)
     words = rng.integers(1, 60, 4000).astype(np.uint64)
